@@ -33,26 +33,21 @@ def _is_known(family, qualifier):
     return cond
 
 
-def current_cells(cells: DataFrame) -> DataFrame:
-    """Newest version of every known cell: one row per (rowkey, family, qualifier).
-
-    Equal versions with different values: the greater value wins.  Repeated rows need no
-    separate pass; the aggregate is idempotent.
-    """
-    known = cells.where(_is_known(F.col("family"), F.col("qualifier")))
-    return (known.groupBy("rowkey", "family", "qualifier")
-            .agg(F.max(F.struct("version", "value")).alias("_c"))
-            .select("rowkey", "family", "qualifier", F.col("_c.value").alias("value")))
+def _newest(family: str, qualifier: str):
+    """Value of the newest version of one cell; equal versions: the greater value."""
+    mine = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    return F.max_by(F.col("value"), F.when(mine, F.struct(F.col("version"), F.col("value"))))
 
 
 def cells_to_posts(cells: DataFrame) -> DataFrame:
-    """Rebuild one post per rowkey from its cells; unknown cells are ignored, missing are NULL."""
-    current = current_cells(cells).withColumn("cell", F.concat_ws(":", "family", "qualifier"))
-    pivot_values = [f"{fam}:{qual}" for fam, qual in _KNOWN]
-    wide = current.groupBy("rowkey").pivot("cell", pivot_values).agg(F.first("value"))
-    return wide.select(
-        F.col("rowkey").alias("id"),
-        *[F.col(f"`{fam}:{qual}`").alias(field) for fam, qual, field in CELL_FIELDS])
+    """Rebuild one post per rowkey from its cells; unknown cells are ignored, missing are NULL.
+
+    One aggregate per rowkey picks the newest version of each known cell, so the export is
+    shuffled once and map tasks already reduce repeated rows and old versions.
+    """
+    return cells.groupBy("rowkey").agg(
+        *[_newest(fam, qual).alias(field) for fam, qual, field in CELL_FIELDS]
+    ).withColumnRenamed("rowkey", "id")
 
 
 def typed_posts(posts: DataFrame) -> DataFrame:
@@ -91,10 +86,14 @@ def typed_cast_failures(cells: DataFrame) -> DataFrame:
 
     The text 'null' is a deliberate placeholder, not a failure.
     """
-    current = current_cells(cells).where(
-        (F.col("family") == "general-info") & F.col("qualifier").isin("score", "timestamp"))
-    typed = F.when(F.col("qualifier") == "score", integer_text(F.col("value"), "int").cast("bigint")) \
-        .otherwise(integer_text(F.col("value"), "bigint"))
-    return (current
-            .where((F.col("value") != "null") & typed.isNull())
-            .select("rowkey", F.col("qualifier").alias("column"), F.col("value").alias("raw_value")))
+    current = cells.where(F.col("family") == "general-info").groupBy("rowkey").agg(
+        _newest("general-info", "score").alias("score"),
+        _newest("general-info", "timestamp").alias("timestamp"))
+    failures = F.array(
+        F.struct(F.lit("score").alias("column"), F.col("score").alias("raw_value"),
+                 integer_text(F.col("score"), "int").isNull().alias("bad")),
+        F.struct(F.lit("timestamp").alias("column"), F.col("timestamp").alias("raw_value"),
+                 integer_text(F.col("timestamp"), "bigint").isNull().alias("bad")))
+    return (current.select("rowkey", F.inline(failures))
+            .where(F.col("raw_value").isNotNull() & (F.col("raw_value") != "null") & F.col("bad"))
+            .select("rowkey", "column", "raw_value"))

@@ -80,3 +80,24 @@ SELECT id,
        CASE WHEN cur IN (SELECT id FROM links) THEN NULL ELSE depth END AS depth
 FROM last
 """
+
+_RAW_MEMBERS = ["id", "title", "selftext", "url", "community", "author", "created_utc", "score"]
+
+DECODE_RAW_SUBMISSIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM api_payloads),
+j AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT'
+                     THEN payload END AS jp FROM p),
+o AS (SELECT *, coalesce(""" + " AND ".join(
+    f"coalesce(json_type(jp, '$.{m}') <> 'NULL', false)" for m in _RAW_MEMBERS) + """, false) AS ok FROM j)
+SELECT fetched_at, requested_as, ok AS accepted,
+       CASE WHEN ok THEN json_extract_string(jp, '$.id') END AS id,
+       CASE WHEN ok THEN json_extract_string(jp, '$.title') END AS title,
+       CASE WHEN ok THEN json_extract_string(jp, '$.selftext') END AS text,
+       CASE WHEN ok THEN json_extract_string(jp, '$.url') END AS url,
+       CASE WHEN ok THEN json_extract_string(jp, '$.community') END AS community,
+       CASE WHEN ok THEN json_extract_string(jp, '$.author') END AS username,
+       CASE WHEN ok THEN CAST(CAST(round(CAST(json_extract_string(jp, '$.created_utc') AS DECIMAL(24, 6)) * 1000)
+                                   AS BIGINT) AS VARCHAR) END AS "timeStamp",
+       CASE WHEN ok THEN json_extract_string(jp, '$.score') END AS score
+FROM o
+"""

@@ -18,6 +18,7 @@ CASES = [
     (listings.incomplete_polls, listings_sql.INCOMPLETE_POLLS_SQL),
     (listings.repost_titles, listings_sql.REPOST_TITLES_SQL),
     (listings.crosspost_roots, listings_sql.CROSSPOST_ROOTS_SQL),
+    (listings.decode_raw_submissions, listings_sql.DECODE_RAW_SUBMISSIONS_SQL),
 ]
 
 
