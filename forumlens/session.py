@@ -43,3 +43,15 @@ def apply_recommended(spark: SparkSession) -> None:
     """Apply :data:`RECOMMENDED_CONF` to a session (runtime SQL settings only)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+
+
+def pickle_package_by_value() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Grouped pandas functions (applyInPandas and stateful streaming) run in executor
+    Python workers; pickled by value they need no copy of the package installed there.
+    """
+    import forumlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(forumlens)

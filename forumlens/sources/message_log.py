@@ -88,20 +88,24 @@ def publish_posts(spark: SparkSession, messages: DataFrame, location: str | None
     """Append ``messages`` (columns key, value and log_time if present) to ``topic``.
 
     With ``kafka_options`` the rows go to a broker, which assigns positions.  Otherwise
-    they are appended to the log folder ``location`` in partition ``partition`` with
-    offsets from ``first_offset`` (default: the partition's first free offset), unique and
-    increasing in write order.  A failed write raises, so no send is lost silently.
+    they are appended to the log folder ``location`` in partition ``partition``; an
+    ``offset`` column is used as given, otherwise offsets start at ``first_offset``
+    (default: the partition's first free offset) and are unique and increasing in write
+    order.  A failed write raises, so no send is lost silently.
     """
     if kafka_options:
         (messages.select("key", "value").write.format("kafka").options(**kafka_options)
          .option("topic", topic).save())
         return
-    if first_offset is None:
-        first_offset = next_offsets(spark, location).get(partition, 0)
+    if "offset" in messages.columns:
+        offset = F.col("offset")
+    else:
+        if first_offset is None:
+            first_offset = next_offsets(spark, location).get(partition, 0)
+        offset = F.lit(first_offset) + F.monotonically_increasing_id()
     log_time = F.col("log_time") if "log_time" in messages.columns else F.current_timestamp()
     rows = messages.select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         F.lit(topic).alias("topic"), F.lit(partition).cast("int").alias("partition"),
-        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
-        log_time.cast("timestamp").alias("log_time"))
+        offset.cast("bigint").alias("offset"), log_time.cast("timestamp").alias("log_time"))
     rows.write.mode("append").parquet(location)
