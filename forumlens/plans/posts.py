@@ -78,3 +78,19 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     from forumlens.sources.message_log import replay_log
     return replay_log(spark, f"{data_dir.rstrip('/')}/post_messages.parquet").select(
         "partition", "offset", "key", "value", "log_time")
+
+
+# The report job's author query, as users run it against the view.
+AUTHORS_REPORT_SQL = """
+SELECT username, count(*) AS post_count
+FROM posts
+GROUP BY username
+ORDER BY post_count DESC, username ASC NULLS LAST
+LIMIT 10
+"""
+
+
+def sql_over_posts(spark: SparkSession, data_dir: str, sql: str = AUTHORS_REPORT_SQL) -> DataFrame:
+    """Register the post table as the session view ``posts`` and run ``sql`` over it."""
+    from forumlens.operators.sql_view import sql_over_posts as run_sql
+    return run_sql(post_table(spark, data_dir), sql)
