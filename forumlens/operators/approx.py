@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from forumlens.functions.time import utc_date
 
 
-def approx_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per community, a HyperLogLog++ estimate of distinct author names."""
-    return posts.groupBy("community").agg(F.approx_count_distinct("username", rsd).alias("authors"))
+def distinct_estimate(column: str, lg_k: int):
+    """HyperLogLog estimate of distinct values with 2^lg_k buckets (relative error ~1.04/2^(lg_k/2)).
+
+    The sketch is exact for small counts and mergeable, so it is built per map task and
+    combined after the shuffle; its size does not grow with the data.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+
+
+def approx_distinct_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per community, an estimate of distinct author names (about 0.8% relative error)."""
+    return posts.groupBy("community").agg(distinct_estimate("username", lg_k).alias("authors"))
 
 
 def approx_score_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -22,7 +31,7 @@ def approx_score_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFram
                       F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_posts_per_day(accepted: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day of log time, an estimate of distinct post ids among accepted messages."""
+def approx_distinct_posts_per_day(accepted: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per UTC day of log time, an estimate of distinct post ids (about 0.4% relative error)."""
     return (accepted.groupBy(utc_date(F.col("log_time")).alias("log_date"))
-            .agg(F.approx_count_distinct("id", rsd).alias("posts")))
+            .agg(distinct_estimate("id", lg_k).alias("posts")))

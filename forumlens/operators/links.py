@@ -6,6 +6,8 @@ other post.  Following links leads to a root post, the first one linking nowhere
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,19 +76,13 @@ def community_link_graph(listings: DataFrame, links: DataFrame) -> tuple[DataFra
     return nodes, edges
 
 
-def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-              tol: float = 1e-13, check_every: int = 8, max_rounds: int = 2000) -> DataFrame:
-    """PageRank of ``nodes`` over weighted ``edges``; nodes without out-edges spread evenly.
+# Up to this many communities the rank is found by squaring the link operator.
+SQUARING_NODE_LIMIT = 2_000
 
-    The stationary vector is proportional to x = sum_k (d * P^T)^k 1, where P holds the
-    out-weight shares; dangling mass and teleportation only rescale it.  So the job sums
-    the series with sparse multiply-and-aggregate rounds (no per-round scalars), stops when
-    the newest term is negligible (at once for an acyclic graph) and normalizes at the end.
-    """
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = (edges.join(out_w, "src")
-              .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("total")).alias("p")))
-    shares = broadcast_if_small(shares.checkpoint())
+
+def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_every: int,
+                      max_rounds: int) -> DataFrame:
+    """x = sum_k B^k 1 by sparse multiply-and-aggregate rounds (B[dst, src] = p)."""
     state = nodes.select("community", F.lit(1.0).alias("x"), F.lit(1.0).alias("y")).checkpoint()
     rounds = 0
     while rounds < max_rounds:
@@ -101,5 +97,51 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         sums = state.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy")).first()
         if not sums["sx"] or sums["sy"] <= tol * sums["sx"]:
             break
-    total = state.agg(F.sum("x")).first()[0] or 1.0
-    return state.select("community", (F.col("x") / F.lit(total)).alias("rank"))
+    return state.select("community", "x")
+
+
+def _series_by_squaring(shares: DataFrame, nodes: DataFrame, tol: float) -> DataFrame:
+    """x = sum_k B^k 1 by doubling: s <- s + M s and M <- M M, with M = B^(2^j).
+
+    After j steps s holds 2^j terms of the series; the remainder is below ``tol`` of the
+    sum once DAMPING^(2^j) / (1 - DAMPING) < tol, which takes about eight steps.  M has at
+    most (communities)^2 entries, which the caller bounds.  Each step checkpoints M, whose
+    plan would otherwise double with every squaring.
+    """
+    steps = max(1, math.ceil(math.log2(math.log(tol * (1 - DAMPING)) / math.log(DAMPING))))
+    m = shares.select(F.col("dst").alias("i"), F.col("src").alias("k"), F.col("p").alias("v")).checkpoint()
+    s = nodes.select(F.col("community").alias("i"), F.lit(1.0).alias("x"))
+    for _ in range(steps):
+        ms = (m.join(s.select(F.col("i").alias("k"), "x"), "k")
+              .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("add")))
+        s = s.join(ms, "i", "left").select("i", (F.col("x") + F.coalesce("add", F.lit(0.0))).alias("x"))
+        left = m.select("i", F.col("k").alias("mid"), F.col("v").alias("a"))
+        right = m.select(F.col("i").alias("mid"), F.col("k").alias("k"), F.col("v").alias("b"))
+        m = (left.join(right, "mid").groupBy("i", "k").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+             .where(F.col("v") > 0).checkpoint())
+    return s.select(F.col("i").alias("community"), "x")
+
+
+def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
+              tol: float = 1e-13, check_every: int = 8, max_rounds: int = 2000) -> DataFrame:
+    """PageRank of ``nodes`` over weighted ``edges``; nodes without out-edges spread evenly.
+
+    The stationary vector is proportional to x = sum_k (d * P^T)^k 1, where P holds the
+    out-weight shares; dangling mass and teleportation only rescale it.  The series is
+    summed by squaring the operator when the number of communities is at most
+    ``SQUARING_NODE_LIMIT`` (a logarithmic number of steps), and otherwise by sparse
+    multiply-and-aggregate rounds that stop when the newest term is negligible.  The
+    result is normalized to sum to 1.
+    """
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = (edges.join(out_w, "src")
+              .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("total")).alias("p"))
+              .checkpoint())
+    node_count = nodes.limit(SQUARING_NODE_LIMIT + 1).count()
+    if node_count <= SQUARING_NODE_LIMIT:
+        series = _series_by_squaring(shares, nodes, tol)
+    else:
+        series = _series_by_rounds(broadcast_if_small(shares), nodes, tol, check_every, max_rounds)
+    series = series.checkpoint()
+    total = series.agg(F.sum("x")).first()[0] or 1.0
+    return series.select("community", (F.col("x") / F.lit(total)).alias("rank"))
