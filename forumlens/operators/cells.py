@@ -51,12 +51,22 @@ def cells_to_posts(cells: DataFrame) -> DataFrame:
 
 
 def typed_posts(posts: DataFrame) -> DataFrame:
-    """Typed view of posts: rowkey, title, score INT, text, url, username, community, timestamp BIGINT."""
-    return posts.select(
-        F.col("id").alias("rowkey"), "title",
-        integer_text(F.col("score"), "int").alias("score"),
-        "text", "url", "username", "community",
-        integer_text(F.col("timeStamp"), "bigint").alias("timestamp"))
+    """Typed view of posts: rowkey, title, score INT, text, url, username, community, timestamp BIGINT.
+
+    Columns missing from ``posts`` (a narrowed post table) are left out of the view.
+    """
+    have = set(posts.columns)
+    typed = {
+        "title": F.col("title"),
+        "score": integer_text(F.col("score"), "int"),
+        "text": F.col("text"), "url": F.col("url"), "username": F.col("username"),
+        "community": F.col("community"),
+        "timestamp": integer_text(F.col("timeStamp"), "bigint") if "timeStamp" in have else None,
+    }
+    source = {"timestamp": "timeStamp"}
+    cols = [F.col("id").alias("rowkey")] + [
+        expr.alias(name) for name, expr in typed.items() if source.get(name, name) in have]
+    return posts.select(*cols)
 
 
 def cell_integrity(cells: DataFrame) -> DataFrame:

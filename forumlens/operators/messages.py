@@ -71,15 +71,17 @@ def quarantined(validated: DataFrame) -> DataFrame:
     return validated.where(~F.col("accepted"))
 
 
-def latest_versions(accepted: DataFrame) -> DataFrame:
+def latest_versions(accepted: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per id: the accepted message with the greatest (offset, partition).
 
-    Also keeps the winning position as ``seq_partition`` and ``seq``.
+    Keeps the winning position as ``seq_partition`` and ``seq``.  ``fields`` limits the
+    post fields carried through the shuffle to those a caller needs (default: all).
     """
-    return (latest_by(accepted, "id", ["offset", "partition"], POST_FIELDS[1:] + ["partition", "offset"])
+    keep = [f for f in (fields or POST_FIELDS) if f != "id"]
+    return (latest_by(accepted, "id", ["offset", "partition"], keep + ["partition", "offset"])
             .withColumnRenamed("partition", "seq_partition")
             .withColumnRenamed("offset", "seq")
-            .select(*POST_FIELDS, "seq_partition", "seq"))
+            .select("id", *keep, "seq_partition", "seq"))
 
 
 def validated_log(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -87,10 +89,12 @@ def validated_log(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
     return validate_posts(decode_posts(distinct_positions(topic_messages(log, topics))))
 
 
-def latest_posts(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
+def latest_posts(log: DataFrame, topics: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """The post table computed in batch from a message log: one row per id.
 
     Repeated reads need no separate pass: the latest-per-id aggregate is idempotent.
+    ``fields`` narrows the result (and the shuffled rows) to the columns a report needs.
     """
     accepted = accepted_posts(validate_posts(decode_posts(topic_messages(log, topics))))
-    return latest_versions(accepted).select(*POST_FIELDS)
+    keep = [f for f in (fields or POST_FIELDS) if f != "id"]
+    return latest_versions(accepted, keep).select("id", *keep)

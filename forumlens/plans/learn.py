@@ -12,7 +12,7 @@ from forumlens.sources.tables import read_table
 
 def community_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted community of every held-out post, learnt from title and body."""
-    return learn.community_classifier(post_table(spark, data_dir))
+    return learn.community_classifier(post_table(spark, data_dir, ["id", "community", "title", "text"]))
 
 
 def rising_post_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

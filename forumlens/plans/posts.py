@@ -15,9 +15,13 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_messages")
 
 
-def post_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post table over the stored log: one row per id, its last valid version."""
-    return msg.latest_posts(_log(spark, data_dir))
+def post_table(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """The post table over the stored log: one row per id, its last valid version.
+
+    ``fields`` narrows it to the columns a report reads, so bodies are not shuffled for a
+    report on authors.
+    """
+    return msg.latest_posts(_log(spark, data_dir), fields=fields)
 
 
 def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +45,22 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of stored posts."""
-    return reports.count_posts(post_table(spark, data_dir).select("id"))
+    return reports.count_posts(post_table(spark, data_dir, ["id"]))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten authors with the most stored posts."""
-    return reports.top_authors(post_table(spark, data_dir))
+    return reports.top_authors(post_table(spark, data_dir, ["id", "username"]))
 
 
 def top_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten communities with the most stored posts."""
-    return reports.top_communities(post_table(spark, data_dir))
+    return reports.top_communities(post_table(spark, data_dir, ["id", "community"]))
 
 
 def most_common_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent score texts among stored posts."""
-    return reports.most_common_scores(post_table(spark, data_dir))
+    return reports.most_common_scores(post_table(spark, data_dir, ["id", "score"]))
 
 
 def typed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
