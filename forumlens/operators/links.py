@@ -89,11 +89,12 @@ def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_eve
         for _ in range(check_every):
             term = (shares.join(state.select(F.col("community").alias("src"), "y"), "src")
                     .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("y_new")))
+            # Each round reads the state twice, so it is materialized every round.
             state = (state.join(term, state["community"] == term["dst"], "left")
                      .select("community", (F.col("x") + F.coalesce("y_new", F.lit(0.0))).alias("x"),
-                             F.coalesce("y_new", F.lit(0.0)).alias("y")))
+                             F.coalesce("y_new", F.lit(0.0)).alias("y"))
+                     .checkpoint())
             rounds += 1
-        state = state.checkpoint()
         sums = state.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy")).first()
         if not sums["sx"] or sums["sy"] <= tol * sums["sx"]:
             break
@@ -105,16 +106,17 @@ def _series_by_squaring(shares: DataFrame, nodes: DataFrame, tol: float) -> Data
 
     After j steps s holds 2^j terms of the series; the remainder is below ``tol`` of the
     sum once DAMPING^(2^j) / (1 - DAMPING) < tol, which takes about eight steps.  M has at
-    most (communities)^2 entries, which the caller bounds.  Each step checkpoints M, whose
-    plan would otherwise double with every squaring.
+    most (communities)^2 entries, which the caller bounds.  Each step checkpoints M and s:
+    both are read twice per step, so unmaterialized plans would double with every step.
     """
     steps = max(1, math.ceil(math.log2(math.log(tol * (1 - DAMPING)) / math.log(DAMPING))))
     m = shares.select(F.col("dst").alias("i"), F.col("src").alias("k"), F.col("p").alias("v")).checkpoint()
-    s = nodes.select(F.col("community").alias("i"), F.lit(1.0).alias("x"))
+    s = nodes.select(F.col("community").alias("i"), F.lit(1.0).alias("x")).checkpoint()
     for _ in range(steps):
         ms = (m.join(s.select(F.col("i").alias("k"), "x"), "k")
               .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("add")))
-        s = s.join(ms, "i", "left").select("i", (F.col("x") + F.coalesce("add", F.lit(0.0))).alias("x"))
+        s = (s.join(ms, "i", "left").select("i", (F.col("x") + F.coalesce("add", F.lit(0.0))).alias("x"))
+             .checkpoint())
         left = m.select("i", F.col("k").alias("mid"), F.col("v").alias("a"))
         right = m.select(F.col("i").alias("mid"), F.col("k").alias("k"), F.col("v").alias("b"))
         m = (left.join(right, "mid").groupBy("i", "k").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
