@@ -72,16 +72,22 @@ def live_post_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_posts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Apply accepted messages in ``batches`` consecutive offset ranges to a new post table."""
+    """Apply accepted messages in ``batches`` consecutive offset ranges to a new post table.
+
+    The log is decoded and validated once into a staging table of the run; each batch then
+    reads its offset range from it and appends the winning version of each of its ids.
+    """
     work = run_dir(spark, "upsert_posts")
     table = f"{work}/posts"
     post_table.ensure_post_table(spark, table)
     accepted = msg.accepted_posts(msg.validated_log(read_table(spark, data_dir, "post_messages")))
-    lo, hi = accepted.agg(F.min("offset"), F.max("offset")).first()
+    accepted.drop("value", "key").write.parquet(f"{work}/accepted")
+    staged = spark.read.parquet(f"{work}/accepted")
+    lo, hi = staged.agg(F.min("offset"), F.max("offset")).first()
     if lo is not None:
         step = (hi - lo) // batches + 1
         for i in range(batches):
-            part = accepted.where((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step))
+            part = staged.where((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step))
             post_table.append_versions(msg.latest_versions(part), table)
     return post_table.scan_posts(spark, table)
 
@@ -117,7 +123,7 @@ def new_posts_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "new_posts_feed")
     run_to_end(feeds.new_posts_feed(_log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
                                     available_now=True))
-    return spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/feed")
+    return spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/feed").select(*feeds.NEW_POST_SCHEMA.names)
 
 
 def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Per-post feeds keep one small state per id in Spark's state store (checkpointed with the
 query), so an id is announced once and each score change is emitted once across batches
-and restarts.  Messages of one id are expected in log order across batches, as a topic
+and restarts.  The announcement feed is a plain streaming aggregate; the change feed needs
+the previous version of every message and runs a grouped pandas function with state.  Messages of one id are expected in log order across batches, as a topic
 partition delivers them; within a batch they are ordered by (offset, partition).
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,6 @@ SCORE_CHANGE_SCHEMA = T.StructType([
     T.StructField("score", T.StringType()),
 ])
 
-_SEEN_STATE = T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType())])
 _SCORE_STATE = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
     T.StructField("score", T.StringType()),
@@ -52,39 +53,44 @@ def accepted_stream(messages: DataFrame) -> DataFrame:
     return msg.accepted_posts(msg.validate_posts(msg.decode_posts(msg.topic_messages(messages))))
 
 
-def _versions(pdfs: Iterator[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
-    frames = [p[columns] for p in pdfs]
-    rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=columns)
-    return rows.drop_duplicates(["partition", "offset"]).sort_values(["offset", "partition"], kind="stable")
-
-
-def _announce_first(key, pdfs, state: GroupState):
-    cols = ["partition", "offset", "log_time", "community", "title"]
-    rows = _versions(pdfs, cols)
-    if state.exists or rows.empty:
-        return
-    first = rows.iloc[0]
-    state.update((int(first["offset"]), int(first["partition"])))
-    yield pd.DataFrame({
-        "id": [key[0]], "first_partition": [int(first["partition"])], "first_offset": [int(first["offset"])],
-        "first_log_time": [first["log_time"]], "community": [first["community"]], "title": [first["title"]],
-    })
+def _versions(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """All rows of one id in this batch, each position once, in (offset, partition) order."""
+    frames = list(pdfs)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.drop_duplicates(["partition", "offset"]).sort_values(["offset", "partition"], kind="stable")
+    return rows
 
 
 def new_posts_feed(messages: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = "5 seconds",
                    available_now: bool = False) -> StreamingQuery:
-    """Announce each post once, from its first accepted message, to a Parquet sink."""
-    announced = (accepted_stream(messages)
-                 .select("id", "partition", "offset", "log_time", "community", "title")
-                 .groupBy("id")
-                 .applyInPandasWithState(_announce_first, NEW_POST_SCHEMA, _SEEN_STATE, "append",
-                                         GroupStateTimeout.NoTimeout))
-    return start(announced.writeStream.format("parquet").outputMode("append").option("path", sink_path),
-                 checkpoint, trigger, available_now)
+    """Announce each post once, from its first accepted message, to ``sink_path``.
+
+    A streaming aggregate keeps, per id, its earliest accepted version and the batch times
+    at which the id was first and last seen (``current_timestamp()`` is fixed per
+    micro-batch and replayed with it).  In update mode every batch emits the ids it touched;
+    those first seen in this very batch are announced, under ``<sink_path>/batch=N``.  All
+    state handling stays in the JVM.
+    """
+    first = (accepted_stream(messages)
+             .withColumn("seen", F.current_timestamp())
+             .groupBy("id")
+             .agg(F.min(F.struct("offset", "partition", "log_time", "community", "title")).alias("v"),
+                  F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.col("first_seen") == F.col("last_seen"))
+         .select("id", F.col("v.partition").alias("first_partition"), F.col("v.offset").alias("first_offset"),
+                 F.col("v.log_time").alias("first_log_time"), F.col("v.community").alias("community"),
+                 F.col("v.title").alias("title"))
+         .write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}"))
+
+    return start(first.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger,
+                 available_now)
 
 
 def _score_changes(key, pdfs, state: GroupState):
-    rows = _versions(pdfs, ["partition", "offset", "score"])
+    rows = _versions(pdfs)
     if state.exists:
         last_offset, last_partition, last_score = state.get
         newer = (rows["offset"] > last_offset) | ((rows["offset"] == last_offset) & (rows["partition"] > last_partition))
@@ -93,17 +99,17 @@ def _score_changes(key, pdfs, state: GroupState):
         last_score = None
     if rows.empty:
         return
-    previous = rows["score"].shift(1)
-    if last_score is not None:
-        previous.iloc[0] = last_score
-    changed = previous.notna() & (previous != rows["score"])
-    tail = rows.iloc[-1]
-    state.update((int(tail["offset"]), int(tail["partition"]), tail["score"]))
+    scores = rows["score"].to_numpy(dtype=object)
+    previous = np.empty(len(scores), dtype=object)
+    previous[0] = last_score
+    previous[1:] = scores[:-1]
+    changed = np.array([p is not None and p != c for p, c in zip(previous, scores)], dtype=bool)
+    state.update((int(rows["offset"].iloc[-1]), int(rows["partition"].iloc[-1]), scores[-1]))
     if changed.any():
         out = rows[changed]
-        yield pd.DataFrame({"id": key[0], "partition": out["partition"].astype("int32"),
-                            "offset": out["offset"].astype("int64"),
-                            "previous_score": previous[changed], "score": out["score"]})
+        yield pd.DataFrame({"id": out["id"].to_numpy(), "partition": out["partition"].to_numpy(),
+                            "offset": out["offset"].to_numpy(), "previous_score": previous[changed],
+                            "score": scores[changed]})
 
 
 def score_change_feed(messages: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = "5 seconds",

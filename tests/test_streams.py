@@ -77,7 +77,7 @@ def test_feeds_over_several_batches(spark, mid_dir):
     for _ in range(2):
         run_to_end(feeds.new_posts_feed(stream, f"{work}/new", f"{work}/cp1", available_now=True))
         run_to_end(feeds.score_change_feed(stream, f"{work}/chg", f"{work}/cp2", available_now=True))
-    assert_matches_sql(spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/new"),
+    assert_matches_sql(spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/new").select(*feeds.NEW_POST_SCHEMA.names),
                        streams_sql.NEW_POSTS_FEED_SQL, mid_dir, "new posts")
     assert_matches_sql(spark.read.schema(feeds.SCORE_CHANGE_SCHEMA).parquet(f"{work}/chg"),
                        streams_sql.SCORE_CHANGE_FEED_SQL, mid_dir, "score changes")
