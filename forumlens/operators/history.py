@@ -92,8 +92,15 @@ def late_messages(positions: DataFrame, threshold_seconds: float = 600.0,
 
 
 def duplicate_read_audit(log: DataFrame) -> DataFrame:
-    """Per topic: rows read, distinct positions, positions read repeatedly, conflicting copies."""
-    content = F.struct("key", "value", "log_time")
+    """Per topic: rows read, distinct positions, positions read repeatedly, conflicting copies.
+
+    Copies are compared by a fingerprint of (key, value, log_time) -- two independent 64-bit
+    hashes and the value's length -- so message bodies never cross the shuffle.  NULL
+    fields hash consistently, so NULL equals NULL.
+    """
+    fields = [F.col("key"), F.col("value"), F.col("log_time")]
+    nulls = F.struct(*[c.isNull() for c in fields])
+    content = F.struct(F.xxhash64(*fields), F.hash(*fields), F.length("value"), F.length("key"), nulls)
     per_pos = log.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("reads"),
         F.min(content).alias("lo"), F.max(content).alias("hi"))

@@ -84,9 +84,19 @@ def latest_versions(accepted: DataFrame, fields: list[str] | None = None) -> Dat
             .select("id", *keep, "seq_partition", "seq"))
 
 
-def validated_log(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Distinct positions of the post topic, decoded and validated."""
-    return validate_posts(decode_posts(distinct_positions(topic_messages(log, topics))))
+def validated_log(log: DataFrame, topics: list[str] | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Distinct positions of the post topic, decoded and validated.
+
+    With ``columns`` only those (plus the position) are kept, and repeated reads are
+    removed after that narrowing: copies of a position are identical, so the dedup shuffle
+    carries the few decoded columns a report needs instead of the raw message text.
+    """
+    validated = validate_posts(decode_posts(topic_messages(log, topics)))
+    if columns:
+        position = ["topic", "partition", "offset"]
+        validated = validated.select(*position, *[c for c in columns if c not in position])
+    return distinct_positions(validated)
 
 
 def latest_posts(log: DataFrame, topics: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:

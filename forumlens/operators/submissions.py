@@ -76,8 +76,8 @@ def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None
     pages = broadcast_if_small(allowed)
     if k is None:
         k = allowed.agg(F.max("page_size")).first()[0] or 0
-    rows = filter_communities(listings, tracked).dropDuplicates()
-    rows = rows.withColumn("listing", F.upper("community"))
+    # Exact repeats fall into the same (listing, id) group and collapse in its best row.
+    rows = filter_communities(listings, tracked).withColumn("listing", F.upper("community"))
     best = (rows.groupBy("poll_id", "listing", "id")
             .agg(F.max(F.struct("score", "polled_at", "title", "selftext", "url", "community", "author",
                                 "created")).alias("b"))

@@ -10,8 +10,12 @@ from forumlens.operators import messages as msg
 from forumlens.sources.tables import read_table
 
 
+_VERSION_COLUMNS = ["id", "score", "username", "community", "log_time", "accepted"]
+
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.accepted_posts(msg.validated_log(read_table(spark, data_dir, "post_messages")))
+    log = read_table(spark, data_dir, "post_messages")
+    return msg.accepted_posts(msg.validated_log(log, columns=_VERSION_COLUMNS))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

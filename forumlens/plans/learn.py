@@ -17,5 +17,6 @@ def community_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_post_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts flagged from their first versions as likely to keep rising."""
-    accepted = msg.accepted_posts(msg.validated_log(read_table(spark, data_dir, "post_messages")))
+    log = read_table(spark, data_dir, "post_messages")
+    accepted = msg.accepted_posts(msg.validated_log(log, columns=["id", "score", "log_time", "title", "accepted"]))
     return learn.rising_post_prediction(accepted)

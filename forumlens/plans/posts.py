@@ -26,16 +26,16 @@ def post_table(spark: SparkSession, data_dir: str, fields: list[str] | None = No
 
 def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct position of the post topic with its eight decoded fields and ``corrupt``."""
-    positions = msg.distinct_positions(msg.topic_messages(_log(spark, data_dir)))
-    return msg.decode_posts(positions).select(
+    decoded = msg.decode_posts(msg.topic_messages(_log(spark, data_dir))).drop("key", "value", "log_time")
+    return msg.distinct_positions(decoded).select(
         "partition", "offset", "id", "title", "text", "url", "community", "username",
         "timeStamp", "score", "corrupt")
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct position of the post topic, accepted or rejected with a reason."""
-    return msg.validated_log(_log(spark, data_dir)).select(
-        "partition", "offset", "id", "score", "accepted", "reject_reason")
+    columns = ["id", "score", "accepted", "reject_reason"]
+    return msg.validated_log(_log(spark, data_dir), columns=columns).select("partition", "offset", *columns)
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def typed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected post messages counted by reason, with their offset range."""
-    rejected = msg.quarantined(msg.validated_log(_log(spark, data_dir)))
+    rejected = msg.quarantined(msg.validated_log(_log(spark, data_dir), columns=["accepted", "reject_reason"]))
     return rejected.groupBy("reject_reason").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),

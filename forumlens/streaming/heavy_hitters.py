@@ -81,7 +81,7 @@ def approx_top_authors_stream(messages: DataFrame, summary_path: str, checkpoint
     """Maintain the heavy-hitter summary of accepted post messages per username."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        names = msg.accepted_posts(msg.validated_log(batch)).select("username")
+        names = msg.accepted_posts(msg.validated_log(batch, columns=["username", "accepted"])).select("username")
         summary = merge_batch(spark, names, _previous(spark, summary_path, batch_id), buckets, capacity)
         summary.write.mode("overwrite").parquet(f"{summary_path}/batch={batch_id}")
 
