@@ -37,7 +37,7 @@ def decode_post_json(value: Column) -> Column:
     An empty or NULL value gives NULL fields and ``corrupt`` false.
     """
     parsed = F.from_json(value, _DECODE_SCHEMA, _DECODE_OPTIONS)
-    empty = value.isNull() | (F.trim(value) == "")
+    empty = value.isNull() | (value == "")
     corrupt = (~empty) & (
         parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~is_json_object_text(value)
     )

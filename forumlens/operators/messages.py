@@ -47,7 +47,7 @@ def validate_posts(decoded: DataFrame) -> DataFrame:
     pass.  An accepted message without a score gets the text 'null'; rejected rows carry
     a NULL score.
     """
-    unparsable = F.col("value").isNull() | (F.trim("value") == "") | F.col("corrupt")
+    unparsable = F.col("value").isNull() | (F.col("value") == "") | F.col("corrupt")
     missing_id = F.col("id").isNull() | (F.col("id") == "")
     missing_field = F.lit(False)
     for f in REQUIRED_FIELDS:

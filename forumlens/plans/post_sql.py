@@ -9,9 +9,9 @@ pos AS (
   SELECT DISTINCT * FROM post_messages WHERE topic = 'forum.posts'
 ),
 dec AS (
-  SELECT *, CASE WHEN NOT corrupt AND trim(value) <> '' THEN value END AS jv FROM (
+  SELECT *, CASE WHEN NOT corrupt AND value <> '' THEN value END AS jv FROM (
     SELECT *,
-      (value IS NOT NULL AND trim(value) <> ''
+      (value IS NOT NULL AND value <> ''
        AND NOT coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)) AS corrupt
     FROM pos)
 ),
@@ -29,7 +29,7 @@ fld AS (
 ),
 val AS (
   SELECT *,
-    CASE WHEN value IS NULL OR trim(value) = '' OR corrupt THEN 'unparsable'
+    CASE WHEN value IS NULL OR value = '' OR corrupt THEN 'unparsable'
          WHEN id IS NULL OR id = '' THEN 'missing_id'
          WHEN title IS NULL OR text IS NULL OR url IS NULL OR community IS NULL
               OR username IS NULL OR "timeStamp" IS NULL THEN 'missing_field'

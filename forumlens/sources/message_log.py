@@ -70,6 +70,17 @@ def read_post_stream(spark: SparkSession, location: str, topics: list[str] | Non
     return topic_messages(reader.parquet(location), topics)
 
 
+def read_log_stream(spark: SparkSession, location: str, glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every topic of a log folder as a stream (for monitoring the whole log)."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(location)
+
+
 def next_offsets(spark: SparkSession, location: str) -> dict[int, int]:
     """First free offset of every partition of a log folder (empty for a new log)."""
     try:
