@@ -65,12 +65,15 @@ def encode_posts(records: DataFrame) -> DataFrame:
     return records.withColumn("value", encode_post_json(*POST_FIELDS))
 
 
-def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None = None) -> DataFrame:
+def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None = None,
+                          since=None) -> DataFrame:
     """Per poll and allow-listed community, the first page of posts ranked by score.
 
     Exact repeated rows count once and an id keeps only its best row.  A listing is one
     poll_id and upper-cased community (column ``listing``); rank by score descending, then
     id ascending; keep ranks up to the community's page size.  All listing columns are kept.
+    ``since`` (a timestamp) restricts the ranking to posts created at or after it, like a
+    top listing over a period.
     """
     allowed = allow_list(tracked)
     pages = broadcast_if_small(allowed)
@@ -78,6 +81,8 @@ def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None
         k = allowed.agg(F.max("page_size")).first()[0] or 0
     # Exact repeats fall into the same (listing, id) group and collapse in its best row.
     rows = filter_communities(listings, tracked).withColumn("listing", F.upper("community"))
+    if since is not None:
+        rows = rows.where(F.col("created") >= F.lit(since))
     best = (rows.groupBy("poll_id", "listing", "id")
             .agg(F.max(F.struct("score", "polled_at", "title", "selftext", "url", "community", "author",
                                 "created")).alias("b"))

@@ -100,6 +100,15 @@ def rebuild_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_table.rebuild(spark, current, f"{work}/posts", PUBLISHED_POSTS)
 
 
+def compact_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the post topic into a post table, then compact its history and publish it."""
+    work = run_dir(spark, "compact_post_table")
+    run_to_end(ingest.ingest_post_stream(
+        message_log.read_post_stream(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB, max_files_per_trigger=1),
+        f"{work}/posts", f"{work}/quarantine", f"{work}/checkpoint", available_now=True))
+    return post_table.compact(spark, f"{work}/posts", f"{work}/compacted", PUBLISHED_POSTS)
+
+
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every listing row as a JSON post message to a log folder and read the log back."""
     work = run_dir(spark, "publish_posts")

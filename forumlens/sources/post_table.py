@@ -55,3 +55,13 @@ def rebuild(spark: SparkSession, current: DataFrame, path: str, name: str) -> Da
     return publish(spark, name, path)
 
 
+
+
+def compact(spark: SparkSession, path: str, new_path: str, name: str) -> DataFrame:
+    """Compact the history at ``path`` to one version per id at ``new_path`` and publish it.
+
+    Cheaper than rebuilding from the log: the history holds at most one version per id
+    and batch, and the result keeps each id's winning position, so later batches can keep
+    appending to the new location.
+    """
+    return rebuild(spark, scan_posts(spark, path, with_position=True), new_path, name)

@@ -24,6 +24,7 @@ CASES = [
     (streams.live_post_reports, streams_sql.LIVE_POST_REPORTS_SQL),
     (streams.upsert_posts, streams_sql.INGEST_POST_STREAM_SQL),
     (streams.rebuild_post_table, streams_sql.REBUILD_POST_TABLE_SQL),
+    (streams.compact_post_table, streams_sql.REBUILD_POST_TABLE_SQL),
     (streams.new_posts_feed, streams_sql.NEW_POSTS_FEED_SQL),
     (streams.score_change_feed, streams_sql.SCORE_CHANGE_FEED_SQL),
     (streams.message_rate_per_hour, streams_sql.MESSAGE_RATE_PER_HOUR_SQL),
