@@ -27,9 +27,11 @@ def community_classifier(posts: DataFrame, num_features: int = 1 << 16, smoothin
     uneven class sizes) is fitted on the training posts in one distributed pass.  The model
     holds classes x ``num_features`` weights.  Returns (id, predicted).
     """
+    # Fitting reads the documents several times (idf, then the model); materialize them once.
     data = posts.select(
         "id", F.upper("community").alias("label_text"),
-        F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit(""))).alias("doc"))
+        F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("text", F.lit(""))).alias("doc")
+    ).checkpoint()
     train = data.where(~is_held_out(F.col("id")))
     held = data.where(is_held_out(F.col("id")))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
@@ -83,6 +85,8 @@ def rising_post_prediction(accepted: DataFrame, early: int = 2) -> DataFrame:
              .withColumn("delta", (F.col("early_score") - F.col("first_score")).cast("double"))
              .withColumn("rose", F.col("final_score") > F.col("early_score"))
              .withColumn("label", F.col("rose").cast("double")))
+    # The optimizer makes many passes over the training rows; materialize them once.
+    ready = ready.checkpoint()
     features = VectorAssembler(
         inputCols=["first_score", "early_score", "delta", "gap_hours", "hour", "title_len"],
         outputCol="features", handleInvalid="keep")

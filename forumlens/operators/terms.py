@@ -26,7 +26,8 @@ def community_keywords_tfidf(posts: DataFrame, k: int = 10) -> DataFrame:
     words = posts.select(
         "community",
         F.explode(F.concat(tokens(F.col("title")), F.coalesce(tokens(F.col("text")), F.array()))).alias("term"))
-    counts = words.groupBy("community", "term").agg(F.count(F.lit(1)).alias("n"))
+    # Read three times below (lengths, document frequencies, scores): materialize once.
+    counts = words.groupBy("community", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     lengths = counts.groupBy("community").agg(F.sum("n").alias("doc_len"))
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = lengths.count()
@@ -58,7 +59,8 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets are paired with each other directly (Jaccard 1).
     """
     sh = title_shingles(posts).withColumn("shingles", F.array_sort("shingles"))
-    keyed = sh.withColumn("gid", F.struct(F.xxhash64("shingles").alias("h1"), F.hash("shingles").alias("h2")))
+    keyed = sh.withColumn(
+        "gid", F.struct(F.xxhash64("shingles").alias("h1"), F.hash("shingles").alias("h2"))).checkpoint()
     sets = keyed.select("gid", "shingles").dropDuplicates(["gid"])
     exploded = sets.select("gid", F.explode("shingles").alias("s"))
     freq = exploded.groupBy("s").agg(F.count(F.lit(1)).alias("f"))
