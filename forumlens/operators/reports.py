@@ -44,22 +44,30 @@ def most_common_scores(posts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def post_reports(posts: DataFrame, n: int = 10) -> DataFrame:
-    """All four reports as rows (report, rank, label, post_count).
+    """All four reports as rows (report, rank, label, post_count), from one pass over the table.
 
-    The table is read once: the three report columns are aggregated from one scan.
+    One grouping-sets aggregate counts posts per author, per community, per score text and
+    in total; a row-number window per report (trimmed to ``n`` rows per task before its
+    shuffle) keeps the top groups.  A zero total is added as a fallback row that only
+    survives when the table is empty (a non-empty table's total is larger).
     """
     slim = posts.select("username", "community", "score")
-    parts = [count_posts(slim).select(
-        F.lit("post_count").alias("report"), F.lit(1).alias("rank"),
-        F.lit(None).cast("string").alias("label"), F.col("post_count"))]
-    for report, column in REPORT_COLUMNS.items():
-        top = frequency_top(slim, column, n)
-        # Numbering happens after the top-k, over at most n rows.
-        w = Window.orderBy(F.col("post_count").desc(), F.col(column).asc_nulls_last())
-        parts.append(top.select(
-            F.lit(report).alias("report"), F.row_number().over(w).alias("rank"),
-            F.col(column).alias("label"), F.col("post_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    grouped = slim.groupingSets(
+        [["username"], ["community"], ["score"], []], "username", "community", "score"
+    ).agg(F.count(F.lit(1)).alias("post_count"), F.grouping_id().alias("gid"))
+    report = (F.when(F.col("gid") == 3, F.lit("top_authors"))
+              .when(F.col("gid") == 5, F.lit("top_communities"))
+              .when(F.col("gid") == 6, F.lit("most_common_scores"))
+              .otherwise(F.lit("post_count")))
+    label = (F.when(F.col("gid") == 3, F.col("username"))
+             .when(F.col("gid") == 5, F.col("community"))
+             .when(F.col("gid") == 6, F.col("score")))
+    groups = grouped.select(report.alias("report"), label.alias("label"), "post_count")
+    zero = posts.sparkSession.range(1).select(
+        F.lit("post_count").alias("report"), F.lit(None).cast("string").alias("label"),
+        F.lit(0).cast("bigint").alias("post_count"))
+    w = Window.partitionBy("report").orderBy(F.col("post_count").desc(), F.col("label").asc_nulls_last())
+    # The plain bound lets Spark trim each report to n rows per task before the shuffle.
+    ranked = groups.unionByName(zero).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    keep = (F.col("report") != "post_count") | (F.col("rank") == 1)
+    return ranked.where(keep).select("report", "rank", "label", "post_count")

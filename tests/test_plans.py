@@ -40,3 +40,10 @@ def test_author_report_does_not_shuffle_bodies(spark, small_dir):
 def test_grouped_top_k_is_trimmed_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan(stats.author_activity_by_community(spark, small_dir))
     assert "WindowGroupLimit" in plan(listings.top_posts_per_community(spark, small_dir))
+
+
+def test_reports_read_the_table_once_and_trim_groups(spark, small_dir):
+    from forumlens.operators.reports import post_reports
+    text = plan(post_reports(posts.post_table(spark, small_dir, ["id", "username", "community", "score"])))
+    assert text.count("FileScan") + text.count("Scan parquet") <= 2
+    assert "WindowGroupLimit" in text
