@@ -41,18 +41,17 @@ def collect_batch(snapshots: DataFrame, tracked: DataFrame, log_location: str, s
     """
     top = sub.top_posts_per_listing(snapshots, tracked)
     first = batch_id * BATCH_OFFSET_STRIDE
+    # Offsets are fixed once, in the shared checkpoint folder, so the log and the record of
+    # sent messages agree even if an executor is lost between the two writes.
     messages = (sub.encode_posts(sub.normalize_submissions(top))
                 .select("poll_id", "id", F.lit("").alias("key"), "value",
                         F.current_timestamp().alias("log_time"),
                         (F.lit(first) + F.monotonically_increasing_id()).alias("offset"))
-                .persist())
-    try:
-        publish_posts(snapshots.sparkSession, messages, log_location, POST_TOPIC, partition)
-        (messages.select("poll_id", "id", "key", "value", F.lit(POST_TOPIC).alias("topic"),
-                         F.lit(partition).alias("partition"), "offset")
-         .write.mode("overwrite").parquet(f"{sent_location}/batch={batch_id}"))
-    finally:
-        messages.unpersist()
+                .checkpoint())
+    publish_posts(snapshots.sparkSession, messages, log_location, POST_TOPIC, partition)
+    (messages.select("poll_id", "id", "key", "value", F.lit(POST_TOPIC).alias("topic"),
+                     F.lit(partition).alias("partition"), "offset")
+     .write.mode("overwrite").parquet(f"{sent_location}/batch={batch_id}"))
 
 
 def collect_top_posts(snapshots: DataFrame, tracked: DataFrame, log_location: str, sent_location: str,

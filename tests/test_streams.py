@@ -124,3 +124,17 @@ def test_collector_sends_the_top_pages(spark, mid_dir):
                                 + " SELECT poll_id, id FROM top").fetchall()
     assert sorted((r.poll_id, r.id) for r in sent) == sorted(top)
     assert all(r.key == "" and json.loads(r.value)["id"] == r.id for r in sent)
+
+
+ODD_CASES = [
+    (streams.ingest_post_stream, streams_sql.INGEST_POST_STREAM_SQL),
+    (streams.new_posts_feed, streams_sql.NEW_POSTS_FEED_SQL),
+    (streams.score_change_feed, streams_sql.SCORE_CHANGE_FEED_SQL),
+    (streams.message_rate_per_hour, streams_sql.MESSAGE_RATE_PER_HOUR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_stream_job_on_odd_rows(spark, job, sql):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches_sql(job(spark, odd), sql, odd, job.__name__)
