@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from forumlens.operators import cells as cell_ops
 from forumlens.operators import messages as msg
 from forumlens.operators import reports
-from forumlens.sources.tables import read_table
+from forumlens.operators.sql_view import sql_over_posts as run_sql
+from forumlens.sources.message_log import replay_log
+from forumlens.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained post message from the start of the topic, each position once."""
-    from forumlens.sources.message_log import replay_log
-    return replay_log(spark, f"{data_dir.rstrip('/')}/post_messages.parquet").select(
+    return replay_log(spark, table_path(data_dir, "post_messages")).select(
         "partition", "offset", "key", "value", "log_time")
 
 
@@ -96,5 +97,4 @@ LIMIT 10
 
 def sql_over_posts(spark: SparkSession, data_dir: str, sql: str = AUTHORS_REPORT_SQL) -> DataFrame:
     """Register the post table as the session view ``posts`` and run ``sql`` over it."""
-    from forumlens.operators.sql_view import sql_over_posts as run_sql
     return run_sql(post_table(spark, data_dir), sql)

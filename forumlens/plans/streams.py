@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators import messages as msg
+from forumlens.operators import reports
 from forumlens.operators import submissions as sub
 from forumlens.schemas import POST_TOPIC
 from forumlens.session import run_dir
@@ -56,11 +57,10 @@ def ingest_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the post topic, then report on the persisted post table."""
-    from forumlens.operators.reports import post_reports as reports
     work = run_dir(spark, "post_reports")
     run_to_end(ingest.ingest_post_stream(_log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
                                          f"{work}/checkpoint", available_now=True))
-    return reports(post_table.scan_posts(spark, f"{work}/posts"))
+    return reports.post_reports(post_table.scan_posts(spark, f"{work}/posts"))
 
 
 def live_post_reports(spark: SparkSession, data_dir: str) -> DataFrame:

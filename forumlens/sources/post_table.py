@@ -11,7 +11,6 @@ history into a new location and repoints the published table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.operators.common import latest_by
 from forumlens.schemas import POST_FIELDS, POST_TABLE_SCHEMA

@@ -6,7 +6,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from forumlens.operators import messages as msg
 from forumlens.operators.reports import post_reports
