@@ -65,14 +65,16 @@ def merge_batch(spark: SparkSession, names: DataFrame, previous: DataFrame | Non
 
 
 def _previous(spark: SparkSession, summary_path: str, batch_id: int) -> DataFrame | None:
+    """The summary written by the batch before ``batch_id`` (batch ids that ran are consecutive)."""
+    if batch_id == 0:
+        return None
     try:
-        older = spark.read.parquet(summary_path).where(F.col("batch") < batch_id)
-    except Exception as err:  # no summary has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_path}/batch={batch_id - 1}").select(
+            *SUMMARY_SCHEMA.names)
+    except Exception as err:  # no batch before this one wrote a summary
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    last = older.agg(F.max("batch")).first()[0]
-    return None if last is None else older.where(F.col("batch") == last).drop("batch")
 
 
 def approx_top_authors_stream(messages: DataFrame, summary_path: str, checkpoint: str,
