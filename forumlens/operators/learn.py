@@ -34,6 +34,8 @@ def community_classifier(posts: DataFrame, num_features: int = 1 << 16, smoothin
     ).checkpoint()
     train = data.where(~is_held_out(F.col("id")))
     held = data.where(is_held_out(F.col("id")))
+    if train.isEmpty():  # nothing to learn from: no prediction can name a seen community
+        return held.select("id", F.lit(None).cast("string").alias("predicted"))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     stages = [
         RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -90,8 +92,12 @@ def rising_post_prediction(accepted: DataFrame, early: int = 2) -> DataFrame:
     features = VectorAssembler(
         inputCols=["first_score", "early_score", "delta", "gap_hours", "hour", "title_len"],
         outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[features, LogisticRegression(maxIter=50, regParam=0.01)]).fit(
-        ready.where(~is_held_out(F.col("id"))))
+    train = ready.where(~is_held_out(F.col("id")))
+    if train.isEmpty():  # nothing to learn from
+        return ready.select("id", "versions", "early_score", "final_score", "rose",
+                            F.lit(None).cast("double").alias("probability"),
+                            F.lit(None).cast("boolean").alias("predicted_rising"))
+    model = Pipeline(stages=[features, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     out = model.transform(ready)
     return out.select("id", "versions", "early_score", "final_score", "rose",
                       vector_to_array(F.col("probability"))[1].alias("probability"),

@@ -180,3 +180,13 @@ def test_twelve_communities_keep_the_first_ten(spark):
     log = _log(spark, [_post(f"p{i}", community=f"c{i:02d}") for i in range(1, 13)])
     got = [r.community for r in reports.top_communities(msg.latest_posts(log)).collect()]
     assert got == [f"c{i:02d}" for i in range(1, 11)]
+
+
+def test_learning_jobs_survive_an_empty_training_set(spark):
+    from forumlens.operators import learn
+    # only held-out ids (ending in 0-6), so nothing is left to train on
+    log = _log(spark, [_post(f"p{i}", score=str(i)) for i in range(7)] * 3)
+    posts = msg.latest_posts(log)
+    assert all(r.predicted is None for r in learn.community_classifier(posts).collect())
+    accepted = msg.accepted_posts(msg.validated_log(log))
+    assert learn.rising_post_prediction(accepted).count() >= 0
