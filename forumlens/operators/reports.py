@@ -43,13 +43,11 @@ def most_common_scores(posts: DataFrame, n: int = 10) -> DataFrame:
     return frequency_top(posts, "score", n)
 
 
-def post_reports(posts: DataFrame, n: int = 10) -> DataFrame:
-    """All four reports as rows (report, rank, label, post_count), from one pass over the table.
+def report_counts(posts: DataFrame) -> DataFrame:
+    """(report, label, post_count) for every label of the three reports, plus the total.
 
-    One grouping-sets aggregate counts posts per author, per community, per score text and
-    in total; a row-number window per report (trimmed to ``n`` rows per task before its
-    shuffle) keeps the top groups.  A zero total is added as a fallback row that only
-    survives when the table is empty (a non-empty table's total is larger).
+    One grouping-sets aggregate over one scan counts posts per author, per community, per
+    score text and in total (report 'post_count', label NULL).
     """
     slim = posts.select("username", "community", "score")
     grouped = slim.groupingSets(
@@ -62,12 +60,35 @@ def post_reports(posts: DataFrame, n: int = 10) -> DataFrame:
     label = (F.when(F.col("gid") == 3, F.col("username"))
              .when(F.col("gid") == 5, F.col("community"))
              .when(F.col("gid") == 6, F.col("score")))
-    groups = grouped.select(report.alias("report"), label.alias("label"), "post_count")
-    zero = posts.sparkSession.range(1).select(
+    return grouped.select(report.alias("report"), label.alias("label"), "post_count")
+
+
+def label_deltas(posts: DataFrame, sign: int) -> DataFrame:
+    """(report, label, delta): ``sign`` for each post under each report, and for the total."""
+    entries = F.array(
+        F.struct(F.lit("post_count").alias("report"), F.lit(None).cast("string").alias("label")),
+        *[F.struct(F.lit(report).alias("report"), F.col(column).alias("label"))
+          for report, column in REPORT_COLUMNS.items()])
+    return posts.select(F.inline(entries), F.lit(sign).cast("bigint").alias("delta"))
+
+
+def rank_reports(counts: DataFrame, n: int = 10) -> DataFrame:
+    """Rows (report, rank, label, post_count) from per-label counts.
+
+    A row-number window per report, trimmed to ``n`` rows per task before its shuffle,
+    keeps the top labels.  A zero total is added as a fallback row that only survives when
+    there are no posts (a non-empty table's total is larger).
+    """
+    zero = counts.sparkSession.range(1).select(
         F.lit("post_count").alias("report"), F.lit(None).cast("string").alias("label"),
         F.lit(0).cast("bigint").alias("post_count"))
     w = Window.partitionBy("report").orderBy(F.col("post_count").desc(), F.col("label").asc_nulls_last())
-    # The plain bound lets Spark trim each report to n rows per task before the shuffle.
-    ranked = groups.unionByName(zero).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = (counts.select("report", "label", "post_count").unionByName(zero)
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n))
     keep = (F.col("report") != "post_count") | (F.col("rank") == 1)
     return ranked.where(keep).select("report", "rank", "label", "post_count")
+
+
+def post_reports(posts: DataFrame, n: int = 10) -> DataFrame:
+    """All four reports as rows (report, rank, label, post_count), from one pass over the table."""
+    return rank_reports(report_counts(posts), n)

@@ -4,8 +4,13 @@ Each micro-batch is decoded and validated as a whole; rejected messages go to th
 quarantine folder with their reason, and for every id the batch's accepted message with
 the greatest position is appended to the post table.  The query checkpoints its read
 position, so a restart resumes where the last committed batch ended; a batch replayed
-after a failure appends versions that are already stored, which readers collapse.  The
-live variant recomputes the four post reports over the whole table after every batch.
+after a failure appends versions that are already stored, which readers collapse.
+
+The live variant also refreshes the four post reports after every batch.  It keeps the
+per-label counts of the previous batch and applies only the changes of the ids this batch
+touched: the previous current version of each touched id (looked up with the batch's ids
+as the broadcast side of a join) loses a count, the new winner gains one.  The table is
+never shuffled as a whole after the first batch of a run.
 """
 
 from __future__ import annotations
@@ -15,22 +20,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.operators import messages as msg
-from forumlens.operators.reports import post_reports
+from forumlens.operators.common import broadcast_if_small, latest_by
+from forumlens.operators.reports import label_deltas, rank_reports, report_counts
 from forumlens.sources import post_table
 from forumlens.streaming.runner import start
 
 
-def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_id: int | None = None) -> None:
-    """Apply one batch of log messages: quarantine rejected ones, upsert accepted ones."""
+def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
+                 batch_id: int | None = None) -> DataFrame:
+    """Apply one batch of log messages: quarantine rejected ones, upsert accepted ones.
+
+    Returns the versions appended (the batch's winner per id), read back from storage.
+    """
     validated = msg.validated_log(batch).persist()
     try:
         (msg.quarantined(validated)
          .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason",
                  F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(quarantine_path))
-        post_table.append_versions(msg.latest_versions(msg.accepted_posts(validated)), table_path)
+        winners = msg.latest_versions(msg.accepted_posts(validated)).checkpoint()
+        post_table.append_versions(winners, table_path)
     finally:
         validated.unpersist()
+    return winners
+
+
+def _previous_counts(spark: SparkSession, counts_path: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{counts_path}/batch={batch_id - 1}")
+    except Exception as err:  # the run's first batch: no counts yet
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
+def update_counts(spark: SparkSession, winners: DataFrame, table_path: str, counts_path: str,
+                  batch_id: int) -> DataFrame:
+    """Per-label counts of the post table after ``winners`` were appended, written for ``batch_id``.
+
+    The previous current version of each touched id is the latest stored version other
+    than the one this batch appended, so a replayed batch computes the same counts.
+    """
+    previous = _previous_counts(spark, counts_path, batch_id)
+    if previous is None:
+        counts = report_counts(post_table.scan_posts(spark, table_path))
+    else:
+        mine = winners.select("id", F.col("seq_partition").alias("w_part"), F.col("seq").alias("w_seq"))
+        stored = post_table.read_versions(spark, table_path).select(
+            "id", "username", "community", "score", "seq_partition", "seq")
+        older = (stored.join(broadcast_if_small(mine), "id")
+                 .where(~((F.col("seq_partition") == F.col("w_part")) & (F.col("seq") == F.col("w_seq")))))
+        before = latest_by(older, "id", ["seq", "seq_partition"],
+                           ["username", "community", "score", "seq_partition", "seq"])
+        before = before.select("id", *[F.col(c).alias(f"p_{c}") for c in before.columns if c != "id"])
+        joined = winners.join(before, "id", "left")
+        newer = F.struct("seq", "seq_partition") > F.struct("p_seq", "p_seq_partition")
+        is_new = F.col("p_seq").isNull()
+        gained = joined.where(is_new | newer).select("username", "community", "score")
+        lost = joined.where(~is_new & newer).select(
+            F.col("p_username").alias("username"), F.col("p_community").alias("community"),
+            F.col("p_score").alias("score"))
+        deltas = label_deltas(gained, 1).unionByName(label_deltas(lost, -1))
+        merged = previous.select("report", "label", F.col("post_count").alias("delta")).unionByName(deltas)
+        counts = (merged.groupBy("report", "label").agg(F.sum("delta").alias("post_count"))
+                  .where((F.col("post_count") > 0) | (F.col("report") == "post_count")))
+    counts.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+    return spark.read.parquet(f"{counts_path}/batch={batch_id}")
 
 
 def ingest_post_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
@@ -45,26 +102,24 @@ def ingest_post_stream(messages: DataFrame, table_path: str, quarantine_path: st
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 
 
-def write_reports(spark: SparkSession, table_path: str, reports_path: str, batch_id: int) -> None:
-    """Recompute the four reports over the whole post table as ``batch_id``'s output."""
-    reports = post_reports(post_table.scan_posts(spark, table_path))
-    reports.write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
-
-
 def live_post_reports(messages: DataFrame, table_path: str, quarantine_path: str, reports_path: str,
                       checkpoint: str, trigger: str | None = "5 seconds",
                       available_now: bool = False) -> StreamingQuery:
     """Ingest like :func:`ingest_post_stream`, then refresh the reports after every batch.
 
-    Each batch's reports are written under ``<reports_path>/batch_id=N``; re-running a
-    batch overwrites its own output only.
+    Each batch's reports are written under ``<reports_path>/batch_id=N`` and its per-label
+    counts under ``<reports_path>/_counts/batch=N``; re-running a batch overwrites its own
+    output only.
     """
     spark = messages.sparkSession
     post_table.ensure_post_table(spark, table_path)
+    counts_path = f"{reports_path}/_counts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, table_path, quarantine_path, batch_id)
-        write_reports(batch.sparkSession, table_path, reports_path, batch_id)
+        session = batch.sparkSession
+        winners = ingest_batch(batch, table_path, quarantine_path, batch_id)
+        counts = update_counts(session, winners, table_path, counts_path, batch_id)
+        rank_reports(counts).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
 
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 

@@ -61,10 +61,16 @@ def test_ingest_is_independent_of_batches_and_restarts(spark, mid_dir):
     reports = spark.read.parquet(f"{work}/reports")
     assert reports.select("batch_id").distinct().count() == 5
     # every batch's reports equal the reports over the log up to that batch
-    batch3 = reports.where("batch_id = 2").drop("batch_id")
-    log_upto = spark.read.parquet(*[f"{folder}/part-{i:03d}.parquet" for i in range(3)])
-    expected = post_reports(msg.latest_posts(log_upto))
-    assert_same_rows(batch3.collect(), expected.collect(), "reports after batch 3")
+    for b in range(5):
+        got = reports.where(f"batch_id = {b}").drop("batch_id")
+        log_upto = spark.read.parquet(*[f"{folder}/part-{i:03d}.parquet" for i in range(b + 1)])
+        expected = post_reports(msg.latest_posts(log_upto))
+        assert_same_rows(got.collect(), expected.collect(), f"reports after batch {b + 1}")
+    # replaying the last batch recomputes the same counts
+    before = spark.read.parquet(f"{work}/reports/_counts/batch=4").collect()
+    winners = ingest.ingest_batch(spark.read.parquet(f"{folder}/part-004.parquet"), f"{work}/posts", f"{work}/q", 4)
+    again = ingest.update_counts(spark, winners, f"{work}/posts", f"{work}/reports/_counts", 4).collect()
+    assert_same_rows(again, before, "replayed counts")
     # a replayed batch changes nothing
     ingest.ingest_batch(spark.read.parquet(f"{folder}/part-001.parquet"), f"{work}/posts", f"{work}/q", 1)
     assert_matches_sql(post_table.scan_posts(spark, f"{work}/posts"), post_sql.LATEST_POSTS_SQL, mid_dir, "replay")
