@@ -27,10 +27,12 @@ from forumlens.streaming.runner import start
 
 
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
-                 batch_id: int | None = None) -> DataFrame:
+                 batch_id: int | None = None, keep_winners: bool = False) -> DataFrame | None:
     """Apply one batch of log messages: quarantine rejected ones, upsert accepted ones.
 
-    Returns the versions appended (the batch's winner per id), read back from storage.
+    With ``keep_winners`` the versions appended (the batch's winner per id) are first
+    materialized in the shared checkpoint folder and returned, for callers that read them
+    again.
     """
     validated = msg.validated_log(batch).persist()
     try:
@@ -38,11 +40,13 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
          .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason",
                  F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(quarantine_path))
-        winners = msg.latest_versions(msg.accepted_posts(validated)).checkpoint()
+        winners = msg.latest_versions(msg.accepted_posts(validated))
+        if keep_winners:
+            winners = winners.checkpoint()
         post_table.append_versions(winners, table_path)
     finally:
         validated.unpersist()
-    return winners
+    return winners if keep_winners else None
 
 
 def _previous_counts(spark: SparkSession, counts_path: str, batch_id: int) -> DataFrame | None:
@@ -117,7 +121,7 @@ def live_post_reports(messages: DataFrame, table_path: str, quarantine_path: str
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        winners = ingest_batch(batch, table_path, quarantine_path, batch_id)
+        winners = ingest_batch(batch, table_path, quarantine_path, batch_id, keep_winners=True)
         counts = update_counts(session, winners, table_path, counts_path, batch_id)
         rank_reports(counts).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
 

@@ -68,7 +68,8 @@ def test_ingest_is_independent_of_batches_and_restarts(spark, mid_dir):
         assert_same_rows(got.collect(), expected.collect(), f"reports after batch {b + 1}")
     # replaying the last batch recomputes the same counts
     before = spark.read.parquet(f"{work}/reports/_counts/batch=4").collect()
-    winners = ingest.ingest_batch(spark.read.parquet(f"{folder}/part-004.parquet"), f"{work}/posts", f"{work}/q", 4)
+    winners = ingest.ingest_batch(spark.read.parquet(f"{folder}/part-004.parquet"), f"{work}/posts", f"{work}/q", 4,
+                                  keep_winners=True)
     again = ingest.update_counts(spark, winners, f"{work}/posts", f"{work}/reports/_counts", 4).collect()
     assert_same_rows(again, before, "replayed counts")
     # a replayed batch changes nothing
