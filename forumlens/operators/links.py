@@ -102,21 +102,22 @@ def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_eve
 
 
 def _series_by_squaring(shares: DataFrame, nodes: DataFrame, tol: float) -> DataFrame:
-    """x = sum_k B^k 1 by doubling: s <- s + M s and M <- M M, with M = B^(2^j).
+    """x = sum_k B^k 1 by doubling: s <- (I + M) s and M <- M M, with M = B^(2^j).
 
     After j steps s holds 2^j terms of the series; the remainder is below ``tol`` of the
     sum once DAMPING^(2^j) / (1 - DAMPING) < tol, which takes about eight steps.  M has at
-    most (communities)^2 entries, which the caller bounds.  Each step checkpoints M and s:
-    both are read twice per step, so unmaterialized plans would double with every step.
+    most (communities)^2 entries, which the caller bounds.  M is read twice per step and is
+    checkpointed each step; s is read once per step, so its plan grows only linearly and
+    is computed once at the end.  ``nodes`` should be materialized by the caller.
     """
     steps = max(1, math.ceil(math.log2(math.log(tol * (1 - DAMPING)) / math.log(DAMPING))))
     m = shares.select(F.col("dst").alias("i"), F.col("src").alias("k"), F.col("p").alias("v")).checkpoint()
-    s = nodes.select(F.col("community").alias("i"), F.lit(1.0).alias("x")).checkpoint()
+    eye = nodes.select(F.col("community").alias("i"), F.col("community").alias("k"), F.lit(1.0).alias("v"))
+    s = nodes.select(F.col("community").alias("i"), F.lit(1.0).alias("x"))
     for _ in range(steps):
-        ms = (m.join(s.select(F.col("i").alias("k"), "x"), "k")
-              .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("add")))
-        s = (s.join(ms, "i", "left").select("i", (F.col("x") + F.coalesce("add", F.lit(0.0))).alias("x"))
-             .checkpoint())
+        step = m.unionByName(eye)
+        s = (step.join(s.select(F.col("i").alias("k"), "x"), "k")
+             .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("x")))
         left = m.select("i", F.col("k").alias("mid"), F.col("v").alias("a"))
         right = m.select(F.col("i").alias("mid"), F.col("k").alias("k"), F.col("v").alias("b"))
         m = (left.join(right, "mid").groupBy("i", "k").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
@@ -139,6 +140,7 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     shares = (edges.join(out_w, "src")
               .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("total")).alias("p"))
               .checkpoint())
+    nodes = nodes.checkpoint()
     node_count = nodes.limit(SQUARING_NODE_LIMIT + 1).count()
     if node_count <= SQUARING_NODE_LIMIT:
         series = _series_by_squaring(shares, nodes, tol)
