@@ -67,13 +67,14 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     ordered = (exploded.join(freq, "s")
                .groupBy("gid").agg(F.array_sort(F.collect_list(F.struct("f", "s"))).alias("o")))
     size = F.size("o")
-    prefix_len = size - F.ceil(F.lit(threshold) * size).cast("int") + 1
+    # A hair below the product, so rounding can only lengthen prefixes, never lose a pair.
+    prefix_len = size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)).cast("int") + 1
     prefixes = (ordered.select("gid", size.alias("n"), F.explode(F.slice("o", F.lit(1), prefix_len)).alias("p"))
                 .select("gid", "n", F.col("p.s").alias("s")))
     left, right = prefixes.alias("l"), prefixes.alias("r")
     cand = (left.join(right, (F.col("l.s") == F.col("r.s")) & (F.col("l.gid") < F.col("r.gid"))
-                      & (F.col("l.n") >= F.lit(threshold) * F.col("r.n"))
-                      & (F.col("r.n") >= F.lit(threshold) * F.col("l.n")))
+                      & (F.col("l.n") >= F.lit(threshold) * F.col("r.n") - F.lit(1e-9))
+                      & (F.col("r.n") >= F.lit(threshold) * F.col("l.n") - F.lit(1e-9)))
             .select(F.col("l.gid").alias("ga"), F.col("r.gid").alias("gb")).distinct())
     sa = sets.select(F.col("gid").alias("ga"), F.col("shingles").alias("sa"))
     sb = sets.select(F.col("gid").alias("gb"), F.col("shingles").alias("sb"))
