@@ -121,3 +121,20 @@ def json_field_coverage(positions: DataFrame) -> DataFrame:
     return per_pos.groupBy("member").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("non_string").cast("int")).cast("bigint").alias("non_string"))
+
+
+def author_changes(accepted: DataFrame) -> DataFrame:
+    """Posts whose versions name more than one real author ('[deleted]' aside).
+
+    Per post: the author names in the order they first appear, and how many versions name
+    a real author.  Versions are first reduced to one row per (post, name), so a post with
+    very many versions costs no more than its number of names.
+    """
+    named = accepted.where(F.col("username") != DELETED)
+    per_name = named.groupBy("id", "username").agg(
+        F.min(_pos()).alias("first"), F.count(F.lit(1)).alias("n"))
+    per_post = per_name.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("first", "username"))).alias("names"),
+        F.sum("n").alias("named_versions"))
+    return (per_post.where(F.size("names") > 1)
+            .select("id", F.transform("names", lambda x: x["username"]).alias("authors"), "named_versions"))

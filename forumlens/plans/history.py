@@ -62,3 +62,8 @@ def json_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct posts seen in the log per UTC day of production time."""
     return approx.approx_distinct_posts_per_day(_accepted(spark, data_dir))
+
+
+def author_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose versions name more than one real author, names in first-seen order."""
+    return hist.author_changes(_accepted(spark, data_dir))

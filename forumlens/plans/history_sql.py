@@ -76,3 +76,10 @@ FROM val WHERE reject_reason IS NOT NULL GROUP BY reject_reason
 REPLAY_TOPIC_SQL = """
 SELECT DISTINCT "partition", "offset", key, value, log_time FROM post_messages WHERE topic = 'forum.posts'
 """
+
+AUTHOR_CHANGES_SQL = with_posts("""
+, a AS (SELECT id, username, min({'o': "offset", 'p': "partition"}) AS first_pos, count(*) AS n
+        FROM acc WHERE username <> '[deleted]' GROUP BY id, username)
+SELECT id, list(username ORDER BY first_pos) AS authors, sum(n) AS named_versions
+FROM a GROUP BY id HAVING count(*) > 1
+""")

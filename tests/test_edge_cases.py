@@ -190,3 +190,12 @@ def test_learning_jobs_survive_an_empty_training_set(spark):
     assert all(r.predicted is None for r in learn.community_classifier(posts).collect())
     accepted = msg.accepted_posts(msg.validated_log(log))
     assert learn.rising_post_prediction(accepted).count() >= 0
+
+
+def test_author_changes_lists_real_names_in_first_seen_order(spark):
+    from forumlens.operators import history
+    log = _log(spark, [_post("a", username="ann"), _post("a", username="[deleted]"),
+                       _post("a", username="bo"), _post("a", username="ann"),
+                       _post("b", username="cy"), _post("b", username="[deleted]")])
+    rows = history.author_changes(msg.accepted_posts(msg.validated_log(log))).collect()
+    assert [(r.id, r.authors, r.named_versions) for r in rows] == [("a", ["ann", "bo"], 3)]

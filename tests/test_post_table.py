@@ -20,6 +20,7 @@ CASES = [
     (posts.replay_topic, history_sql.REPLAY_TOPIC_SQL),
     (history.post_version_history, history_sql.POST_VERSION_HISTORY_SQL),
     (history.deleted_after_posting, history_sql.DELETED_AFTER_POSTING_SQL),
+    (history.author_changes, history_sql.AUTHOR_CHANGES_SQL),
     (history.out_of_order_versions, history_sql.OUT_OF_ORDER_VERSIONS_SQL),
     (history.resend_ratio_per_community, history_sql.RESEND_RATIO_PER_COMMUNITY_SQL),
     (history.late_messages, history_sql.LATE_MESSAGES_SQL),
