@@ -199,3 +199,16 @@ def test_author_changes_lists_real_names_in_first_seen_order(spark):
                        _post("b", username="cy"), _post("b", username="[deleted]")])
     rows = history.author_changes(msg.accepted_posts(msg.validated_log(log))).collect()
     assert [(r.id, r.authors, r.named_versions) for r in rows] == [("a", ["ann", "bo"], 3)]
+
+
+def test_position_order_is_offset_then_partition(spark):
+    rows = [("", _post("a", score="1"), "forum.posts", 0, 5, None),
+            ("", _post("a", score="2"), "forum.posts", 1, 5, None),   # same offset, greater partition wins
+            ("", _post("b", score="3"), "forum.posts", 1, 5, None),
+            ("", _post("b", score="4"), "forum.posts", 0, 6, None),   # greater offset wins over partition
+            ("", _post("b", score="4"), "forum.posts", 0, 6, None),   # a repeated read of one position
+            ("", _post("c", score="9"), "forum.audit", 0, 99, None)]  # another topic is ignored
+    log = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    table = {r.id: r.score for r in msg.latest_posts(log).collect()}
+    assert table == {"a": "2", "b": "4"}
+    assert msg.validated_log(log).count() == 4
