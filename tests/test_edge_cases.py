@@ -204,8 +204,8 @@ def test_author_changes_lists_real_names_in_first_seen_order(spark):
 def test_position_order_is_offset_then_partition(spark):
     rows = [("", _post("a", score="1"), "forum.posts", 0, 5, None),
             ("", _post("a", score="2"), "forum.posts", 1, 5, None),   # same offset, greater partition wins
-            ("", _post("b", score="3"), "forum.posts", 1, 5, None),
-            ("", _post("b", score="4"), "forum.posts", 0, 6, None),   # greater offset wins over partition
+            ("", _post("b", score="3"), "forum.posts", 1, 4, None),
+            ("", _post("b", score="4"), "forum.posts", 0, 6, None),   # greater offset wins
             ("", _post("b", score="4"), "forum.posts", 0, 6, None),   # a repeated read of one position
             ("", _post("c", score="9"), "forum.audit", 0, 99, None)]  # another topic is ignored
     log = spark.createDataFrame(rows, MESSAGE_SCHEMA)
