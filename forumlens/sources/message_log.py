@@ -18,9 +18,11 @@ BATCH_OFFSET_STRIDE = 1 << 50
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-        "topic", "partition", "offset", F.col("timestamp").alias("log_time"))
+    """Broker records as log rows; bytes that are not valid UTF-8 are replaced, not fatal."""
+    def text(c: str):
+        return F.make_valid_utf8(F.col(c).cast("string")).alias(c)
+    return df.select(text("key"), text("value"), "topic", "partition", "offset",
+                     F.col("timestamp").alias("log_time"))
 
 
 def read_log(spark: SparkSession, location: str, topics: list[str] | None = None,
