@@ -212,3 +212,14 @@ def test_position_order_is_offset_then_partition(spark):
     table = {r.id: r.score for r in msg.latest_posts(log).collect()}
     assert table == {"a": "2", "b": "4"}
     assert msg.validated_log(log).count() == 4
+
+
+def test_broker_records_become_log_rows(spark):
+    from forumlens.sources.message_log import _kafka_columns
+    # made-up broker record whose value starts with a byte that is not UTF-8
+    records = spark.createDataFrame(
+        [(bytearray(b""), bytearray(b"\xff" + _post("a").encode()), "forum.posts", 3, 7, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    row = _kafka_columns(records).first()
+    assert (row.key, row.topic, row.partition, row.offset) == ("", "forum.posts", 3, 7)
+    assert row.value.endswith(_post("a")) and row.value[0] == "�"
