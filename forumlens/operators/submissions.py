@@ -66,14 +66,15 @@ def encode_posts(records: DataFrame) -> DataFrame:
 
 
 def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None = None,
-                          since=None) -> DataFrame:
+                          since=None, columns: list[str] | None = None) -> DataFrame:
     """Per poll and allow-listed community, the first page of posts ranked by score.
 
     Exact repeated rows count once and an id keeps only its best row.  A listing is one
     poll_id and upper-cased community (column ``listing``); rank by score descending, then
     id ascending; keep ranks up to the community's page size.  All listing columns are kept.
     ``since`` (a timestamp) restricts the ranking to posts created at or after it, like a
-    top listing over a period.
+    top listing over a period.  ``columns`` narrows the listing columns carried through the
+    ranking shuffle (default: all of them, as the collector needs).
     """
     allowed = allow_list(tracked)
     pages = broadcast_if_small(allowed)
@@ -83,9 +84,10 @@ def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None
     rows = filter_communities(listings, tracked).withColumn("listing", F.upper("community"))
     if since is not None:
         rows = rows.where(F.col("created") >= F.lit(since))
+    carried = [c for c in (columns or ["polled_at", "title", "selftext", "url", "community", "author", "created"])
+               if c not in ("poll_id", "id", "score")]
     best = (rows.groupBy("poll_id", "listing", "id")
-            .agg(F.max(F.struct("score", "polled_at", "title", "selftext", "url", "community", "author",
-                                "created")).alias("b"))
+            .agg(F.max(F.struct("score", *carried)).alias("b"))
             .select("poll_id", "listing", "id", "b.*"))
     top = ranked_within(best, ["poll_id", "listing"], [F.col("score").desc(), F.col("id").asc()], k)
     return (top.join(pages, top["listing"] == pages["community_key"])

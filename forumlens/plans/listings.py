@@ -34,15 +34,10 @@ def encode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub.encode_posts(sub.normalize_submissions(_listings(spark, data_dir))).select("poll_id", "id", "value")
 
 
-def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of every allow-listed listing (all listing columns plus rank)."""
-    return sub.top_posts_per_listing(_listings(spark, data_dir), _tracked(spark, data_dir))
-
-
 def top_posts_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll and allow-listed community, the top page of posts ranked by score."""
-    return top_posts(spark, data_dir).select(
-        "poll_id", F.col("listing").alias("community"), "rank", "id", "score")
+    top = sub.top_posts_per_listing(_listings(spark, data_dir), _tracked(spark, data_dir), columns=["score"])
+    return top.select("poll_id", F.col("listing").alias("community"), "rank", "id", "score")
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
