@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.llm.byte_pairs import decode_column, encode_column
 from forumlens.llm.decontaminate import find_passages
+from forumlens.llm.host_trust import judge_pages
+from forumlens.llm.licenses import find_licences, licence_word_weights
+from forumlens.llm.line_templates import drop_recurring_lines
+from forumlens.llm.near_duplicates import near_duplicate_groups
+from forumlens.llm.personal_data import KINDS, find_personal_data
+from forumlens.llm.quality import MEASURES, judge_quality
+from forumlens.llm.secret_scan import BASE_RULES, find_secrets
+from forumlens.llm.spans import span_names
 from forumlens.llm.toxicity import fit_toxicity, score_toxicity
 from forumlens.sources.tables import table_path
 
@@ -30,3 +42,78 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          "spans")
+
+
+def rank_file(folder: str | None = None) -> bytes:
+    """The BPE ranks of ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode its tokens, and return digests of both."""
+    ranks = rank_file()
+    encoded = _table(spark, data_dir, "documents").select("doc_id", encode_column(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.withColumn("bytes", decode_column(F.col("ids"), ranks))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where the naming phrases stand."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_licences(docs, licence_word_weights(docs))
+    phrases = F.filter("matches", lambda m: m["is_phrase"])
+    starts = F.transform(phrases, lambda m: m["start"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    judged = judge_quality(_table(spark, data_dir, "documents"), measures=True)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *MEASURES, failed.alias("base_failed"), "kept", "failed_rule")
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in unrelated documents."""
+    return drop_recurring_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_dropped", "text")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by URL rules and by the trust of its host."""
+    return judge_pages(_table(spark, data_dir, "pages"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents")).select("doc_id", "group_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    base = F.concat(*KINDS)
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
+                        F.sha2(span_names(base), 256).alias("base_sha256"),
+                        span_names(F.concat(base, "number")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of credentials in every document."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    everything = F.array_sort(F.transform(F.concat("base", "more"), lambda s: F.struct(s["start"], s.alias("span"))))
+    return found.select("doc_id", *[count(r.kind).alias(f"n_{r.kind}") for r in BASE_RULES],
+                        F.sha2(span_names(F.col("base")), 256).alias("base_sha256"),
+                        F.when(F.size("more") > 0, span_names(F.transform(everything, lambda x: x["span"])))
+                        .otherwise(span_names(F.col("base"))).alias("spans"))

@@ -172,6 +172,12 @@ def document_features(marginals: np.ndarray, n_words: int) -> list[float]:
     return [1.0, float(p.max(initial=0.0)), math.log1p(total), min(1.0, 10 * total / max(1, n_words))]
 
 
+def document_score(marginals: np.ndarray, n_words: int, model: ToxicityModel) -> float:
+    """The probability that a text with these words is toxic."""
+    z = float(np.dot(document_features(marginals, n_words), model.document))
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Weighted logistic regression by Newton steps, with a small ridge."""
     b = np.zeros(x.shape[1])
@@ -245,12 +251,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = [t if isinstance(t, str) else "" for t in frame["text"]]
-            values, spans = [], []
-            for text, (marginals, n) in zip(texts, tag(texts, model), strict=True):
-                z = float(np.dot(document_features(marginals, n), model.document))
-                values.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
-                spans.append(toxic_spans(text, marginals))
-            yield pd.DataFrame({"id": frame["id"], "score": values, "spans": spans})
+            tagged = list(tag(texts, model))
+            spans = [toxic_spans(text, marginals) for text, (marginals, _) in zip(texts, tagged, strict=True)]
+            yield pd.DataFrame({"id": frame["id"], "score": [document_score(*t, model) for t in tagged], "spans": spans})
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return texts.mapInPandas(score, SCORE_SCHEMA).withColumnRenamed("id", id_column)
@@ -272,3 +275,16 @@ def toxic_spans(text: str, marginals: np.ndarray) -> list[dict]:
             if k == last:
                 break
     return spans
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``docs`` (doc_id, text, ...) without the rows whose text scores ``threshold`` or more; all columns stay."""
+    model = fit_toxicity(docs, labels)
+    pickle_package_by_value()
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        found = tag([t if isinstance(t, str) else "" for t in texts], model)
+        return pd.Series([document_score(*t, model) for t in found], dtype=float)
+
+    return docs.where(score("text") < threshold)
