@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,13 +22,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  The jobs never fall back to a machine-local
-    temporary folder, because executors on other hosts could not read it.
+    ``SparkContext.setCheckpointDir``).  Only a local session that names none gets a
+    temporary folder; on a cluster, executors on other hosts could not read it.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
