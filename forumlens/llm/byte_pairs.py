@@ -13,9 +13,11 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,16 +34,19 @@ class BytePairCodec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file (lines of base64 token and rank)."""
 
     def __init__(self, ranks: bytes, leaf_chars: int = LEAF_CHARS):
-        import tiktoken
-
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
         self.tokens: list[bytes] = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
             self.tokens[rank] = token
         self.widths = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self.leaf_chars = leaf_chars
 
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """The encoder; decoding does without it."""
+        table = {token: rank for rank, token in enumerate(self.tokens) if token}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``."""
         if len(text) <= self.leaf_chars:

@@ -299,12 +299,13 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def group_texts(docs: DataFrame, weights: ShingleWeights, threshold: float = SIMILARITY) -> DataFrame:
     """(text_key, root) of the text keys that share a bucket; those of a group have one root."""
-    members = band_rows(docs, weights).select("text_key", F.posexplode("bands").alias("band", "bucket"))
+    buckets = stored(band_rows(docs, weights))
+    members = buckets.select("text_key", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, ["band", "bucket"]))
     # A text that shares many buckets is likely to be the one that others were made from.
     keys = stored(members.groupBy("text_key").agg(F.sum("n").alias("rank")))
-    members = members.drop("n").join(keys, "text_key")
+    members = members.drop("n").join(keys, "text_key").join(buckets, "text_key")
     texts = docs.groupBy("text_key").agg(F.any_value("text").alias("text")).join(keys, "text_key", "left_semi")
     sets = stored(shingle_sets(texts, weights))
     roots, pivots = keys.select("text_key", F.col("text_key").alias("root")), 1
@@ -312,8 +313,11 @@ def group_texts(docs: DataFrame, weights: ShingleWeights, threshold: float = SIM
     while not members.isEmpty():
         order = Window.partitionBy("band", "bucket").orderBy(F.desc("rank"), "text_key")
         chosen = stored(members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= pivots)
-                        .select("band", "bucket", F.col("text_key").alias("a"), F.col("root").alias("x")))
-        pairs = (members.join(chosen, ["band", "bucket"]).where("root != x")
+                        .select("band", "bucket", F.col("text_key").alias("a"), F.col("root").alias("x"),
+                                F.col("bands").alias("bands_a")))
+        # Texts that share several buckets are compared in the first of them only.
+        agree = F.array_position(F.zip_with("bands", "bands_a", lambda p, q: p == q), F.lit(True))
+        pairs = (members.join(chosen, ["band", "bucket"]).where((F.col("root") != F.col("x")) & (agree == F.col("band") + 1))
                  .select("a", F.col("text_key").alias("b"), "x", F.col("root").alias("y")))
         turned = F.col("a") > F.col("b")
         pairs = pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"),

@@ -202,7 +202,7 @@ def fit_on_texts(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Tox
             for f, c in seen[1].items() if c >= least}
     known = {f: k for k, f in enumerate(sorted(f for f, v in odds.items() if v > 1.0))}
     if not known:
-        share = weight[toxic == 1].sum() + 0.5, weight[toxic == 0].sum() + 0.5
+        share = weight[toxic == 1].sum() + 0.5, weight[toxic == 0].sum() + 1.5
         return ToxicityModel({}, 0.0, np.zeros((2, 2)), np.array([math.log(share[0] / share[1]), 0.0, 0.0, 0.0]))
     numbers = {w: [known[f] for f in fs if f in known] for w, fs in features.items()}
     marked = {w for w, fs in features.items() if any(odds.get(f, 0.0) > 2.5 for f in fs)}
