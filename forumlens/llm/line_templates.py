@@ -1,6 +1,7 @@
 """Drop boilerplate lines by a tree of log templates.
 
-A line is parsed at a fixed depth: by its number of words, its first words, and then the rest.
+A line is parsed at a fixed depth: by its number of words (what stands between
+blanks), its first words, and then the rest.
 Words that hold a digit are variable fields and count as equal, so lines that differ only in a
 date, a number or an address share a template.  A template that recurs in unrelated documents is
 boilerplate, and its lines are dropped.
@@ -20,16 +21,15 @@ from forumlens.llm.storage import stored
 LEADING_WORDS = 3
 LEAST_WORDS = 8
 LEAST_DOCS = 3
-VARIABLE = r"[^\s]*[0-9][^\s]*"
+VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def line_templates(text: Column) -> Column:
     """For each line of ``text``, the template's place in the tree as a hash; NULL for lines of few words."""
 
     def leaf(line: Column) -> Column:
-        words = F.split(F.trim(line), r"\s+")
-        return F.when(F.size(words) >= LEAST_WORDS, F.xxhash64(
-            F.size(words), F.slice(words, 1, LEADING_WORDS), F.slice(words, LEADING_WORDS + 1, 1 << 30)))
+        words = F.split(line, " ")
+        return F.when(F.size(words) >= LEAST_WORDS, F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS), line))
 
     return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), leaf)
 
