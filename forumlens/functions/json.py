@@ -25,8 +25,15 @@ _DECODE_OPTIONS = {
 
 
 def is_json_object_text(value: Column) -> Column:
-    """True when ``value`` ends like a complete JSON object (no trailing junk)."""
-    return value.rlike(r"\}\s*\z")
+    """True when ``value`` is exactly one complete JSON object.
+
+    A JSON reader stops at the end of the first value and ignores what follows.  Here the text
+    becomes a member of an outer object, whose last member is read only if nothing is left over.
+    """
+    outer = F.concat(F.lit('{"value":'), value, F.lit(',"end":1}'))
+    read = F.from_json(outer, "value string, end int", {
+        "allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"})
+    return value.rlike(r"^\s*\{") & F.coalesce(read["end"] == 1, F.lit(False))
 
 
 def decode_post_json(value: Column) -> Column:

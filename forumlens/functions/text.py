@@ -28,8 +28,7 @@ def url_host(url: Column) -> Column:
 
     NULL when the url has no '://' or the host part is empty.
     """
-    after = F.substring_index(url, "://", -1)
-    host = F.lower(F.regexp_extract(after, r"^([^/?#:]*)", 1))
+    host = F.lower(F.regexp_extract(url, r"^(?s:.*?)://([^/?#:]*)", 1))
     return F.when(F.instr(url, "://") > 0, F.when(host != "", host))
 
 

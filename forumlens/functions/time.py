@@ -20,8 +20,8 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 def epoch_ms_to_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+    """UTC calendar date of epoch milliseconds; NULL beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(ms / 86_400_000).try_cast("int"))
 
 
 def epoch_ms_to_hour(ms: Column) -> Column:

@@ -30,7 +30,7 @@ def community_keywords_tfidf(posts: DataFrame, k: int = 10) -> DataFrame:
     counts = words.groupBy("community", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     lengths = counts.groupBy("community").agg(F.sum("n").alias("doc_len"))
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = lengths.count()
+    n_docs = posts.select("community").distinct().count()
     scored = (counts.join(broadcast_if_small(lengths), "community")
               .join(doc_freq, "term")
               .withColumn("tfidf", (F.col("n") / F.col("doc_len")) * F.log(F.lit(float(n_docs)) / F.col("df"))))

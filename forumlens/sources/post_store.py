@@ -50,10 +50,12 @@ def register_typed_table(spark: SparkSession, name: str, cells_location: str) ->
 
 
 def recreate_typed_table(spark: SparkSession, name: str, cells_location: str) -> DataFrame:
-    """Drop the typed table ``name`` if present and create it again over the same cells.
+    """Drop the table or view ``name`` if present and create the typed table over the same cells.
 
     Only catalog entries are dropped; the cell files are external and survive.
     """
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY") else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
     spark.sql(f"DROP TABLE IF EXISTS {name}_cells")
     return register_typed_table(spark, name, cells_location)
