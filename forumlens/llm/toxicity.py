@@ -28,6 +28,8 @@ from forumlens.session import pickle_package_by_value
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_DOCS = 2_000
 PREFIX_LETTERS = (4, 6)
+#: Texts that are tagged together.
+TEXTS_AT_ONCE = 500
 #: Matrix cells of one forward-backward pass.
 CELLS = 1_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -140,6 +142,12 @@ def tag(texts: list[str | None], model: ToxicityModel) -> Iterator[tuple[np.ndar
     A line none of whose words has a known feature holds no evidence and gives no rows.
     """
     scores = WordScores(model.weights)
+    for k in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from tag_some(texts[k:k + TEXTS_AT_ONCE], model, scores)
+
+
+def tag_some(texts: list[str | None], model: ToxicityModel, scores: WordScores) -> Iterator[tuple[np.ndarray, int]]:
+    """:func:`tag` for few texts, whose chains are in memory together."""
     lines, owners, sizes = [], [], []
     for i, text in enumerate(texts):
         n = 0
@@ -192,7 +200,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray
 def fit_on_texts(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     """Fit the chain and the document score on labelled texts; ``weight`` restores class shares."""
     n = np.array([max(1, (toxic == 0).sum()), max(1, (toxic == 1).sum())])
-    documents = [[word_list(line) for line in text.split("\n")] for text in texts]
+    shared: dict[bytes, bytes] = {}  # one object for each distinct word
+    documents = [[[shared.setdefault(w, w) for w in word_list(line)] for line in text.split("\n")] for text in texts]
     features = {w: word_features(w) for w in {w for lines in documents for line in lines for w in line}}
     seen = [Counter(), Counter()]
     for lines, y in zip(documents, toxic, strict=True):
