@@ -6,20 +6,23 @@ draw the same one with a probability equal to their weighted Jaccard similarity.
 agree on a band of draws share a bucket; pairs from a bucket are compared on their whole
 shingle sets, and texts connected by similar pairs form a group.
 
-A bucket may hold very many texts, so its members are compared with a few pivots, not all with
-all.  Members that this leaves in different groups are compared again, with more pivots each
-time, until every pair of a bucket is either in one group or compared.
+A bucket may hold very many texts, so its members are first compared with one pivot, not all
+with all.  Where this leaves members in different groups, shingles that two or three texts share
+name pairs to compare, and counts of their other shingles bound how similar any two texts can
+be.  Most edited copies that aren't linked by then turn out to have no partner.  The
+rest are compared with more pivots each time, until every pair of a bucket is in one group, out
+of reach, or compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.storage import stored
@@ -37,6 +40,8 @@ CHUNK_BYTES = 500_000
 KEY_BITS = np.uint64(48)
 KEY_MASK = np.uint64((1 << 48) - 1)
 SLOTS = 1 << 16
+#: Classes by hash in which the shingles of two texts are counted to bound what they share.
+CLASSES = 64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -297,6 +302,86 @@ def connected(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, holders): the texts that hold each shingle of at most three texts."""
+    pickle_package_by_value()
+
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for key, shingles in zip(frame["text_key"], frame["shingles"], strict=True):
+                yield pd.DataFrame({"text_key": key, "shingle": np.frombuffer(shingles, np.int64)})
+
+    few = (sets.select("text_key", "shingles").mapInPandas(rows, "text_key long, shingle long").groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.bit_xor("text_key").alias("all"))
+           .where("n <= 3"))
+    third = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))
+    return few.select("shingle", F.when(F.col("n") == 3, F.array("a", "b", third)).otherwise(F.array_distinct(F.array("a", "b"))).alias("holders"))
+
+
+def partner_bounds(sets: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """(text_key, plain, heavy): bounds on what each text of ``sets`` can share, by number and by weight.
+
+    Two texts of sizes m and n are similar only if they share t / (1 + t) * (m + n).  Unless that
+    takes one of the ``rare`` shingles, it comes from the others, ``common`` by class.  No text
+    larger than ``reach`` can be similar.
+    """
+    pickle_package_by_value()
+    factor = (1 + threshold) / threshold
+
+    def bound(shingles: np.ndarray, weights: np.ndarray, common: np.ndarray) -> dict:
+        size = float(weights.sum())
+        parts = np.bincount(shingles[common] % np.uint64(CLASSES), weights[common], CLASSES)
+        return {"size": size, "reach": factor * float(parts.sum()) - size + 1e-3, "common": parts}
+
+    def bounds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for key, shingles, weights, own in zip(frame["text_key"], frame["shingles"], frame["weights"], frame["rare"], strict=True):
+                x = np.frombuffer(shingles, np.uint64)
+                common = np.ones(len(x), bool) if own is None else ~np.isin(x, np.asarray(own, np.int64).view(np.uint64))
+                w = np.frombuffer(weights, np.float32).astype(float)
+                rows.append((key, bound(x, np.ones(len(x)), common), bound(x, w, common)))
+            yield pd.DataFrame(rows, columns=["text_key", "plain", "heavy"])
+
+    own = rare.select(F.explode("holders").alias("text_key"), "shingle").groupBy("text_key").agg(F.collect_list("shingle").alias("rare"))
+    kind = "struct<size:double,reach:double,common:array<double>>"
+    return (sets.join(own, "text_key", "left").select("text_key", "shingles", "weights", "rare")
+            .mapInPandas(bounds, f"text_key long, plain {kind}, heavy {kind}"))
+
+
+def within_reach(a: Column, b: Column) -> Column:
+    """Whether texts with these bounds can be similar, by their sizes."""
+    return (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+
+
+def may_be_similar(a: Column, b: Column, threshold: float) -> Column:
+    """Whether texts with these bounds can be similar, by what they hold in each class."""
+    shared = F.aggregate(F.zip_with(a["common"], b["common"], lambda x, y: F.least(x, y)), F.lit(0.0), lambda x, y: x + y)
+    return within_reach(a, b) & ((1 + threshold) / threshold * shared + 1e-3 >= a["size"] + b["size"])
+
+
+def out_of_reach_dropped(members: DataFrame) -> DataFrame:
+    """``members`` without those that no text of their bucket can be similar to."""
+    best = [F.struct(F.min(f"{k}.size").alias("size"), F.max(f"{k}.reach").alias("reach")).alias(f"best_{k}") for k in ("plain", "heavy")]
+    return (members.join(members.groupBy("band", "bucket").agg(*best), ["band", "bucket"])
+            .where(within_reach(F.col("plain"), F.col("best_plain")) | within_reach(F.col("heavy"), F.col("best_heavy")))
+            .drop("best_plain", "best_heavy"))
+
+
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups."""
+    several = members.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(members.join(several.select("band", "bucket"), ["band", "bucket"]))
+
+
+def merged(links: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """``tables`` with the column ``root`` after joining the groups that ``links`` (x, y) connect."""
+    if links.isEmpty():
+        return list(tables)
+    to = connected(links).toDF("root", "to")
+    return [stored(t.join(to, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")) for t in tables]
+
+
 def group_texts(docs: DataFrame, weights: ShingleWeights, threshold: float = SIMILARITY) -> DataFrame:
     """(text_key, root) of the text keys that share a bucket; those of a group have one root."""
     buckets = stored(band_rows(docs, weights))
@@ -305,33 +390,43 @@ def group_texts(docs: DataFrame, weights: ShingleWeights, threshold: float = SIM
     members = stored(members.join(shared, ["band", "bucket"]))
     # A text that shares many buckets is likely to be the one that others were made from.
     keys = stored(members.groupBy("text_key").agg(F.sum("n").alias("rank")))
-    members = members.drop("n").join(keys, "text_key").join(buckets, "text_key")
     texts = docs.groupBy("text_key").agg(F.any_value("text").alias("text")).join(keys, "text_key", "left_semi")
     sets = stored(shingle_sets(texts, weights))
     roots, pivots = keys.select("text_key", F.col("text_key").alias("root")), 1
-    members = stored(members.withColumn("root", F.col("text_key")))
+    members = stored(members.drop("n").join(keys, "text_key").join(buckets, "text_key").withColumn("root", F.col("text_key")))
+    bounds: tuple[str, ...] = ()
     while not members.isEmpty():
         order = Window.partitionBy("band", "bucket").orderBy(F.desc("rank"), "text_key")
         chosen = stored(members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= pivots)
                         .select("band", "bucket", F.col("text_key").alias("a"), F.col("root").alias("x"),
-                                F.col("bands").alias("bands_a")))
+                                F.col("bands").alias("bands_a"), *[F.col(k).alias(f"{k}_a") for k in bounds]))
         # Texts that share several buckets are compared in the first of them only.
         agree = F.array_position(F.zip_with("bands", "bands_a", lambda p, q: p == q), F.lit(True))
-        pairs = (members.join(chosen, ["band", "bucket"]).where((F.col("root") != F.col("x")) & (agree == F.col("band") + 1))
-                 .select("a", F.col("text_key").alias("b"), "x", F.col("root").alias("y")))
-        turned = F.col("a") > F.col("b")
-        pairs = pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"),
-                             "x", "y").dropDuplicates(["a", "b"])
+        fits = [may_be_similar(F.col(k), F.col(f"{k}_a"), threshold) for k in bounds] or [F.lit(True)]
+        pairs = (members.join(chosen, ["band", "bucket"])
+                 .where((F.col("root") != F.col("x")) & (agree == F.col("band") + 1) & reduce(Column.__or__, fits))
+                 .select(F.least("a", "text_key").alias("a"), F.greatest("a", "text_key").alias("b"),
+                         F.least("x", "root").alias("x"), F.greatest("x", "root").alias("y")).dropDuplicates(["a", "b"]))
         links = stored(similar_pairs(pairs, sets, threshold))
         # Pivots are done; a bucket stays while its other members are in several groups.
         members = members.join(chosen.select("band", "bucket", F.col("a").alias("text_key")), ["band", "bucket", "text_key"], "left_anti")
-        if not links.isEmpty():
-            merged = connected(links).toDF("root", "to")
-            roots, members = (stored(t.join(merged, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to"))
-                              for t in (roots, members))
-        several = members.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = stored(members.join(several.select("band", "bucket"), ["band", "bucket"]))
-        pivots *= 4
+        roots, members = merged(links, roots, members)
+        members = unsettled(members)
+        if pivots == 1:
+            # Most buckets are settled; only the others are worth a count of their shingles. From
+            # here on texts outside the large groups go first, as they are fewer.
+            own = stored(members.select("text_key", "root").distinct())
+            rest = sets.join(own, "text_key", "left_semi")
+            rare = stored(rare_shingles(rest))
+            held = [F.get("holders", F.lit(k)) for k in range(3)]
+            pairs = (rare.select(F.explode(F.array(*[F.struct(held[i].alias("a"), held[j].alias("b")) for i, j in ((0, 1), (0, 2), (1, 2))])).alias("p"))
+                     .select("p.*").where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                     .join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").where("x != y"))
+            bounds = ("plain", "heavy")
+            members = members.join(stored(partner_bounds(rest, rare, threshold)), "text_key").withColumn("rank", -F.col("rank"))
+            roots, members = merged(stored(similar_pairs(pairs, sets, threshold)), roots, members)
+            members = unsettled(out_of_reach_dropped(members))
+        pivots *= 16
     return roots
 
 
