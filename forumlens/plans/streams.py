@@ -124,7 +124,7 @@ def collect_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = read_table(spark, data_dir, "tracked_communities")
     run_to_end(collector.collect_top_posts(snapshots, tracked, f"{work}/log", f"{work}/sent",
                                            f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/sent").select("poll_id", "id", "key", "value")
+    return spark.read.parquet(f"{work}/sent/messages").select("poll_id", "id", "key", "value")
 
 
 def new_posts_feed(spark: SparkSession, data_dir: str) -> DataFrame:

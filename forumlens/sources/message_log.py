@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from forumlens.operators.messages import distinct_positions, topic_messages
 from forumlens.schemas import MESSAGE_SCHEMA, POST_TOPIC
 
-# Offsets of one streaming batch written to a log folder start at batch_id * this stride.
-BATCH_OFFSET_STRIDE = 1 << 50
-
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
     """Broker records as log rows; bytes that are not valid UTF-8 are replaced, not fatal."""
@@ -83,10 +80,10 @@ def read_log_stream(spark: SparkSession, location: str, glob: str | None = None,
     return reader.parquet(location)
 
 
-def next_offsets(spark: SparkSession, location: str) -> dict[int, int]:
-    """First free offset of every partition of a log folder (empty for a new log)."""
+def next_offsets(spark: SparkSession, location: str, since: int = 0) -> dict[int, int]:
+    """First free offset of every partition of a log folder that has messages from offset ``since`` on."""
     try:
-        df = spark.read.schema(MESSAGE_SCHEMA).parquet(location)
+        df = spark.read.schema(MESSAGE_SCHEMA).parquet(location).where(F.col("offset") >= since)
         rows = df.groupBy("partition").agg(F.max("offset").alias("m")).collect()
     except Exception as err:  # a log folder that does not exist yet has no offsets
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):

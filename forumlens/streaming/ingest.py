@@ -32,14 +32,15 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
 
     With ``keep_winners`` the versions appended (the batch's winner per id) are first
     materialized in the shared checkpoint folder and returned, for callers that read them
-    again.
+    again.  A batch with a ``batch_id`` has a quarantine folder of its own, which a re-run replaces.
     """
     validated = msg.validated_log(batch).persist()
     try:
         (msg.quarantined(validated)
          .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason",
                  F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").parquet(quarantine_path))
+         .write.mode("append" if batch_id is None else "overwrite")
+         .parquet(quarantine_path if batch_id is None else f"{quarantine_path}/batch={batch_id}"))
         winners = msg.latest_versions(msg.accepted_posts(validated))
         if keep_winners:
             winners = winners.checkpoint()
