@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -55,12 +55,19 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-@lru_cache(maxsize=4)
+#: Results of :func:`powers`. A decorator's cache would tie the function to an installed package.
+KNOWN_POWERS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    if (base, n) not in KNOWN_POWERS:
+        if len(KNOWN_POWERS) >= 4:
+            KNOWN_POWERS.clear()
+        out = np.full(n, base, dtype=np.uint64)
+        out[:1] = 1
+        KNOWN_POWERS[base, n] = np.multiply.accumulate(out)
+    return KNOWN_POWERS[base, n]
 
 
 def chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
