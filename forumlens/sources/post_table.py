@@ -11,24 +11,30 @@ history into a new location and repoints the published table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forumlens.operators.common import latest_by
 from forumlens.schemas import POST_FIELDS, POST_TABLE_SCHEMA
 
+#: Stored versions also name the batch that wrote them; NULL where none was named.
+VERSION_SCHEMA = T.StructType([*POST_TABLE_SCHEMA.fields, T.StructField("written_by", T.StringType())])
+
 
 def ensure_post_table(spark: SparkSession, path: str) -> None:
     """Create an empty post table at ``path`` if none exists; existing rows are kept."""
-    spark.createDataFrame([], POST_TABLE_SCHEMA).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(path)
 
 
-def append_versions(versions: DataFrame, path: str) -> None:
+def append_versions(versions: DataFrame, path: str, written_by: str | None = None) -> None:
     """Append post versions (post fields plus ``seq_partition`` and ``seq``) to the table."""
-    versions.select(*[f.name for f in POST_TABLE_SCHEMA.fields]).write.mode("append").parquet(path)
+    (versions.select(*POST_TABLE_SCHEMA.names, F.lit(written_by).cast("string").alias("written_by"))
+     .write.mode("append").parquet(path))
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """Every stored version."""
-    return spark.read.schema(POST_TABLE_SCHEMA).parquet(path)
+    return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
 def scan_posts(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:

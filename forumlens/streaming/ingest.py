@@ -27,12 +27,11 @@ from forumlens.streaming.runner import start
 
 
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
-                 batch_id: int | None = None, keep_winners: bool = False) -> DataFrame | None:
+                 batch_id: int | None = None, written_by: str | None = None) -> DataFrame | None:
     """Apply one batch of log messages: quarantine rejected ones, upsert accepted ones.
 
-    With ``keep_winners`` the versions appended (the batch's winner per id) are first
-    materialized in the shared checkpoint folder and returned, for callers that read them
-    again.  A batch with a ``batch_id`` has a quarantine folder of its own, which a re-run replaces.
+    With ``written_by`` the versions appended (the batch's winner per id) carry this name and
+    are returned persisted, for callers that read them again.  A batch with a ``batch_id`` has a quarantine folder of its own, which a re-run replaces.
     """
     validated = msg.validated_log(batch).persist()
     try:
@@ -42,12 +41,12 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
          .write.mode("append" if batch_id is None else "overwrite")
          .parquet(quarantine_path if batch_id is None else f"{quarantine_path}/batch={batch_id}"))
         winners = msg.latest_versions(msg.accepted_posts(validated))
-        if keep_winners:
-            winners = winners.checkpoint()
-        post_table.append_versions(winners, table_path)
+        if written_by is not None:
+            winners = winners.persist()
+        post_table.append_versions(winners, table_path, written_by)
     finally:
         validated.unpersist()
-    return winners if keep_winners else None
+    return winners if written_by is not None else None
 
 
 def _previous_counts(spark: SparkSession, counts_path: str, batch_id: int) -> DataFrame | None:
@@ -62,21 +61,19 @@ def _previous_counts(spark: SparkSession, counts_path: str, batch_id: int) -> Da
 
 
 def update_counts(spark: SparkSession, winners: DataFrame, table_path: str, counts_path: str,
-                  batch_id: int) -> DataFrame:
+                  batch_id: int, written_by: str) -> DataFrame:
     """Per-label counts of the post table after ``winners`` were appended, written for ``batch_id``.
 
-    The previous current version of each touched id is the latest stored version other
-    than the one this batch appended, so a replayed batch computes the same counts.
+    The previous current version of each touched id is the latest one that this batch didn't
+    write itself, so a replayed batch computes the same counts.  A message that an earlier
+    batch has read already finds its own version there and changes nothing.
     """
     previous = _previous_counts(spark, counts_path, batch_id)
     if previous is None:
         counts = report_counts(post_table.scan_posts(spark, table_path))
     else:
-        mine = winners.select("id", F.col("seq_partition").alias("w_part"), F.col("seq").alias("w_seq"))
-        stored = post_table.read_versions(spark, table_path).select(
-            "id", "username", "community", "score", "seq_partition", "seq")
-        older = (stored.join(broadcast_if_small(mine), "id")
-                 .where(~((F.col("seq_partition") == F.col("w_part")) & (F.col("seq") == F.col("w_seq")))))
+        stored = post_table.read_versions(spark, table_path).where(~F.col("written_by").eqNullSafe(F.lit(written_by)))
+        older = stored.join(broadcast_if_small(winners.select("id")), "id")
         before = latest_by(older, "id", ["seq", "seq_partition"],
                            ["username", "community", "score", "seq_partition", "seq"])
         before = before.select("id", *[F.col(c).alias(f"p_{c}") for c in before.columns if c != "id"])
@@ -107,6 +104,18 @@ def ingest_post_stream(messages: DataFrame, table_path: str, quarantine_path: st
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 
 
+def report_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str, reports_path: str,
+                 checkpoint: str) -> None:
+    """Ingest one batch of :func:`live_post_reports` and write the reports after it."""
+    name = f"{checkpoint} {batch_id}"
+    winners = ingest_batch(batch, table_path, quarantine_path, batch_id, name)
+    try:
+        counts = update_counts(batch.sparkSession, winners, table_path, f"{reports_path}/_counts", batch_id, name)
+        rank_reports(counts).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
+    finally:
+        winners.unpersist()
+
+
 def live_post_reports(messages: DataFrame, table_path: str, quarantine_path: str, reports_path: str,
                       checkpoint: str, trigger: str | None = "5 seconds",
                       available_now: bool = False) -> StreamingQuery:
@@ -114,17 +123,13 @@ def live_post_reports(messages: DataFrame, table_path: str, quarantine_path: str
 
     Each batch's reports are written under ``<reports_path>/batch_id=N`` and its per-label
     counts under ``<reports_path>/_counts/batch=N``; re-running a batch overwrites its own
-    output only.
+    output only.  ``checkpoint`` names the batches in the table: a run that starts afresh
+    takes a new folder.
     """
-    spark = messages.sparkSession
-    post_table.ensure_post_table(spark, table_path)
-    counts_path = f"{reports_path}/_counts"
+    post_table.ensure_post_table(messages.sparkSession, table_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        winners = ingest_batch(batch, table_path, quarantine_path, batch_id, keep_winners=True)
-        counts = update_counts(session, winners, table_path, counts_path, batch_id)
-        rank_reports(counts).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
+        report_batch(batch, batch_id, table_path, quarantine_path, reports_path, checkpoint)
 
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import tempfile
 
 import duckdb
@@ -68,15 +69,30 @@ def test_ingest_is_independent_of_batches_and_restarts(spark, mid_dir):
         assert_same_rows(got.collect(), expected.collect(), f"reports after batch {b + 1}")
     # replaying the last batch recomputes the same counts
     before = spark.read.parquet(f"{work}/reports/_counts/batch=4").collect()
-    winners = ingest.ingest_batch(spark.read.parquet(f"{folder}/part-004.parquet"), f"{work}/posts", f"{work}/q", 4,
-                                  keep_winners=True)
-    again = ingest.update_counts(spark, winners, f"{work}/posts", f"{work}/reports/_counts", 4).collect()
+    ingest.report_batch(spark.read.parquet(f"{folder}/part-004.parquet"), 4, f"{work}/posts", f"{work}/q",
+                        f"{work}/reports", f"{work}/cp")
+    again = spark.read.parquet(f"{work}/reports/_counts/batch=4").collect()
     assert_same_rows(again, before, "replayed counts")
     # a replayed batch changes nothing
     ingest.ingest_batch(spark.read.parquet(f"{folder}/part-001.parquet"), f"{work}/posts", f"{work}/q", 1)
     assert_matches_sql(post_table.scan_posts(spark, f"{work}/posts"), post_sql.LATEST_POSTS_SQL, mid_dir, "replay")
 
 
+def test_messages_read_again_in_a_later_batch_count_once(spark, mid_dir):
+    folder = _split_log(mid_dir, 2)
+    for k in (2, 3):  # the whole log once more, file by file
+        shutil.copy(f"{folder}/part-{k - 2:03d}.parquet", f"{folder}/part-{k:03d}.parquet")
+        os.utime(f"{folder}/part-{k:03d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    work = tempfile.mkdtemp(prefix="again-")
+    stream = message_log.read_post_stream(spark, folder, max_files_per_trigger=1)
+    run_to_end(ingest.live_post_reports(stream, f"{work}/posts", f"{work}/q", f"{work}/reports", f"{work}/cp",
+                                        available_now=True))
+    expected = post_reports(msg.latest_posts(spark.read.parquet(folder))).collect()
+    reports = spark.read.parquet(f"{work}/reports")
+    for b in (1, 2, 3):
+        assert_same_rows(reports.where(f"batch_id = {b}").drop("batch_id").collect(), expected, f"batch {b}")
+
+
 def test_feeds_over_several_batches(spark, mid_dir):
     folder = _split_log(mid_dir, 4)
     work = tempfile.mkdtemp(prefix="feeds-")
