@@ -16,12 +16,13 @@ of reach, or compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ BANDS, BAND_DRAWS = 9, 3
 FREQUENT_SHARE = 0.01
 #: Text bytes that are hashed at once.
 CHUNK_BYTES = 500_000
+#: Rows that a Python function gets at once.
+FRAME_ROWS = 1_000
 #: Low 48 bits of a shingle's hash identify it; the high 16 hold the text's number in a chunk.
 KEY_BITS = np.uint64(48)
 KEY_MASK = np.uint64((1 << 48) - 1)
@@ -70,6 +73,22 @@ def powers(base: int, n: int) -> np.ndarray:
     return KNOWN_POWERS[base, n]
 
 
+def map_frames(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``rows.mapInPandas``, but with frames of at most FRAME_ROWS rows.
+
+    Spark hands over up to 64 MB at once; as a single frame, long texts would be in memory twice.
+    The result may hold no structs.
+    """
+    pickle_package_by_value()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.slice(k, FRAME_ROWS).to_pandas() for batch in batches for k in range(0, batch.num_rows, FRAME_ROWS))
+        for out in function(frames):
+            yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+
+    return rows.mapInArrow(run, schema)
+
+
 def chunks(texts: list[str]) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts of about CHUNK_BYTES as (number of the first, UTF-8 with blanks between words)."""
     first, size, run = 0, 0, []
@@ -135,8 +154,6 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> Shingle
     gathers those that do and the second counts them everywhere.  Their number is at most the
     mean number of shingles of a document divided by ``share``.
     """
-    pickle_package_by_value()
-
     def local(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run, keys in gathered(frames):
             found, n = np.unique(keys, return_counts=True)
@@ -144,7 +161,7 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> Shingle
 
     texts = docs.select("text")
     n_docs = docs.count()
-    candidates = np.sort(texts.mapInPandas(local, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    candidates = np.sort(map_frames(texts, local, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(candidates), np.int64)
@@ -155,7 +172,7 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> Shingle
 
     if not len(candidates):
         return ShingleWeights()
-    rows = (texts.mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = (map_frames(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= share * n_docs).orderBy("shingle").toPandas())
     keys, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float)
     return ShingleWeights(keys, 1.0 + np.log(n_docs / n) / np.log(1 / share))
@@ -216,8 +233,6 @@ class WeightedSampler:
 
 def band_rows(docs: DataFrame, weights: ShingleWeights) -> DataFrame:
     """(text_key, bands): the buckets of every distinct text that has words."""
-    pickle_package_by_value()
-
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler()
         for frame in frames:
@@ -235,13 +250,11 @@ def band_rows(docs: DataFrame, weights: ShingleWeights) -> DataFrame:
                 yield pd.DataFrame({"text_key": frame["text_key"].to_numpy()[first + owner[starts]],
                                     "bands": list(bands.view(np.int64))})
 
-    return docs.mapInPandas(sample, "text_key long, bands array<long>").dropDuplicates(["text_key"])
+    return map_frames(docs, sample, "text_key long, bands array<long>").dropDuplicates(["text_key"])
 
 
 def shingle_sets(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     """(text_key, shingles, weights): each text's sorted shingles and their weights, as binary."""
-    pickle_package_by_value()
-
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for first, run in chunks(list(frame["text"])):
@@ -254,7 +267,7 @@ def shingle_sets(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
                 out.insert(0, "text_key", frame["text_key"].to_numpy()[first:first + len(run)])
                 yield out
 
-    return texts.select("text_key", "text").mapInPandas(sets, "text_key long, shingles binary, weights binary")
+    return map_frames(texts.select("text_key", "text"), sets, "text_key long, shingles binary, weights binary")
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -273,8 +286,6 @@ def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The groups (x, y) of those pairs of text keys (a, b, x, y) whose texts are similar enough."""
-    pickle_package_by_value()
-
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             left, right = (zip(frame[f"shingles_{k}"], frame[f"weights_{k}"], strict=True) for k in "ab")
@@ -282,7 +293,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
     for k in "ab":
         pairs = pairs.join(sets.toDF(k, f"shingles_{k}", f"weights_{k}"), k)
-    return pairs.drop("a", "b").mapInPandas(verify, "x long, y long").distinct()
+    return map_frames(pairs.drop("a", "b"), verify, "x long, y long").distinct()
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -311,14 +322,12 @@ def connected(edges: DataFrame) -> DataFrame:
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
     """(shingle, holders): the texts that hold each shingle of at most three texts."""
-    pickle_package_by_value()
-
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for key, shingles in zip(frame["text_key"], frame["shingles"], strict=True):
                 yield pd.DataFrame({"text_key": key, "shingle": np.frombuffer(shingles, np.int64)})
 
-    few = (sets.select("text_key", "shingles").mapInPandas(rows, "text_key long, shingle long").groupBy("shingle")
+    few = (map_frames(sets.select("text_key", "shingles"), rows, "text_key long, shingle long").groupBy("shingle")
            .agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.bit_xor("text_key").alias("all"))
            .where("n <= 3"))
     third = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))
