@@ -26,7 +26,7 @@ def post_links(listings: DataFrame) -> DataFrame:
     return targets.join(known, "target", "left_semi").select("id", "target")
 
 
-def crosspost_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def crosspost_roots(links: DataFrame) -> DataFrame:
     """Per linking post, the root its links lead to and the number of links followed.
 
     Pointer jumping: every round each unresolved post jumps to the pointer of the post it
@@ -41,9 +41,7 @@ def crosspost_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
              .select("id", "ptr", "depth", F.col("open").isNull().alias("done"))
              .checkpoint())
     open_count = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"),
                            F.col("depth").alias("d2"), F.col("done").alias("done2"))
         moved = state.join(hop, "ptr", "left")
@@ -80,12 +78,13 @@ def community_link_graph(listings: DataFrame, links: DataFrame) -> tuple[DataFra
 SQUARING_NODE_LIMIT = 2_000
 
 
-def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_every: int,
-                      max_rounds: int) -> DataFrame:
-    """x = sum_k B^k 1 by sparse multiply-and-aggregate rounds (B[dst, src] = p)."""
+def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_every: int) -> DataFrame:
+    """x = sum_k B^k 1 by sparse multiply-and-aggregate rounds (B[dst, src] = p).
+
+    Every term is at most DAMPING times the one before it, so the rounds come to an end.
+    """
     state = nodes.select("community", F.lit(1.0).alias("x"), F.lit(1.0).alias("y")).checkpoint()
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         for _ in range(check_every):
             term = (shares.join(state.select(F.col("community").alias("src"), "y"), "src")
                     .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("y_new")))
@@ -94,7 +93,6 @@ def _series_by_rounds(shares: DataFrame, nodes: DataFrame, tol: float, check_eve
                      .select("community", (F.col("x") + F.coalesce("y_new", F.lit(0.0))).alias("x"),
                              F.coalesce("y_new", F.lit(0.0)).alias("y"))
                      .checkpoint())
-            rounds += 1
         sums = state.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy")).first()
         if not sums["sx"] or sums["sy"] <= tol * sums["sx"]:
             break
@@ -126,7 +124,7 @@ def _series_by_squaring(shares: DataFrame, nodes: DataFrame, tol: float) -> Data
 
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-              tol: float = 1e-13, check_every: int = 8, max_rounds: int = 2000) -> DataFrame:
+              tol: float = 1e-13, check_every: int = 8) -> DataFrame:
     """PageRank of ``nodes`` over weighted ``edges``; nodes without out-edges spread evenly.
 
     The stationary vector is proportional to x = sum_k (d * P^T)^k 1, where P holds the
@@ -145,7 +143,7 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     if node_count <= SQUARING_NODE_LIMIT:
         series = _series_by_squaring(shares, nodes, tol)
     else:
-        series = _series_by_rounds(broadcast_if_small(shares), nodes, tol, check_every, max_rounds)
+        series = _series_by_rounds(broadcast_if_small(shares), nodes, tol, check_every)
     series = series.checkpoint()
     total = series.agg(F.sum("x")).first()[0] or 1.0
     return series.select("community", (F.col("x") / F.lit(total)).alias("rank"))

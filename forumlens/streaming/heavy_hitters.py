@@ -65,16 +65,13 @@ def merge_batch(spark: SparkSession, names: DataFrame, previous: DataFrame | Non
 
 
 def _previous(spark: SparkSession, summary_path: str, batch_id: int) -> DataFrame | None:
-    """The summary written by the batch before ``batch_id`` (batch ids that ran are consecutive)."""
+    """The summary written by the batch before ``batch_id`` (batch ids that ran are consecutive).
+
+    If it is missing the read fails: counting from zero would lose what earlier batches saw.
+    """
     if batch_id == 0:
         return None
-    try:
-        return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_path}/batch={batch_id - 1}").select(
-            *SUMMARY_SCHEMA.names)
-    except Exception as err:  # no batch before this one wrote a summary
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_path}/batch={batch_id - 1}")
 
 
 def approx_top_authors_stream(messages: DataFrame, summary_path: str, checkpoint: str,

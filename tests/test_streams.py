@@ -126,6 +126,17 @@ def test_heavy_hitters_meet_their_bounds(spark, mid_dir):
         assert exact[name] - eps <= est <= exact[name]
 
 
+def test_heavy_hitters_do_not_start_over_without_their_summary(spark, mid_dir):
+    folder = _split_log(mid_dir, 2)
+    work = tempfile.mkdtemp(prefix="hh-lost-")
+    os.rename(f"{folder}/part-001.parquet", f"{work}/later.parquet")
+    stream = message_log.read_post_stream(spark, folder, max_files_per_trigger=1)
+    run_to_end(heavy_hitters.approx_top_authors_stream(stream, f"{work}/s", f"{work}/cp", available_now=True))
+    os.rename(f"{work}/later.parquet", f"{folder}/part-001.parquet")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_to_end(heavy_hitters.approx_top_authors_stream(stream, f"{work}/elsewhere", f"{work}/cp", available_now=True))
+
+
 def test_publish_writes_one_message_per_listing_row(spark, mid_dir):
     log = streams.publish_posts(spark, mid_dir)
     rows = log.collect()
