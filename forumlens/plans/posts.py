@@ -9,6 +9,7 @@ from forumlens.operators import cells as cell_ops
 from forumlens.operators import messages as msg
 from forumlens.operators import reports
 from forumlens.operators.sql_view import sql_over_posts as run_sql
+from forumlens.session import run_dir
 from forumlens.sources.message_log import replay_log
 from forumlens.sources.tables import read_table, table_path
 
@@ -34,8 +35,16 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "timeStamp", "score", "corrupt")
 
 
-def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct position of the post topic, accepted or rejected with a reason."""
+def validate_posts(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Each distinct position of the post topic, accepted or rejected with a reason.
+
+    Rejected messages are kept whole, with their reason, at ``quarantine_path`` (by default in a
+    folder of this run below the shared folder).
+    """
+    validated = msg.validate_posts(msg.decode_posts(msg.topic_messages(_log(spark, data_dir))))
+    (msg.distinct_positions(msg.quarantined(validated))
+     .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason")
+     .write.parquet(quarantine_path or f"{run_dir(spark, 'validate_posts')}/quarantine"))
     columns = ["id", "score", "accepted", "reject_reason"]
     return msg.validated_log(_log(spark, data_dir), columns=columns).select("partition", "offset", *columns)
 

@@ -46,3 +46,12 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_matches_sql(job(spark, data_dir), sql, data_dir, job.__name__)
+
+
+def test_rejected_messages_are_kept_with_their_reason(spark, mid_dir, tmp_path):
+    rows = posts.validate_posts(spark, mid_dir, str(tmp_path / "quarantine"))
+    kept = spark.read.parquet(str(tmp_path / "quarantine"))
+    place = ["partition", "offset", "reject_reason"]
+    expected = sorted(map(tuple, rows.where("NOT accepted").select(*place).collect()))
+    assert expected and sorted(map(tuple, kept.select(*place).collect())) == expected
+    assert kept.where("value IS NOT NULL").count() > 0
