@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumlens.functions.text import normalize_title
 from forumlens.operators.submissions import allow_list
 
-# The allow-list is configuration; beyond this many names it is not inlined into a plan.
-ALLOW_LIST_LIMIT = 100_000
-
 
 def listing_churn(top: DataFrame) -> DataFrame:
     """Per community and poll: ids that entered, left or stayed in the top page since the
@@ -47,20 +43,14 @@ def incomplete_polls(listings: DataFrame, tracked: DataFrame) -> DataFrame:
     """(poll, tracked community) pairs whose listing held fewer distinct ids than a page.
 
     Every poll is checked against every allow-listed community, so a community missing
-    from a poll appears with ``listed`` 0.  The allow-list is small configuration; it is
-    attached to each poll as an inline array (its size is checked) rather than joined.
+    from a poll appears with ``listed`` 0.  The allow-list is attached to each poll as one
+    array, since the result names every community that a poll lacks.
     """
-    names = allow_list(tracked).limit(ALLOW_LIST_LIMIT + 1).collect()
-    if len(names) > ALLOW_LIST_LIMIT:
-        raise ValueError(f"allow-list holds over {ALLOW_LIST_LIMIT} names")
-    entry = T.StructType([T.StructField("community", T.StringType()), T.StructField("page_size", T.IntegerType())])
-    inline = F.array(*[F.struct(F.lit(r["community_key"]).alias("community"),
-                                F.lit(r["page_size"]).cast("int").alias("page_size")) for r in names]) \
-        if names else F.array().cast(T.ArrayType(entry))
-    polls = listings.select("poll_id").distinct()
-    expected = polls.select("poll_id", F.inline(inline))
+    allowed = allow_list(tracked).select(F.col("community_key").alias("community"), F.col("page_size").cast("int"))
+    names = allowed.agg(F.collect_list(F.struct("community", "page_size"))).scalar()
+    expected = listings.select("poll_id").distinct().select("poll_id", names.alias("names")).select("poll_id", F.inline("names"))
     listed = (listings.select("poll_id", F.upper("community").alias("community"), "id")
-              .where(F.col("community").isin([r["community_key"] for r in names]))
+              .join(allowed.select("community"), "community", "left_semi")
               .groupBy("poll_id", "community").agg(F.countDistinct("id").alias("listed")))
     out = expected.join(listed, ["poll_id", "community"], "left") \
         .withColumn("listed", F.coalesce("listed", F.lit(0)).cast("bigint"))
