@@ -6,9 +6,10 @@ Words that hold a digit are variable fields and count as equal, so lines that di
 date, a number or an address share a template.  A template that recurs in unrelated documents is
 boilerplate, and its lines are dropped.
 
-Copies of a document share all their lines.  These aren't boilerplate, and dropping them would
-lose the text; a document is therefore known by its company: the smallest template hash among its
-other lines.  A template is dropped only if the documents that hold it mostly differ in this.
+Copies of a document share most of their lines.  These aren't boilerplate, and dropping them
+would lose the text, so the texts that hold a template are counted by family.  A text with enough
+lines of its own is a family by itself, however many lines it shares with others.  Edited copies
+have few, and are known by a line that about as many texts hold as there are copies.
 """
 
 from __future__ import annotations
@@ -21,43 +22,64 @@ from forumlens.llm.storage import stored
 LEADING_WORDS = 3
 LEAST_WORDS = 8
 LEAST_DOCS = 3
+#: A text of which more than this share stands in no other text isn't a copy.
+OWN_SHARE = 0.25
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def line_templates(text: Column) -> Column:
-    """For each line of ``text``, the template's place in the tree as a hash; NULL for lines of few words."""
+    """For each line of ``text``, its length and the template's place in the tree as a hash; NULL for lines of few words."""
 
     def leaf(line: Column) -> Column:
         words = F.split(line, " ")
-        return F.when(F.size(words) >= LEAST_WORDS, F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS), line))
+        place = F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS), line)
+        return F.struct(F.when(F.size(words) >= LEAST_WORDS, place).alias("template"), F.length(line).alias("size"))
 
     return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), leaf)
 
 
+def text_families(lines: DataFrame) -> DataFrame:
+    """(template, family, n): how many texts of each family hold each template of several texts.
+
+    ``lines``: (key, template, size), one row for each template of a text.
+    """
+    common = lines.groupBy("template").agg(F.count("*").alias("n")).where("n > 1")
+    total = lines.groupBy("key").agg(F.sum("size").alias("total"))
+    shared = (lines.join(common, "template").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "template", "size"))).alias("shared"))
+              .join(total, "key"))
+    # The lines in order of their spread, the text's own first: how many texts hold the one at OWN_SHARE of the text?
+    own = F.col("total") - F.aggregate("shared", F.lit(0).cast("long"), lambda size, x: size + x["size"])
+    start = F.struct(own.alias("size"), F.when(own > OWN_SHARE * F.col("total"), F.lit(1).cast("long")).alias("n"))
+    spread = F.aggregate("shared", start, lambda seen, x: F.struct(
+        (seen["size"] + x["size"]).alias("size"),
+        F.coalesce(seen["n"], F.when(seen["size"] + x["size"] > OWN_SHARE * F.col("total"), x["n"])).alias("n")))["n"]
+    # Other lines of the copies stand in about as many texts; some copies lack one or the other.
+    alike = F.filter("shared", lambda x: (x["n"] >= F.col("spread")) & (x["n"] * (1 - OWN_SHARE) <= F.col("spread")))
+    mark = F.when(F.col("spread") > 1, F.array_min(F.transform(alike, lambda x: x["template"]))).otherwise(F.col("key"))
+    held = stored(shared.withColumn("spread", spread).select(mark.alias("mark"), F.explode("shared.template").alias("template"))
+                  .groupBy("template", "mark").agg(F.count("*").alias("n")))
+    # Copies that lack the line by which the others are known have another one, which the others hold too.
+    same = (held.join(held.select(F.col("mark").alias("template")).distinct(), "template", "left_semi")
+            .groupBy(F.col("template").alias("mark")).agg(F.max(F.struct("n", "mark"))["mark"].alias("family")))
+    return (held.join(same, "mark", "left").groupBy("template", F.coalesce("family", "mark").alias("family"))
+            .agg(F.sum("n").alias("n")))
+
+
 def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_column: str = "text") -> DataFrame:
     """``docs`` with boilerplate lines cut from the text, and the column ``n_dropped``.
 
-    A line of at least LEAST_WORDS words goes if its template stands in ``least_docs`` different
-    texts or more, at least half of them unrelated.  All rows and other columns stay; a text may
-    become empty.  NULL texts stay NULL; equal texts count once and get equal results.
+    A line of at least LEAST_WORDS words goes if its template stands in texts of ``least_docs``
+    families or more.  All rows and other columns stay; a text may become empty.  NULL texts stay
+    NULL; equal texts count once and get equal results.
     """
     key = F.xxhash64(F.col(text_column))
-    texts = docs.select(key.alias("key"), line_templates(F.col(text_column)).alias("found"))
-    ranked = F.array_sort(F.array_distinct(F.array_compact("found")))
-    lines = (texts.select("key", ranked.alias("own")).select("key", F.get("own", F.lit(0)).alias("first"),
-                                                            F.get("own", F.lit(1)).alias("second"), F.explode("own").alias("template")))
-    company = F.when(F.col("template") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    lines = stored(lines.select("key", "template", company.alias("company")).distinct())
-    recurring = (lines.groupBy("template", "company").agg(F.count("*").alias("n")).groupBy("template")
-                 .agg(F.count("company").alias("unrelated"), F.sum("n").alias("n"))
-                 .where((F.col("unrelated") >= least_docs) & (2 * F.col("unrelated") >= F.col("n"))))
-    cut = lines.join(recurring, "template").groupBy("key").agg(F.collect_set("template").alias("_templates"))
-    marked = docs.withColumn("_key", key).join(cut.withColumnRenamed("key", "_key"), "_key", "left")
-    pairs = F.arrays_zip(F.split(text_column, "\n").alias("line"), line_templates(F.col(text_column)).alias("template"))
-    kept = F.filter(pairs, lambda x: x["template"].isNull() | ~F.array_contains("_templates", x["template"]))
-    shorter = F.when(F.col("_templates").isNotNull(), F.transform(kept, lambda x: x["line"]))
-    marked = marked.withColumn("_kept", shorter)
-    n_dropped = F.coalesce(F.size(F.split(text_column, "\n")) - F.size("_kept"), F.lit(0))
-    text = F.when(F.col("_templates").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_column))
+    places = stored(docs.select(key.alias("key"), F.posexplode(line_templates(F.col(text_column))).alias("at", "line"))
+                    .select("key", "at", "line.*").where("template IS NOT NULL"))
+    lines = stored(places.groupBy("key", "template").agg(F.max("size").alias("size")))
+    recurring = text_families(lines).groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
+    cut = places.join(recurring, "template").groupBy(F.col("key").alias("_key")).agg(F.collect_set("at").alias("_cut"))
+    marked = docs.withColumn("_key", key).join(cut, "_key", "left")
+    kept = F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("_cut", at))
+    text = F.when(F.col("_cut").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
     return marked.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns],
-                         F.when(F.col("_templates").isNotNull(), n_dropped).otherwise(0).alias("n_dropped"))
+                         F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).alias("n_dropped"))
