@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from forumlens.llm.storage import stored
 
 LEADING_WORDS = 3
-LEAST_WORDS = 8
 LEAST_DOCS = 3
 #: A text of which more than this share stands in no other text isn't a copy.
 OWN_SHARE = 0.25
@@ -28,12 +27,12 @@ VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def line_templates(text: Column) -> Column:
-    """For each line of ``text``, its length and the template's place in the tree as a hash; NULL for lines of few words."""
+    """For each line of ``text``, its length and the template's place in the tree as a hash; NULL for blank lines."""
 
     def leaf(line: Column) -> Column:
         words = F.split(line, " ")
         place = F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS), line)
-        return F.struct(F.when(F.size(words) >= LEAST_WORDS, place).alias("template"), F.length(line).alias("size"))
+        return F.struct(F.when(F.trim(line) != "", place).alias("template"), F.length(line).alias("size"))
 
     return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), leaf)
 
@@ -68,8 +67,8 @@ def text_families(lines: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_column: str = "text") -> DataFrame:
     """``docs`` with boilerplate lines cut from the text, and the column ``n_dropped``.
 
-    A line of at least LEAST_WORDS words goes if its template stands in texts of ``least_docs``
-    families or more.  All rows and other columns stay; a text may become empty.  NULL texts stay
+    A line that isn't blank goes if its template stands in texts of ``least_docs`` families or
+    more.  All rows and other columns stay; a text may become empty.  NULL texts stay
     NULL; equal texts count once and get equal results.
     """
     key = F.xxhash64(F.col(text_column))
