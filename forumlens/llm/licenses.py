@@ -1,7 +1,7 @@
 """Find licence notices by a positional index of the rarest licence words.
 
-Each notice template is indexed by word and position.  A text is looked up by the licence words
-it holds, the rarest in the corpus first; occurrences that agree on where the template would
+Each notice template is indexed by its words that are rarest in the corpus, with their positions.
+A text is looked up by all of these that it holds; occurrences that agree on where the template would
 start are counted, and a start with enough of them is compared with the whole template.  A
 notice counts only if its key phrase stands there word by word.
 """
@@ -52,8 +52,6 @@ TEMPLATES = (
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
              "creative commons attribution 4 0"),
 )
-#: Distinct licence words by which a text is looked up, the rarest first.
-LOOKUP_WORDS = 12
 #: Share of a template's words that must stand in place.
 COVERAGE = 0.7
 MATCH_SCHEMA = ("id long, n_words long, matches array<struct<label:string,is_phrase:boolean,start:long,"
@@ -83,7 +81,6 @@ class LicenceIndex:
     """Postings of the template words, and the search in one text."""
 
     def __init__(self, weights: dict[bytes, float], templates: tuple[Template, ...] = TEMPLATES):
-        self.weights = weights
         self.templates = [(t.label, word_list(t.notice), b" " + b" ".join(word_list(t.key)) + b" ") for t in templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.anchors = []
@@ -99,8 +96,7 @@ class LicenceIndex:
 
     def search(self, words: list[bytes]) -> list[tuple[str, bool, int, int, float]]:
         """(label, is phrase, first word, words, score) of every phrase and notice in ``words``."""
-        present = self.rare.intersection(words)
-        if not present:
+        if self.rare.isdisjoint(words):
             return []
         found = []
         joined = b" " + b" ".join(words) + b" "
@@ -111,10 +107,9 @@ class LicenceIndex:
                 counted = at
                 found.append((label, True, first, phrase.count(b" ") - 1, 1.0))
                 at = joined.find(phrase, at + 1)
-        chosen = set(sorted(present, key=lambda w: (-self.weights.get(w, 0.0), w))[:LOOKUP_WORDS])
         votes: Counter = Counter()
         for i, w in enumerate(words):
-            if w in chosen and w in self.postings:
+            if w in self.postings:
                 votes.update((k, i - at) for k, at in self.postings[w])
         for (k, start), n in votes.items():
             label, notice, key = self.templates[k]
