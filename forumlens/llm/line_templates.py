@@ -1,19 +1,23 @@
 """Drop boilerplate lines by a tree of log templates.
 
-A line is parsed at a fixed depth: by its number of words (what stands between
-blanks), its first words, and then the rest.
-Words that hold a digit are variable fields and count as equal, so lines that differ only in a
-date, a number or an address share a template.  A template that recurs in unrelated documents is
-boilerplate, and its lines are dropped.
+A line is parsed at a fixed depth: by its number of words (what stands between blanks) and its
+first words.  Words that hold a digit are variable fields and count as equal.  So are the places in
+which the lines of a leaf differ, if most of their words agree; other leaves are split by the word in
+one place until the lines of each agree.  Lines that differ only in a date, a number or a name thus
+share a template.  A template that recurs in unrelated documents is boilerplate, and its lines are
+dropped.
 
 Copies of a document share most of their lines.  These aren't boilerplate, and dropping them
 would lose the text, so the texts that hold a template are counted by family.  A text with enough
 lines of its own is a family by itself, however many lines it shares with others.  Edited copies
-have few, and are known by a line that about as many texts hold as there are copies.
+have few, and are known by a line that about as many texts hold as there are copies.  Lines are
+compared by how they begin and end here, as edits may add or remove words between.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,32 +25,63 @@ from forumlens.llm.storage import stored
 
 LEADING_WORDS = 3
 LEAST_DOCS = 3
+#: Share of the words that all lines of a template have in common.
+FIXED_SHARE = 0.7
 #: A text of which more than this share stands in no other text isn't a copy.
-OWN_SHARE = 0.25
+OWN_SHARE = 0.4
+#: Words at either end by which a line is known in an edited copy.
+END_WORDS = 4
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def line_templates(text: Column) -> Column:
-    """For each line of ``text``, its length and the template's place in the tree as a hash; NULL for blank lines."""
+def parsed_lines(text: Column) -> Column:
+    """For each line of ``text``: its leaf, itself with fields masked, the hash of both, and hashes of its ends; NULL leaves for blank lines."""
 
-    def leaf(line: Column) -> Column:
+    def parse(line: Column) -> Column:
         words = F.split(line, " ")
-        place = F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS), line)
-        return F.struct(F.when(F.trim(line) != "", place).alias("template"), F.length(line).alias("size"))
+        leaf = F.when(F.trim(line) != "", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
+        return F.struct(leaf.alias("leaf"), F.when(leaf.isNotNull(), F.xxhash64(leaf, line)).alias("template"), line.alias("line"),
+                        F.array(F.xxhash64(F.lit(0), F.slice(words, 1, END_WORDS)),
+                                F.xxhash64(F.lit(1), F.slice(words, F.greatest(F.size(words) - END_WORDS + 1, F.lit(1)), END_WORDS))).alias("ends"))
 
-    return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), leaf)
+    return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), parse)
 
 
-def text_families(lines: DataFrame) -> DataFrame:
-    """(template, family, n): how many texts of each family hold each template of several texts.
+def merged_templates(places: DataFrame, least_docs: int) -> DataFrame:
+    """(template, merged): the common template of lines (leaf, template, line) that differ in a few places.
 
-    ``lines``: (key, template, size), one row for each template of a text.
+    Groups of fewer than ``least_docs`` lines are left out.
+    """
+    several = (places.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("low"), F.max("template").alias("high"))
+               .where((F.col("n") >= least_docs) & (F.col("low") < F.col("high"))))
+    lines = stored(places.join(several.select("leaf"), "leaf").groupBy(F.col("leaf").alias("node"), "template")
+                   .agg(F.any_value("line").alias("line"), F.count("*").alias("n"))
+                   .select("node", "template", F.split("line", " ").alias("words"), "n"))
+    found = [lines.select("template", F.col("node").alias("merged")).limit(0)]
+    while not lines.isEmpty():
+        kinds = (lines.select("node", F.posexplode("words").alias("at", "word")).distinct()
+                 .groupBy("node", "at").agg(F.count("*").alias("kinds")))
+        varied = F.when(F.col("kinds") > 1, F.struct("kinds", "at"))
+        nodes = kinds.groupBy("node").agg((F.count_if(F.col("kinds") == 1) >= FIXED_SHARE * F.count("*")).alias("agree"),
+                                          F.min(varied)["at"].alias("split"))
+        lines = stored(lines.join(nodes, "node"))
+        found.append(lines.where("agree").select("template", F.col("node").alias("merged")))
+        rest = lines.where("NOT agree").select(F.xxhash64("node", "split", F.get("words", F.col("split"))).alias("node"), "template", "words", "n")
+        several = rest.groupBy("node").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where((F.col("kinds") > 1) & (F.col("n") >= least_docs))
+        lines = stored(rest.join(several.select("node"), "node"))
+    return reduce(DataFrame.union, found)
+
+
+def text_families(ends: DataFrame) -> DataFrame:
+    """(key, family) of the texts that are copies of others; every other text is its own family.
+
+    ``ends``: (key, end, size), one row for each line end of a text, with the length of its line.
     """
-    common = lines.groupBy("template").agg(F.count("*").alias("n")).where("n > 1")
-    total = lines.groupBy("key").agg(F.sum("size").alias("total"))
-    shared = (lines.join(common, "template").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "template", "size"))).alias("shared"))
+    common = ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1")
+    total = ends.groupBy("key").agg(F.sum("size").alias("total"))
+    shared = (ends.join(common, "end").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "end", "size"))).alias("shared"))
               .join(total, "key"))
-    # The lines in order of their spread, the text's own first: how many texts hold the one at OWN_SHARE of the text?
+    # The ends in order of their spread, the text's own first: how many texts hold the one at OWN_SHARE of the text?
     own = F.col("total") - F.aggregate("shared", F.lit(0).cast("long"), lambda size, x: size + x["size"])
     start = F.struct(own.alias("size"), F.when(own > OWN_SHARE * F.col("total"), F.lit(1).cast("long")).alias("n"))
     spread = F.aggregate("shared", start, lambda seen, x: F.struct(
@@ -54,14 +89,13 @@ def text_families(lines: DataFrame) -> DataFrame:
         F.coalesce(seen["n"], F.when(seen["size"] + x["size"] > OWN_SHARE * F.col("total"), x["n"])).alias("n")))["n"]
     # Other lines of the copies stand in about as many texts; some copies lack one or the other.
     alike = F.filter("shared", lambda x: (x["n"] >= F.col("spread")) & (x["n"] * (1 - OWN_SHARE) <= F.col("spread")))
-    mark = F.when(F.col("spread") > 1, F.array_min(F.transform(alike, lambda x: x["template"]))).otherwise(F.col("key"))
-    held = stored(shared.withColumn("spread", spread).select(mark.alias("mark"), F.explode("shared.template").alias("template"))
-                  .groupBy("template", "mark").agg(F.count("*").alias("n")))
+    marks = stored(shared.withColumn("spread", spread).where("spread > 1")
+                   .select("key", F.array_min(F.transform(alike, lambda x: x["end"])).alias("mark"), F.col("shared.end").alias("ends")))
     # Copies that lack the line by which the others are known have another one, which the others hold too.
-    same = (held.join(held.select(F.col("mark").alias("template")).distinct(), "template", "left_semi")
-            .groupBy(F.col("template").alias("mark")).agg(F.max(F.struct("n", "mark"))["mark"].alias("family")))
-    return (held.join(same, "mark", "left").groupBy("template", F.coalesce("family", "mark").alias("family"))
-            .agg(F.sum("n").alias("n")))
+    same = (marks.select("mark", F.explode("ends").alias("end")).groupBy("end", "mark").agg(F.count("*").alias("n"))
+            .join(marks.select(F.col("mark").alias("end")).distinct(), "end", "left_semi")
+            .groupBy(F.col("end").alias("mark")).agg(F.max(F.struct("n", "mark"))["mark"].alias("family")))
+    return marks.select("key", "mark").join(same, "mark").select("key", "family")
 
 
 def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_column: str = "text") -> DataFrame:
@@ -72,10 +106,14 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_col
     NULL; equal texts count once and get equal results.
     """
     key = F.xxhash64(F.col(text_column))
-    places = stored(docs.select(key.alias("key"), F.posexplode(line_templates(F.col(text_column))).alias("at", "line"))
-                    .select("key", "at", "line.*").where("template IS NOT NULL"))
-    lines = stored(places.groupBy("key", "template").agg(F.max("size").alias("size")))
-    recurring = text_families(lines).groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
+    parsed = stored(docs.select(key.alias("key"), F.posexplode(parsed_lines(F.col(text_column))).alias("at", "line"))
+                    .select("key", "at", "line.*", F.length("line.line").cast("long").alias("size")).where("template IS NOT NULL"))
+    places = stored(parsed.select("key", "at", "template").join(merged_templates(parsed, least_docs), "template", "left")
+                    .select("key", "at", F.coalesce("merged", "template").alias("template")))
+    ends = stored(parsed.select("key", F.explode("ends").alias("end"), "size").groupBy("key", "end").agg(F.max("size").alias("size")))
+    recurring = (places.select("key", "template").distinct().join(text_families(ends), "key", "left")
+                 .select("template", F.coalesce("family", "key").alias("family")).distinct()
+                 .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs))
     cut = places.join(recurring, "template").groupBy(F.col("key").alias("_key")).agg(F.collect_set("at").alias("_cut"))
     marked = docs.withColumn("_key", key).join(cut, "_key", "left")
     kept = F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("_cut", at))
