@@ -28,12 +28,15 @@ def is_json_object_text(value: Column) -> Column:
     """True when ``value`` is exactly one complete JSON object.
 
     A JSON reader stops at the end of the first value and ignores what follows.  Here the text
-    becomes a member of an outer object, whose last member is read only if nothing is left over.
+    becomes a member of an outer object, whose last member is read only if nothing is left over
+    but further members.  These would break an array, so the text must also be the only item of one.
     """
     outer = F.concat(F.lit('{"value":'), value, F.lit(',"end":1}'))
     read = F.from_json(outer, "value string, end int", {
         "allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"})
-    return value.rlike(r"^\s*\{") & F.coalesce(read["end"] == 1, F.lit(False))
+    items = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    return (value.rlike(r"^\s*\{") & F.coalesce(read["end"] == 1, F.lit(False))
+            & F.coalesce(items == 1, F.lit(False)))
 
 
 def decode_post_json(value: Column) -> Column:
@@ -52,6 +55,13 @@ def decode_post_json(value: Column) -> Column:
     return F.struct(*fields, F.coalesce(corrupt, F.lit(False)).alias("corrupt"))
 
 
+def json_member(value: Column, name: str) -> Column:
+    """The member ``name`` (exact case) of a JSON object as text; NULL where it is absent or null."""
+    schema = T.StructType([T.StructField(name, T.StringType())])
+    options = {k: v for k, v in _DECODE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    return F.from_json(value, schema, options)[name]
+
+
 def encode_post_json(*fields: str) -> Column:
     """Encode string columns as one JSON object; NULL columns are left out."""
     names = list(fields) if fields else POST_FIELDS

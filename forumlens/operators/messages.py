@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.functions.json import decode_post_json
+from forumlens.functions.json import decode_post_json, json_member
 from forumlens.operators.common import latest_by
 from forumlens.schemas import POST_FIELDS, POST_TOPIC, REQUIRED_FIELDS
 
@@ -30,12 +30,19 @@ def distinct_positions(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["topic", "partition", "offset"])
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """Add the eight decoded post fields and ``corrupt`` to each message."""
-    return (messages
-            .withColumn("_post", decode_post_json(F.col("value")))
-            .select("*", *[F.col(f"_post.{f}").alias(f) for f in POST_FIELDS + ["corrupt"]])
-            .drop("_post"))
+def decode_posts(messages: DataFrame, other_names: dict[str, str] | None = None) -> DataFrame:
+    """Add the eight decoded post fields and ``corrupt`` to each message.
+
+    ``other_names`` maps a field to another member name, read where the usual one is absent or null.
+    """
+    decoded = (messages
+               .withColumn("_post", decode_post_json(F.col("value")))
+               .select("*", *[F.col(f"_post.{f}").alias(f) for f in POST_FIELDS + ["corrupt"]])
+               .drop("_post"))
+    for field, name in (other_names or {}).items():
+        decoded = decoded.withColumn(field, F.coalesce(
+            field, F.when(~F.col("corrupt"), json_member(F.col("value"), name))))
+    return decoded
 
 
 def validate_posts(decoded: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from forumlens.functions.json import encode_post_json, is_json_object_text
 from forumlens.operators.common import broadcast_if_small, ranked_within
+from forumlens.operators.messages import REJECT_MISSING_FIELD, REJECT_MISSING_ID, REJECT_UNPARSABLE
 from forumlens.schemas import POST_FIELDS
 
 # Members a raw API submission must carry, not null, to become a post record.
@@ -95,26 +96,41 @@ def top_posts_per_listing(listings: DataFrame, tracked: DataFrame, k: int | None
             .drop("community_key", "page_size"))
 
 
-def decode_raw_submissions(payloads: DataFrame) -> DataFrame:
-    """Map raw API submission JSON to post records, flagging payloads that cannot be used.
+def read_raw_submissions(payloads: DataFrame) -> DataFrame:
+    """Add the post record of each raw API submission, and ``reject_reason`` where it has none.
 
-    A payload is accepted when it is a JSON object with all of id, title, selftext, url,
-    community, author, created_utc and score present and not null.  timeStamp is
-    created_utc (seconds) times 1000 rounded to an integer; score keeps its digits, or the
-    string as written.  Rejected payloads carry NULL fields.
+    timeStamp is created_utc (seconds) times 1000 rounded to an integer; score keeps its digits, or the
+    string as written.  Reasons: 'unparsable' when the payload isn't one JSON object, 'missing_id'
+    without an id, 'missing_field' when another needed member is absent or null.
     """
     raw = F.from_json("payload", _RAW_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
                                                 "allowSingleQuotes": "false"})
-    parsed = payloads.dropDuplicates().withColumn("r", raw)
-    ok = (F.col("r").isNotNull() & F.col("r._corrupt_record").isNull() & is_json_object_text(F.col("payload")))
+    parsed = payloads.withColumn("r", raw)
+    is_object = (F.col("r").isNotNull() & F.col("r._corrupt_record").isNull()
+                 & F.coalesce(is_json_object_text(F.col("payload")), F.lit(False)))
+    lacking = F.lit(False)
     for f in RAW_REQUIRED:
-        ok = ok & F.col(f"r.{f}").isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    millis = F.round(F.col("r.created_utc") * 1000).cast("bigint").cast("string")
+        lacking = lacking | F.col(f"r.{f}").isNull()
+    reason = (F.when(~is_object, F.lit(REJECT_UNPARSABLE))
+              .when(F.col("r.id").isNull(), F.lit(REJECT_MISSING_ID))
+              .when(lacking, F.lit(REJECT_MISSING_FIELD)))
     fields = {
         "id": F.col("r.id"), "title": F.col("r.title"), "text": F.col("r.selftext"), "url": F.col("r.url"),
-        "community": F.col("r.community"), "username": F.col("r.author"), "timeStamp": millis,
+        "community": F.col("r.community"), "username": F.col("r.author"),
+        "timeStamp": F.round(F.col("r.created_utc") * 1000).cast("bigint").cast("string"),
         "score": F.col("r.score"),
     }
-    return parsed.select("fetched_at", "requested_as", ok.alias("accepted"),
-                         *[F.when(ok, c).alias(n) for n, c in fields.items()])
+    return (parsed.withColumn("reject_reason", reason)
+            .select(*payloads.columns, "reject_reason",
+                    *[F.when(F.col("reject_reason").isNull(), c).alias(n) for n, c in fields.items()]))
+
+
+def decode_raw_submissions(payloads: DataFrame) -> DataFrame:
+    """Map raw API submission JSON to post records, flagging payloads that cannot be used.
+
+    A payload is accepted when it is a JSON object with all of id, title, selftext, url,
+    community, author, created_utc and score present and not null.  Rejected payloads carry NULL
+    fields.  Repeated rows count once.
+    """
+    return read_raw_submissions(payloads.dropDuplicates()).select(
+        "fetched_at", "requested_as", F.col("reject_reason").isNull().alias("accepted"), *POST_FIELDS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlens.operators import approx
 from forumlens.operators import history as hist
 from forumlens.operators import messages as msg
+from forumlens.operators import revisions
 from forumlens.sources.tables import read_table
 
 
@@ -67,3 +68,9 @@ def approx_distinct_posts_per_day(spark: SparkSession, data_dir: str) -> DataFra
 def author_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose versions name more than one real author, names in first-seen order."""
     return hist.author_changes(_accepted(spark, data_dir))
+
+
+def post_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of each post with the stretch of the log in which it was current."""
+    log = msg.topic_messages(read_table(spark, data_dir, "post_messages"))
+    return revisions.post_revisions(msg.accepted_posts(msg.validate_posts(msg.decode_posts(log))))

@@ -83,3 +83,18 @@ AUTHOR_CHANGES_SQL = with_posts("""
 SELECT id, list(username ORDER BY first_pos) AS authors, sum(n) AS named_versions
 FROM a GROUP BY id HAVING count(*) > 1
 """)
+
+POST_REVISIONS_SQL = with_posts("""
+, firsts AS (
+  SELECT * FROM (
+    SELECT *, lag({'a': title, 'b': text, 'c': url, 'd': community, 'e': username, 'f': "timeStamp", 'g': score})
+                OVER w AS before,
+              {'a': title, 'b': text, 'c': url, 'd': community, 'e': username, 'f': "timeStamp", 'g': score} AS now
+    FROM acc WINDOW w AS (PARTITION BY id ORDER BY "offset", "partition"))
+  WHERE before IS NULL OR before <> now
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS revision, title, text, url, community, username, "timeStamp", score,
+       "offset" AS from_offset, "partition" AS from_partition,
+       lead("offset") OVER w AS to_offset, lead("partition") OVER w AS to_partition
+FROM firsts WINDOW w AS (PARTITION BY id ORDER BY "offset", "partition")
+""")

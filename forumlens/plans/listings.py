@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators import links as link_ops
 from forumlens.operators import listings as listing_ops
+from forumlens.operators import stories as story_ops
 from forumlens.operators import submissions as sub
 from forumlens.sources.tables import read_table
 
@@ -73,6 +74,11 @@ def community_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ops.link_rank(nodes, edges)
 
 
+def story_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories carried by several posts, with the original post and how widely each one spread."""
+    return story_ops.story_spread(_listings(spark, data_dir))
+
+
 def decode_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw API payloads mapped to post records, with payloads lacking a member rejected."""
     return sub.decode_raw_submissions(read_table(spark, data_dir, "api_payloads"))

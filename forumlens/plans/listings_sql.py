@@ -81,6 +81,25 @@ SELECT id,
 FROM last
 """
 
+STORY_SPREAD_SQL = f"""
+WITH RECURSIVE u AS (SELECT id, max(url) AS url, max(title) AS title, min(created) AS created FROM listings GROUP BY id),
+n AS (SELECT id, regexp_replace(regexp_replace(lower(title), '{_WS}', ' ', 'g'), '^ | $', '', 'g') AS title_norm FROM u),
+linked AS (
+  SELECT a.id AS a, b.id AS b FROM n a JOIN n b ON a.title_norm = b.title_norm AND a.title_norm <> '' AND a.id <> b.id
+  UNION SELECT u.id, t.id FROM u JOIN u t
+    ON t.id = regexp_extract(u.url, '^https://forum\\.example/c/[^/]+/comments/([^/]+)/', 1) AND t.id <> u.id
+),
+both_ways AS (SELECT a, b FROM linked UNION SELECT b, a FROM linked),
+reach AS (SELECT a, b FROM both_ways UNION SELECT r.a, l.b FROM reach r JOIN both_ways l ON l.a = r.b),
+member AS (SELECT a AS id, least(a, min(b)) AS story FROM reach GROUP BY a)
+SELECT arg_min(m.id, {{'c': u.created, 'i': m.id}}) AS original_id, min(u.created) AS first_created, count(*) AS posts,
+       any_value(c.communities) AS communities
+FROM member m JOIN u ON u.id = m.id
+JOIN (SELECT story, count(DISTINCT upper(community)) AS communities
+      FROM member JOIN listings ON listings.id = member.id GROUP BY story) c ON c.story = m.story
+GROUP BY m.story
+"""
+
 _RAW_MEMBERS = ["id", "title", "selftext", "url", "community", "author", "created_utc", "score"]
 
 DECODE_RAW_SUBMISSIONS_SQL = """

@@ -7,17 +7,19 @@ folder, processes everything available, and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators import messages as msg
 from forumlens.operators import reports
 from forumlens.operators import submissions as sub
-from forumlens.schemas import POST_TOPIC
+from forumlens.schemas import POST_TABLE_SCHEMA, POST_TOPIC
 from forumlens.session import run_dir
-from forumlens.sources import message_log, post_table
+from forumlens.sources import live_table, message_log, post_table
 from forumlens.sources.tables import read_table
-from forumlens.streaming import collector, feeds, heavy_hitters, ingest
+from forumlens.streaming import collector, feeds, heavy_hitters, ingest, trending
 from forumlens.streaming.runner import run_to_end, start
 
 LOG_GLOB = "post_messages.parquet"
@@ -25,14 +27,20 @@ LISTINGS_GLOB = "listings.parquet"
 PUBLISHED_POSTS = "forum_posts"
 
 
-def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_table_name() -> str:
+    """A catalog name of its own for each run, since creating a table refuses an existing name."""
+    return f"forum_posts_{uuid.uuid4().hex[:12]}"
+
+
+def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored message log of ``data_dir`` as a stream of post messages."""
     return message_log.read_post_stream(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB)
 
 
 def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the post topic and deliver every message with its position."""
     work = run_dir(spark, "read_post_stream")
-    stream = _log_stream(spark, data_dir).select("key", "value", "topic", "partition", "offset")
+    stream = log_stream(spark, data_dir).select("key", "value", "topic", "partition", "offset")
     run_to_end(start(stream.writeStream.format("parquet").option("path", f"{work}/out"),
                      f"{work}/checkpoint", available_now=True))
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
@@ -50,7 +58,7 @@ def read_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the post topic into a persistent post table and read the table."""
     work = run_dir(spark, "ingest_post_stream")
-    run_to_end(ingest.ingest_post_stream(_log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
+    run_to_end(ingest.ingest_post_stream(log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
                                          f"{work}/checkpoint", available_now=True))
     return post_table.scan_posts(spark, f"{work}/posts")
 
@@ -58,7 +66,7 @@ def ingest_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the post topic, then report on the persisted post table."""
     work = run_dir(spark, "post_reports")
-    run_to_end(ingest.ingest_post_stream(_log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
+    run_to_end(ingest.ingest_post_stream(log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
                                          f"{work}/checkpoint", available_now=True))
     return reports.post_reports(post_table.scan_posts(spark, f"{work}/posts"))
 
@@ -66,7 +74,7 @@ def post_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_post_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the post topic while refreshing the reports after every batch; the last batch's reports."""
     work = run_dir(spark, "live_post_reports")
-    run_to_end(ingest.live_post_reports(_log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
+    run_to_end(ingest.live_post_reports(log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
                                         f"{work}/reports", f"{work}/checkpoint", available_now=True))
     return ingest.latest_reports(spark, f"{work}/reports")
 
@@ -95,18 +103,21 @@ def upsert_posts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFr
 def rebuild_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the post table from the whole retained log into a new location and publish it."""
     work = run_dir(spark, "rebuild_post_table")
-    log = message_log.replay_log(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB)
+    log = message_log.read_log(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB)
     current = msg.latest_versions(msg.accepted_posts(msg.validate_posts(msg.decode_posts(log))))
     return post_table.rebuild(spark, current, f"{work}/posts", PUBLISHED_POSTS)
 
 
 def compact_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the post topic into a post table, then compact its history and publish it."""
+    """Ingest the post topic into a live post table, then compact its history to one version per id."""
     work = run_dir(spark, "compact_post_table")
-    run_to_end(ingest.ingest_post_stream(
+    name = new_table_name()
+    live_table.create_live_table(spark, name, f"{work}/posts")
+    run_to_end(ingest.ingest_live_table(
         message_log.read_post_stream(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB, max_files_per_trigger=1),
-        f"{work}/posts", f"{work}/quarantine", f"{work}/checkpoint", available_now=True))
-    return post_table.compact(spark, f"{work}/posts", f"{work}/compacted", PUBLISHED_POSTS)
+        name, f"{work}/quarantine", f"{work}/checkpoint", available_now=True))
+    live_table.compact(spark, name, f"{work}/compacted")
+    return live_table.read_history(spark, name).select(*POST_TABLE_SCHEMA.names)
 
 
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +141,7 @@ def collect_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_posts_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each post once, when its first valid message arrives."""
     work = run_dir(spark, "new_posts_feed")
-    run_to_end(feeds.new_posts_feed(_log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
+    run_to_end(feeds.new_posts_feed(log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
                                     available_now=True))
     return spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/feed").select(*feeds.NEW_POST_SCHEMA.names)
 
@@ -138,7 +149,7 @@ def new_posts_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message whose score text differs from its post's previous valid version."""
     work = run_dir(spark, "score_change_feed")
-    run_to_end(feeds.score_change_feed(_log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
+    run_to_end(feeds.score_change_feed(log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
                                        available_now=True))
     return spark.read.schema(feeds.SCORE_CHANGE_SCHEMA).parquet(f"{work}/feed")
 
@@ -146,16 +157,22 @@ def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic and UTC hour of production time, from a streaming count."""
     work = run_dir(spark, "message_rate_per_hour")
-    stream = message_log.read_log_stream(spark, data_dir, glob=LOG_GLOB)
+    stream = message_log.readlog_stream(spark, data_dir, glob=LOG_GLOB)
     run_to_end(feeds.message_rate_per_hour(stream, f"{work}/updates", f"{work}/checkpoint", available_now=True))
     return feeds.current_rates(spark, f"{work}/updates")
 
 
+def trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and day, the ten posts whose score rose most, kept up to date by a stream."""
+    work = run_dir(spark, "trending_posts")
+    run_to_end(trending.trending_posts(log_stream(spark, data_dir), f"{work}/board", f"{work}/checkpoint",
+                                       available_now=True))
+    return trending.current_board(spark, f"{work}/board")
+
+
 def approx_top_authors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors carrying at least 1% of valid post messages, from a bounded streaming summary."""
     work = run_dir(spark, "approx_top_authors_stream")
-    run_to_end(heavy_hitters.approx_top_authors_stream(_log_stream(spark, data_dir), f"{work}/summary",
+    run_to_end(heavy_hitters.approx_top_authors_stream(log_stream(spark, data_dir), f"{work}/summary",
                                                        f"{work}/checkpoint", available_now=True))
     return heavy_hitters.heavy_hitters(spark, f"{work}/summary")
-
-

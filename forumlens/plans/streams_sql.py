@@ -39,3 +39,19 @@ SELECT topic, make_timestamp(CAST(floor(epoch_us(log_time) / 3600000000) AS BIGI
 FROM (SELECT DISTINCT topic, "partition", "offset", log_time FROM post_messages)
 GROUP BY ALL
 """
+
+TRENDING_POSTS_SQL = with_posts("""
+, scored AS (
+  SELECT upper(community) AS community, CAST(make_timestamp(epoch_us(log_time)) AS DATE) AS log_date, id,
+         "offset", "partition",
+         TRY_CAST(nullif(regexp_extract(score, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1), '') AS INTEGER) AS score
+  FROM acc
+), spans AS (
+  SELECT community, log_date, id, arg_min(score, {'o': "offset", 'p': "partition"}) AS lowest,
+         arg_max(score, {'o': "offset", 'p': "partition"}) AS score
+  FROM scored WHERE score IS NOT NULL GROUP BY ALL
+)
+SELECT community, log_date, row_number() OVER (PARTITION BY community, log_date ORDER BY score::BIGINT - lowest DESC, id) AS rank,
+       id, score::BIGINT - lowest AS gain, score
+FROM spans WHERE score > lowest QUALIFY rank <= 10
+""")

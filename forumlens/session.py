@@ -39,9 +39,22 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/forumlens/{job}/{uuid.uuid4().hex}"
+    made = f"{shared_dir(spark)}/forumlens/{job}/{uuid.uuid4().hex}"
+    _made.add(made)
+    return made
+
+
+def remove_from_run(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which must lie in (or be) a folder that :func:`run_dir` gave to this process."""
+    if not any(path == made or path.startswith(f"{made}/") for made in _made) or "/.." in path:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def apply_recommended(spark: SparkSession) -> None:

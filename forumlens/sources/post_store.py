@@ -15,26 +15,27 @@ from forumlens.schemas import CELL_FIELDS
 _CELLS_DDL = "rowkey STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
 
 
-def _sql_text(s: str) -> str:
+def sql_text(s: str) -> str:
+    """``s`` as a SQL text literal."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def integer_sql(expr: str, type_name: str) -> str:
+    """SQL of :func:`forumlens.functions.integer_text` over the SQL expression ``expr``."""
+    digits = f"regexp_extract({expr}, {sql_text(INTEGER_TEXT_PATTERN)}, 1)"
+    return f"CASE WHEN {digits} <> '' THEN try_cast({digits} AS {type_name}) END"
+
+
 def typed_view_sql(cells_table: str) -> str:
     """Spark SQL of the typed posts over a cells table (newest version of each known cell)."""
     cols = {}
     for fam, qual, field in CELL_FIELDS:
-        mine = f"family = {_sql_text(fam)} AND qualifier = {_sql_text(qual)}"
+        mine = f"family = {sql_text(fam)} AND qualifier = {sql_text(qual)}"
         cols[field] = f"max_by(value, CASE WHEN {mine} THEN struct(version, value) END)"
-    pattern = _sql_text(INTEGER_TEXT_PATTERN)
-
-    def as_int(expr: str, type_name: str) -> str:
-        digits = f"regexp_extract({expr}, {pattern}, 1)"
-        return f"CASE WHEN {digits} <> '' THEN try_cast({digits} AS {type_name}) END"
-
     return (
-        f"SELECT rowkey, {cols['title']} AS title, {as_int(cols['score'], 'INT')} AS score, "
+        f"SELECT rowkey, {cols['title']} AS title, {integer_sql(cols['score'], 'INT')} AS score, "
         f"{cols['text']} AS text, {cols['url']} AS url, {cols['username']} AS username, "
-        f"{cols['community']} AS community, {as_int(cols['timeStamp'], 'BIGINT')} AS `timestamp` "
+        f"{cols['community']} AS community, {integer_sql(cols['timeStamp'], 'BIGINT')} AS `timestamp` "
         f"FROM {cells_table} GROUP BY rowkey")
 
 
@@ -44,7 +45,7 @@ def register_typed_table(spark: SparkSession, name: str, cells_location: str) ->
     Fails when ``name`` (or its cells table ``<name>_cells``) already exists.
     """
     cells_table = f"{name}_cells"
-    spark.sql(f"CREATE TABLE {cells_table} ({_CELLS_DDL}) USING parquet LOCATION {_sql_text(cells_location)}")
+    spark.sql(f"CREATE TABLE {cells_table} ({_CELLS_DDL}) USING parquet LOCATION {sql_text(cells_location)}")
     spark.sql(f"CREATE VIEW {name} AS {typed_view_sql(cells_table)}")
     return spark.table(name)
 

@@ -4,8 +4,9 @@ Storage is an append-only Parquet history.  Every write appends the winning vers
 each id it touches, with the log position (``seq_partition``, ``seq``) that produced it,
 so a write costs only its own rows and rewrites nothing else.  Reading takes, per id, the
 version with the greatest position.  Appending the same batch twice therefore changes
-nothing a reader sees, and the order of batches does not matter.  ``rebuild`` compacts the
-history into a new location and repoints the published table.
+nothing a reader sees, and the order of batches does not matter.  ``rebuild`` writes the table
+to a new location and repoints the published table; :mod:`forumlens.sources.live_table` rewrites
+a history that is still being written.
 """
 
 from __future__ import annotations
@@ -16,9 +17,15 @@ from pyspark.sql import types as T
 
 from forumlens.operators.common import latest_by
 from forumlens.schemas import POST_FIELDS, POST_TABLE_SCHEMA
+from forumlens.sources.post_store import sql_text
 
-#: Stored versions also name the batch that wrote them; NULL where none was named.
-VERSION_SCHEMA = T.StructType([*POST_TABLE_SCHEMA.fields, T.StructField("written_by", T.StringType())])
+#: Stored versions also name the batch that wrote them; NULL where none was named.  ``seq_text``
+#: orders versions of one position, for sources whose positions aren't unique; NULL for a message log.
+VERSION_SCHEMA = T.StructType([*POST_TABLE_SCHEMA.fields, T.StructField("written_by", T.StringType()),
+                               T.StructField("seq_text", T.StringType())])
+
+#: What orders the versions of a post; the greatest is the current one.
+VERSION_ORDER = ["seq", "seq_partition", "seq_text"]
 
 
 def ensure_post_table(spark: SparkSession, path: str) -> None:
@@ -27,8 +34,10 @@ def ensure_post_table(spark: SparkSession, path: str) -> None:
 
 
 def append_versions(versions: DataFrame, path: str, written_by: str | None = None) -> None:
-    """Append post versions (post fields plus ``seq_partition`` and ``seq``) to the table."""
-    (versions.select(*POST_TABLE_SCHEMA.names, F.lit(written_by).cast("string").alias("written_by"))
+    """Append post versions (post fields, ``seq_partition``, ``seq`` and, if present, ``seq_text``)."""
+    tie = F.col("seq_text") if "seq_text" in versions.columns else F.lit(None).cast("string")
+    (versions.select(*POST_TABLE_SCHEMA.names, F.lit(written_by).cast("string").alias("written_by"),
+                     tie.alias("seq_text"))
      .write.mode("append").parquet(path))
 
 
@@ -37,20 +46,29 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Per id the version that comes last, with all columns of the stored history."""
+    keep = [c for c in VERSION_SCHEMA.names if c != "id"]
+    return latest_by(versions, "id", VERSION_ORDER, keep).select(*VERSION_SCHEMA.names)
+
+
 def scan_posts(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
-    """The current table: per id, the stored version with the greatest (seq, seq_partition)."""
+    """The current table: per id, the stored version with the greatest position."""
     keep = POST_FIELDS[1:] + (["seq_partition", "seq"] if with_position else [])
-    current = latest_by(read_versions(spark, path), "id", ["seq", "seq_partition"], keep)
+    current = latest_by(read_versions(spark, path), "id", VERSION_ORDER, keep)
     return current.select(*POST_FIELDS, *(["seq_partition", "seq"] if with_position else []))
 
 
 def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the catalog table ``name`` at the compacted table files at ``path``.
 
-    Only the catalog entry is replaced; files of earlier locations are left in place.
+    An existing table changes its location in one step; files of earlier locations are left in place.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_text(path)}")
     return spark.table(name)
 
 
@@ -58,15 +76,3 @@ def rebuild(spark: SparkSession, current: DataFrame, path: str, name: str) -> Da
     """Write ``current`` (one row per id, with its position) to ``path`` and publish it as ``name``."""
     current.select(*[f.name for f in POST_TABLE_SCHEMA.fields]).write.mode("errorifexists").parquet(path)
     return publish(spark, name, path)
-
-
-
-
-def compact(spark: SparkSession, path: str, new_path: str, name: str) -> DataFrame:
-    """Compact the history at ``path`` to one version per id at ``new_path`` and publish it.
-
-    Cheaper than rebuilding from the log: the history holds at most one version per id
-    and batch, and the result keeps each id's winning position, so later batches can keep
-    appending to the new location.
-    """
-    return rebuild(spark, scan_posts(spark, path, with_position=True), new_path, name)

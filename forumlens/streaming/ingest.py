@@ -15,35 +15,64 @@ never shuffled as a whole after the first batch of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from forumlens.operators import messages as msg
 from forumlens.operators.common import broadcast_if_small, latest_by
 from forumlens.operators.reports import label_deltas, rank_reports, report_counts
-from forumlens.sources import post_table
+from forumlens.sources import live_table, post_table
 from forumlens.streaming.runner import start
 
+#: Writes post versions to a table: (versions, table, name of the batch or None).
+Append = Callable[[DataFrame, str, "str | None"], None]
+
+LAG_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("oldest_log_time", T.TimestampType()),
+    T.StructField("newest_log_time", T.TimestampType()),
+    T.StructField("processed_at", T.TimestampType()),
+])
+
+
+def lag_metrics() -> list[Column]:
+    """Measured while a batch is read for ingestion, so no second pass is needed."""
+    return [F.count(F.lit(1)).alias("messages"), F.min("log_time").alias("oldest_log_time"),
+            F.max("log_time").alias("newest_log_time"), F.max(F.current_timestamp()).alias("processed_at")]
+
 
-def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str,
-                 batch_id: int | None = None, written_by: str | None = None) -> DataFrame | None:
+def ingest_batch(batch: DataFrame, table: str, quarantine_path: str, batch_id: int | None = None,
+                 written_by: str | None = None, append: Append = post_table.append_versions,
+                 every_version: bool = False) -> DataFrame | None:
     """Apply one batch of log messages: quarantine rejected ones, upsert accepted ones.
 
-    With ``written_by`` the versions appended (the batch's winner per id) carry this name and
-    are returned persisted, for callers that read them again.  A batch with a ``batch_id`` has a quarantine folder of its own, which a re-run replaces.
+    ``append`` writes versions to ``table``, by default the folder of a post table.  With
+    ``written_by`` the versions appended (the batch's winner per id) carry this name and are
+    returned persisted, for callers that read them again.  A batch with a ``batch_id`` has a
+    quarantine folder of its own, which a re-run replaces.  With ``every_version`` all accepted
+    messages are stored, not just each id's last.
+
+    Repeated reads of a message aren't removed beforehand, which would shuffle every message:
+    the latest version of an id is the same with them, and the few rejected ones are compared alone.
     """
-    validated = msg.validated_log(batch).persist()
+    validated = msg.validate_posts(msg.decode_posts(msg.topic_messages(batch))).persist()
     try:
-        (msg.quarantined(validated)
+        (msg.distinct_positions(msg.quarantined(validated))
          .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason",
                  F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append" if batch_id is None else "overwrite")
          .parquet(quarantine_path if batch_id is None else f"{quarantine_path}/batch={batch_id}"))
-        winners = msg.latest_versions(msg.accepted_posts(validated))
+        accepted = msg.accepted_posts(validated)
+        winners = (accepted.withColumnsRenamed({"partition": "seq_partition", "offset": "seq"}) if every_version
+                   else msg.latest_versions(accepted))
         if written_by is not None:
             winners = winners.persist()
-        post_table.append_versions(winners, table_path, written_by)
+        append(winners, table, written_by)
     finally:
         validated.unpersist()
     return winners if written_by is not None else None
@@ -93,13 +122,49 @@ def update_counts(spark: SparkSession, winners: DataFrame, table_path: str, coun
 
 
 def ingest_post_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                       trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Start ingesting a stream of log messages into the post table at ``table_path``."""
+                       trigger: str | None = "5 seconds", available_now: bool = False,
+                       lag_path: str | None = None) -> StreamingQuery:
+    """Start ingesting a stream of log messages into the post table at ``table_path``.
+
+    With ``lag_path`` every batch also writes one row there that says how far it lagged behind the
+    log (see :func:`batch_lags`).
+    """
     spark = messages.sparkSession
     post_table.ensure_post_table(spark, table_path)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, table_path, quarantine_path, batch_id)
+        if lag_path is None:
+            ingest_batch(batch, table_path, quarantine_path, batch_id)
+            return
+        seen = Observation()
+        ingest_batch(batch.observe(seen, *lag_metrics()), table_path, quarantine_path, batch_id)
+        (spark.createDataFrame([(batch_id, *[seen.get[f.name] for f in LAG_SCHEMA.fields[1:]])], LAG_SCHEMA)
+         .write.mode("overwrite").parquet(f"{lag_path}/batch={batch_id}"))
+
+    return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
+
+
+def batch_lags(spark: SparkSession, lag_path: str) -> DataFrame:
+    """One row per ingested batch: how old its messages were when it was processed.
+
+    ``lag_seconds`` (processing time less newest log time) sizes the trigger: it grows when ingestion
+    can't keep up.  ``spread_seconds`` (newest less oldest log time) sizes the allowance for late
+    messages.  Both are NULL for a batch without post messages.
+    """
+    def seconds(later: str, earlier: str) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
+    return spark.read.schema(LAG_SCHEMA).parquet(f"{lag_path}/batch=*").select(
+        "*", seconds("processed_at", "newest_log_time").alias("lag_seconds"),
+        seconds("newest_log_time", "oldest_log_time").alias("spread_seconds"))
+
+
+def ingest_live_table(messages: DataFrame, name: str, quarantine_path: str, checkpoint: str,
+                      trigger: str | None = "5 seconds", available_now: bool = False,
+                      every_version: bool = False) -> StreamingQuery:
+    """Start ingesting into the live table ``name`` (see :mod:`forumlens.sources.live_table`)."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, name, quarantine_path, batch_id, append=live_table.append_versions,
+                     every_version=every_version)
 
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 

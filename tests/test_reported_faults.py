@@ -42,6 +42,7 @@ def test_typed_table_replaces_a_plain_table(spark):
 
 def test_only_one_complete_object_is_json(spark):
     good = ['{"id":"a"}', ' {"id":"a","x":{"y":[1]}} ', "{}"]
-    bad = ['{"id":"a"}{"id":"b"}', '{"id":"a"}}', '{"id":NaN}', '{"id":"a"', "[1]", "5", '{"id":"a"} x', '"{}"']
+    bad = ['{"id":"a"},"x":1', '{"id":"a"},"end":1}junk', '{"id":"a"}]', '{"id":"a"},"x":[1]',
+           '{"id":"a"}{"id":"b"}', '{"id":"a"}}', '{"id":NaN}', '{"id":"a"', "[1]", "5", '{"id":"a"} x', '"{}"']
     rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select("v", is_json_object_text(F.col("v")).alias("ok")).collect()
     assert {r["v"] for r in rows if r["ok"]} == set(good)
