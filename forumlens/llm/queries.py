@@ -13,12 +13,15 @@ from forumlens.llm.decontaminate import find_passages
 from forumlens.llm.host_trust import judge_pages
 from forumlens.llm.licenses import find_licences, licence_word_weights
 from forumlens.llm.line_templates import drop_recurring_lines
+from forumlens.llm.merkle import ALONE, dataset_manifest, fold_witness, row_digest
 from forumlens.llm.near_duplicates import near_duplicate_groups
 from forumlens.llm.personal_data import KINDS, find_personal_data
 from forumlens.llm.quality import MEASURES, judge_quality
 from forumlens.llm.secret_scan import BASE_RULES, find_secrets
 from forumlens.llm.spans import span_names
 from forumlens.llm.toxicity import fit_toxicity, score_toxicity
+from forumlens.llm.web_archive import find_captures, read_records, write_archive
+from forumlens.llm.whitening import whiten
 from forumlens.sources.tables import table_path
 
 
@@ -117,3 +120,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(span_names(F.col("base")), 256).alias("base_sha256"),
                         F.when(F.size("more") > 0, span_names(F.transform(everything, lambda x: x["span"])))
                         .otherwise(span_names(F.col("base"))).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, look all of them up in the index by url, and read their records back."""
+    pages = _table(spark, data_dir, "pages")
+    archive, folder = write_archive(pages)
+    records = read_records(folder, find_captures(archive, folder, pages))
+    stored_payload = F.col("payload").isNotNull()
+    return records.select("page_id", F.when(stored_payload, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+                          F.when(stored_payload, F.sha2("payload", 256)).otherwise(F.col("digest")).alias("payload_digest"),
+                          "record_type", "refers_to")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, checked after tampering with a seventh of them."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = row_digest("doc_id", "source", "lang", F.col("n_chars") + F.when(tampered, 1).otherwise(0), "text")
+    found = dataset_manifest(_table(spark, data_dir, "documents"), fields, carried={"claimed": claimed})
+    siblings = F.transform(F.filter("witness", lambda s: s != ALONE), lambda s: F.substring(s, 2, 64))
+    folded = fold_witness(F.col("claimed"), F.col("witness"))
+    return (found.withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the eight leading components, scaled to variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"))
