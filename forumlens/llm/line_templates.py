@@ -1,11 +1,11 @@
 """Drop boilerplate lines by a tree of log templates.
 
-A line is parsed at a fixed depth: by its number of words (what stands between blanks) and its
-first words.  Words that hold a digit are variable fields and count as equal.  So are the places in
-which the lines of a leaf differ, if most of their words agree; other leaves are split by the word in
-one place until the lines of each agree.  Lines that differ only in a date, a number or a name thus
-share a template.  A template that recurs in unrelated documents is boilerplate, and its lines are
-dropped.
+A line is parsed at a fixed depth: by its number of words (what stands between blanks) and its first
+words.  Words that hold a digit are variable fields, if enough other words remain to tell the line
+by.  In a leaf, the words that few of its lines have in a place, compared with most words of a line, are
+variable fields as well.  Lines that differ only in a date, a number or a name thus share a template.
+A template that recurs in unrelated documents is boilerplate, and its lines are dropped.  Where only the
+template recurs, or little of it is fixed, it must do so in twice as many: sentences begin and end alike by chance.
 
 Copies of a document share most of their lines.  These aren't boilerplate, and dropping them
 would lose the text, so the texts that hold a template are counted by family.  A text with enough
@@ -16,60 +16,85 @@ compared by how they begin and end here, as edits may add or remove words betwee
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.llm.storage import stored
+from forumlens.llm.storage import free_name, stored
 
 LEADING_WORDS = 3
 LEAST_DOCS = 3
-#: Share of the words that all lines of a template have in common.
+#: Share of the words that all lines of a template have in common, where names or the like vary.
 FIXED_SHARE = 0.7
+#: Fixed words by which a line with numbers is known; with fewer the numbers must agree as well.
+LEAST_FIXED = 2
+#: Fixed words that don't come together by chance.
+TELLING_WORDS = 5
 #: A text of which more than this share stands in no other text isn't a copy.
 OWN_SHARE = 0.4
 #: Words at either end by which a line is known in an edited copy.
 END_WORDS = 4
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+FIELD = "<*>"
+
+
+def _masked_lines(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, VARIABLE, FIELD), "\n")
+
+
+def _leaf(line: Column, words: Column) -> Column:
+    return F.when(F.trim(line) != "", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
+
+
+def _template(leaf: Column, line: Column) -> Column:
+    return F.xxhash64(leaf, line)
 
 
 def parsed_lines(text: Column) -> Column:
-    """For each line of ``text``: its leaf, itself with fields masked, the hash of both, and hashes of its ends; NULL leaves for blank lines."""
+    """For each line of ``text``: its leaf (NULL for a blank line), its template, whether that is ``weak``
+    (known by few fixed words), its length, and hashes of its ends."""
+    lines = F.split(text, "\n")
 
-    def parse(line: Column) -> Column:
+    def parse(line: Column, at: Column) -> Column:
         words = F.split(line, " ")
-        leaf = F.when(F.trim(line) != "", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
-        return F.struct(leaf.alias("leaf"), F.when(leaf.isNotNull(), F.xxhash64(leaf, line)).alias("template"), line.alias("line"),
+        leaf = _leaf(line, words)
+        has_field = line.contains(FIELD)
+        fixed = F.size(F.filter(words, lambda w: (w != FIELD) & (w != "")))
+        telling = (fixed >= LEAST_FIXED) & (2 * fixed >= F.size(words))
+        return F.struct(leaf.alias("leaf"),
+                        _template(leaf, F.when(has_field & ~telling, F.get(lines, at)).otherwise(line)).alias("template"),
+                        (has_field & telling & (fixed < TELLING_WORDS)).alias("weak"), F.length(line).cast("long").alias("size"),
                         F.array(F.xxhash64(F.lit(0), F.slice(words, 1, END_WORDS)),
                                 F.xxhash64(F.lit(1), F.slice(words, F.greatest(F.size(words) - END_WORDS + 1, F.lit(1)), END_WORDS))).alias("ends"))
 
-    return F.transform(F.split(F.regexp_replace(text, VARIABLE, "<*>"), "\n"), parse)
+    return F.transform(_masked_lines(text), parse)
 
 
-def merged_templates(places: DataFrame, least_docs: int) -> DataFrame:
-    """(template, merged): the common template of lines (leaf, template, line) that differ in a few places.
+def merged_templates(texts: DataFrame, parsed: DataFrame, least_docs: int) -> DataFrame:
+    """(template, merged): the common template of lines that differ in a few places.
 
-    Groups of fewer than ``least_docs`` lines are left out.
+    A word of a line is fixed if as many lines of its leaf have it in that place as have most of the
+    line's words.  One count of words by leaf and place thus finds the fields of all templates of a leaf.
     """
-    several = (places.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("low"), F.max("template").alias("high"))
-               .where((F.col("n") >= least_docs) & (F.col("low") < F.col("high"))))
-    lines = stored(places.join(several.select("leaf"), "leaf").groupBy(F.col("leaf").alias("node"), "template")
-                   .agg(F.any_value("line").alias("line"), F.count("*").alias("n"))
-                   .select("node", "template", F.split("line", " ").alias("words"), "n"))
-    found = [lines.select("template", F.col("node").alias("merged")).limit(0)]
-    while not lines.isEmpty():
-        kinds = (lines.select("node", F.posexplode("words").alias("at", "word")).distinct()
-                 .groupBy("node", "at").agg(F.count("*").alias("kinds")))
-        varied = F.when(F.col("kinds") > 1, F.struct("kinds", "at"))
-        nodes = kinds.groupBy("node").agg((F.count_if(F.col("kinds") == 1) >= FIXED_SHARE * F.count("*")).alias("agree"),
-                                          F.min(varied)["at"].alias("split"))
-        lines = stored(lines.join(nodes, "node"))
-        found.append(lines.where("agree").select("template", F.col("node").alias("merged")))
-        rest = lines.where("NOT agree").select(F.xxhash64("node", "split", F.get("words", F.col("split"))).alias("node"), "template", "words", "n")
-        several = rest.groupBy("node").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where((F.col("kinds") > 1) & (F.col("n") >= least_docs))
-        lines = stored(rest.join(several.select("node"), "node"))
-    return reduce(DataFrame.union, found)
+    several = (parsed.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("low"), F.max("template").alias("high"))
+               .where((F.col("n") >= least_docs) & (F.col("low") < F.col("high"))).select("leaf"))
+
+    def hashed(line: Column) -> Column:
+        words = F.split(line, " ")
+        leaf = _leaf(line, words)
+        return F.struct(leaf.alias("leaf"), _template(leaf, line).alias("template"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+
+    lines = stored(texts.select(F.explode(F.transform(_masked_lines(F.col("text")), hashed)).alias("line")).select("line.*")
+                   .join(several, "leaf", "left_semi").dropDuplicates(["template"]))
+    placed = lines.select("leaf", "template", F.posexplode("words").alias("at", "word"))
+    common = placed.groupBy("leaf", "at", "word").agg(F.count("*").alias("n"))
+    counted = (placed.join(common, ["leaf", "at", "word"]).groupBy("leaf", "template")
+               .agg(F.array_sort(F.collect_list(F.struct("at", "word", "n"))).alias("words")))
+    most = F.get(F.array_sort(F.transform("words", lambda w: -w["n"])), F.ceil(FIXED_SHARE * F.size("words")).cast("int") - 1)
+    fixed = F.size(F.filter("words", lambda w: (w["n"] >= -F.col("most")) & (w["word"] != F.xxhash64(F.lit(FIELD)))))
+    known = F.transform("words", lambda w: F.when(w["n"] >= -F.col("most"), w["word"]))
+    return (counted.withColumn("most", most)
+            .where((F.col("most") <= -least_docs) & F.exists("words", lambda w: w["n"] < -F.col("most")) & (fixed >= TELLING_WORDS))
+            .select("template", F.xxhash64("leaf", F.transform(known, lambda w: F.coalesce(w, F.lit(0)))).alias("merged")))
 
 
 def text_families(ends: DataFrame) -> DataFrame:
@@ -99,24 +124,29 @@ def text_families(ends: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_column: str = "text") -> DataFrame:
-    """``docs`` with boilerplate lines cut from the text, and the column ``n_dropped``.
+    """``docs`` with boilerplate lines cut from the text, and the column ``n_dropped`` (replaced if present).
 
-    A line that isn't blank goes if its template stands in texts of ``least_docs`` families or
-    more.  All rows and other columns stay; a text may become empty.  NULL texts stay
-    NULL; equal texts count once and get equal results.
+    A line that isn't blank goes if it stands in texts of ``least_docs`` families or more, but for
+    numbers in it, or if its template does in twice as many.  All rows and other columns stay; a text
+    may become empty.  NULL texts stay NULL; equal texts count once and get equal results.
     """
     key = F.xxhash64(F.col(text_column))
-    parsed = stored(docs.select(key.alias("key"), F.posexplode(parsed_lines(F.col(text_column))).alias("at", "line"))
-                    .select("key", "at", "line.*", F.length("line.line").cast("long").alias("size")).where("template IS NOT NULL"))
-    places = stored(parsed.select("key", "at", "template").join(merged_templates(parsed, least_docs), "template", "left")
-                    .select("key", "at", F.coalesce("merged", "template").alias("template")))
+    texts = docs.select(F.col(text_column).alias("text"))
+    parsed = stored(texts.select(F.xxhash64("text").alias("key"), F.posexplode(parsed_lines(F.col("text"))).alias("at", "line"))
+                    .select("key", "at", "line.*").where("leaf IS NOT NULL"))
+    places = parsed.select("key", "at", "template", "weak")
+    merged = merged_templates(texts, parsed, 2 * least_docs)
+    places = stored(places.unionByName(places.join(merged, "template").select(
+        "key", "at", F.col("merged").alias("template"), F.lit(True).alias("weak"))))
     ends = stored(parsed.select("key", F.explode("ends").alias("end"), "size").groupBy("key", "end").agg(F.max("size").alias("size")))
-    recurring = (places.select("key", "template").distinct().join(text_families(ends), "key", "left")
-                 .select("template", F.coalesce("family", "key").alias("family")).distinct()
-                 .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs))
-    cut = places.join(recurring, "template").groupBy(F.col("key").alias("_key")).agg(F.collect_set("at").alias("_cut"))
-    marked = docs.withColumn("_key", key).join(cut, "_key", "left")
-    kept = F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("_cut", at))
-    text = F.when(F.col("_cut").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    return marked.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns],
-                         F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).alias("n_dropped"))
+    recurring = (places.select("key", "template", "weak").distinct().join(text_families(ends), "key", "left")
+                 .select("template", "weak", F.coalesce("family", "key").alias("family")).distinct()
+                 .groupBy("template", "weak").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= F.when(F.col("weak"), 2 * least_docs).otherwise(least_docs)))
+    text_key, lines = free_name(docs, "text_key"), free_name(docs, "cut_lines")
+    cut = places.join(recurring, ["template", "weak"]).groupBy(F.col("key").alias(text_key)).agg(F.collect_set("at").alias(lines))
+    marked = docs.withColumn(text_key, key).join(cut, text_key, "left")
+    kept = F.filter(F.split(F.col(text_column), "\n"), lambda line, at: ~F.array_contains(lines, at))
+    text = F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
+    return marked.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "n_dropped"],
+                         F.when(F.col(lines).isNull(), 0).otherwise(F.size(lines)).alias("n_dropped"))

@@ -13,20 +13,23 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.llm.storage import stored
 from forumlens.llm.words import word_list
 from forumlens.session import pickle_package_by_value
 
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_DOCS = 2_000
+#: Lines of these documents that the chain is fitted on, at most, and words in one.
+TRAINING_CHAINS = 40_000
+CHAIN_WORDS = 200
 PREFIX_LETTERS = (4, 6)
 #: Texts that are tagged together.
 TEXTS_AT_ONCE = 500
@@ -101,33 +104,41 @@ def forward_backward(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarra
     return toxic.T, pairs.sum((1, 2)).reshape(2, 2)
 
 
-def fit_chain(chains: list[list[list[int]]], labels: list[np.ndarray], n_features: int,
-              rounds: int = 40) -> tuple[np.ndarray, float, np.ndarray]:
-    """Feature weights, bias and moves that make the labels likeliest (adaptive gradient steps).
+@dataclass
+class Chain:
+    """A line to learn from: its number of words, its known features by place, and its toxic places."""
 
-    A chain lists the feature numbers of each of its words.
-    """
-    lengths = np.array([len(c) for c in chains])
+    n: int
+    at: np.ndarray
+    feature: np.ndarray
+    toxic: np.ndarray
+
+
+def fit_chain(chains: list[Chain], n_features: int, rounds: int = 40) -> tuple[np.ndarray, float, np.ndarray]:
+    """Feature weights, bias and moves that make the labels likeliest (adaptive gradient steps)."""
+    lengths = np.array([c.n for c in chains])
     weights, bias, moves = np.zeros(n_features), -2.0, np.zeros((2, 2))
     groups = []
     for own in batches(lengths):
-        at = [(r, t, f) for r, i in enumerate(own) for t, fs in enumerate(chains[i]) for f in fs]
-        at = np.array(at or [(0, 0, 0)][:0], dtype=np.int64).reshape(-1, 3)
+        mine = [chains[i] for i in own]
+        row = np.repeat(np.arange(len(own)), [len(c.at) for c in mine])
+        at, feature = np.concatenate([c.at for c in mine]), np.concatenate([c.feature for c in mine])
         y = np.zeros((len(own), int(lengths[own].max())))
         seen = np.zeros((2, 2))
-        for r, i in enumerate(own):
-            y[r, :lengths[i]] = labels[i]
-            np.add.at(seen, (labels[i][:-1].astype(int), labels[i][1:].astype(int)), 1)
-        groups.append((at, y, seen, lengths[own]))
+        for r, c in enumerate(mine):
+            y[r, c.toxic] = 1
+            labels = y[r, :c.n].astype(int)
+            np.add.at(seen, (labels[:-1], labels[1:]), 1)
+        groups.append((row, at, feature, y, seen, lengths[own]))
     squares = [np.full(n_features, 1e-8), 1e-8, np.full((2, 2), 1e-8)]
     for _ in range(rounds):
         slopes = [-0.1 * weights, 0.0, -0.1 * moves]
-        for at, y, seen, n in groups:
+        for row, at, feature, y, seen, n in groups:
             evidence = np.full(y.shape, bias)
-            np.add.at(evidence, (at[:, 0], at[:, 1]), weights[at[:, 2]])
+            np.add.at(evidence, (row, at), weights[feature])
             toxic, expected = forward_backward(evidence, n, moves)
             gap = y - toxic
-            slopes[0] += np.bincount(at[:, 2], gap[at[:, 0], at[:, 1]], n_features)
+            slopes[0] += np.bincount(feature, gap[row, at], n_features)
             slopes[1] += gap.sum()
             slopes[2] += seen - expected
         squares = [s + g * g for s, g in zip(squares, slopes, strict=True)]
@@ -197,35 +208,62 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray
     return b
 
 
-def fit_on_texts(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
-    """Fit the chain and the document score on labelled texts; ``weight`` restores class shares."""
-    n = np.array([max(1, (toxic == 0).sum()), max(1, (toxic == 1).sum())])
-    shared: dict[bytes, bytes] = {}  # one object for each distinct word
-    documents = [[[shared.setdefault(w, w) for w in word_list(line)] for line in text.split("\n")] for text in texts]
-    features = {w: word_features(w) for w in {w for lines in documents for line in lines for w in line}}
-    seen = [Counter(), Counter()]
-    for lines, y in zip(documents, toxic, strict=True):
-        seen[int(y)].update({f for w in {w for line in lines for w in line} for f in features[w]})
-    least = max(3, 0.005 * n[1])
-    odds = {f: math.log((c + 0.5) / (n[1] + 1)) - math.log((seen[0][f] + 0.5) / (n[0] + 1))
-            for f, c in seen[1].items() if c >= least}
-    known = {f: k for k, f in enumerate(sorted(f for f, v in odds.items() if v > 1.0))}
-    if not known:
-        share = weight[toxic == 1].sum() + 0.5, weight[toxic == 0].sum() + 1.5
-        return ToxicityModel({}, 0.0, np.zeros((2, 2)), np.array([math.log(share[0] / share[1]), 0.0, 0.0, 0.0]))
-    numbers = {w: [known[f] for f in fs if f in known] for w, fs in features.items()}
-    marked = {w for w, fs in features.items() if any(odds.get(f, 0.0) > 2.5 for f in fs)}
-    chains, labels = [], []
-    for lines, y in zip(documents, toxic, strict=True):
-        for line in lines:
-            if any(map(numbers.__getitem__, line)):
-                chains.append([numbers[w] for w in line])
-                labels.append(np.array([float(y == 1 and w in marked) for w in line]))
-    weights, bias, moves = fit_chain(chains, labels, len(known))
-    model = ToxicityModel({f: float(weights[k]) for f, k in known.items()}, bias, moves, np.zeros(4))
-    x = np.array([document_features(m, k) for m, k in tag(texts, model)])
-    model.document = fit_logistic(x, toxic.astype(float), weight)
-    return model
+def telling_features(texts: DataFrame, n: tuple[int, int]) -> dict[bytes, float]:
+    """Features that stand in at least 0.5 % of the toxic ``texts`` (text, toxic), far more often than in
+    clean ones, with the logarithm of that ratio.  ``n``: clean and toxic texts."""
+    def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
+                found = {f for w in set(word_list(text)) for f in word_features(w)}
+                yield pd.DataFrame({"feature": list(found), "toxic": toxic})
+
+    def share(count: Column, total: int) -> Column:
+        return F.log((count + 0.5) / F.lit(total + 1.0))
+
+    counts = (texts.select("text", "toxic").mapInPandas(features, "feature binary, toxic int").groupBy("feature")
+              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+              .where(F.col("bad") >= max(3, 0.005 * n[1])))
+    odds = counts.select("feature", (share(F.col("bad"), n[1]) - share(F.col("good"), n[0])).alias("odds")).where("odds > 1.0")
+    return {bytes(r["feature"]): r["odds"] for r in odds.collect()}
+
+
+def training_chains(texts: DataFrame, odds: dict[bytes, float], known: dict[bytes, int]) -> list[Chain]:
+    """Lines of ``texts`` with a known feature, at most TRAINING_CHAINS, chosen by a hash.
+
+    Longer lines are cut after every CHAIN_WORDS words.  The driver receives feature numbers only.
+    """
+    def lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers: dict[bytes, tuple[list[int], bool]] = {}
+        for frame in frames:
+            rows = []
+            for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
+                for line in (text or "").split("\n"):
+                    words = word_list(line)
+                    for start in range(0, len(words), CHAIN_WORDS):
+                        part = words[start:start + CHAIN_WORDS]
+                        for w in part:
+                            if w not in numbers:
+                                own = word_features(w)
+                                numbers[w] = [known[f] for f in own if f in known], any(odds.get(f, 0.0) > 2.5 for f in own)
+                        at = [(t, f) for t, w in enumerate(part) for f in numbers[w][0]]
+                        if at:
+                            bad = [t for t, w in enumerate(part) if toxic and numbers[w][1]]
+                            rows.append((b" ".join(part), len(part), [t for t, _ in at], [f for _, f in at], bad))
+            yield pd.DataFrame(rows, columns=["line", "n", "at", "feature", "toxic"])
+
+    found = texts.select("text", "toxic").mapInPandas(lines, "line binary, n int, at array<int>, feature array<int>, toxic array<int>")
+    chosen = found.select(F.xxhash64("line", "toxic").alias("chance"), "n", "at", "feature", "toxic").orderBy("chance").limit(TRAINING_CHAINS)
+    return [Chain(r.n, np.array(r.at, np.int64), np.array(r.feature, np.int64), np.array(r.toxic, np.int64))
+            for r in chosen.drop("chance").toPandas().itertuples(index=False)]
+
+
+def document_rows(texts: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """What the document score sees of each text, with its label."""
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            seen = [document_features(*found) for found in tag(list(frame["text"]), model)]
+            yield pd.DataFrame({"toxic": frame["toxic"], "seen": seen})
+    return texts.select("text", "toxic").mapInPandas(rows, "toxic int, seen array<double>").toPandas()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel:
@@ -234,17 +272,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINI
     At most ``training_docs`` documents of each class are used, chosen by a hash of the id;
     the class shares count over all labels.  NULL ids and labels are skipped, and an id that is
     labelled both ways counts as toxic.  Without toxic labels every document scores low.
+    Texts stay in the tasks: the driver sees counts, feature numbers and four figures a document.
     """
+    pickle_package_by_value()
     labels = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
-              .agg(F.max("toxic").alias("toxic")))
+              .agg(F.max("toxic").cast("int").alias("toxic")))
     shares = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chosen = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
               for y in (0, 1)]
     one_each = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    rows = one_each.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").toPandas()
+    texts = stored(one_each.groupBy("doc_id", "toxic").agg(F.coalesce(F.min("text"), F.lit("")).alias("text")))
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    odds = telling_features(texts, (sizes.get(0, 0), sizes.get(1, 0)))
+    if not odds:
+        ratio = (shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 1.5)
+        return ToxicityModel({}, 0.0, np.zeros((2, 2)), np.array([math.log(ratio), 0.0, 0.0, 0.0]))
+    known = {f: k for k, f in enumerate(sorted(odds))}
+    weights, bias, moves = fit_chain(training_chains(texts, odds, known), len(known))
+    model = ToxicityModel({f: float(weights[k]) for f, k in known.items()}, bias, moves, np.zeros(4))
+    rows = document_rows(texts, model)
     toxic = rows["toxic"].to_numpy(dtype=int)
-    weight = np.array([shares.get(y, 0) / max(1, (toxic == y).sum()) for y in (0, 1)])[toxic] if len(rows) else np.empty(0)
-    return fit_on_texts([t or "" for t in rows["text"]], toxic, weight)
+    weight = np.array([shares.get(y, 0) / max(1, sizes.get(y, 0)) for y in (0, 1)])[toxic]
+    model.document = fit_logistic(np.stack(rows["seen"].to_numpy()), toxic.astype(float), weight)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
