@@ -90,42 +90,47 @@ def append_leaves(leaves: Iterable[str], whole: bool, levels: int = BLOCK_LEVELS
     return subtrees[0][1], witness
 
 
-def numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
-    """``rows`` with their place ``at`` (from 0) in the ``order`` of their ``tree``, NULLs first.
+def dealt(rows: DataFrame, tree: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in the ``order`` of their ``tree``, dealt to parts by ranges, and what each part begins with.
 
-    Rows are dealt by ranges, so that one large tree is spread over all tasks; each task's rows are
-    then counted on from those of the tasks before it.
+    One large tree is thus spread over all tasks.  A part's rows are counted on from those of the parts
+    before it: the second table (_tree, _part, first, before, size) has one row for each tree in a part.
     """
     placed = stored(rows.repartitionByRange(tree, *order).sortWithinPartitions(tree, *order)
                     .withColumn("row", F.monotonically_increasing_id()))
     placed = placed.withColumn("part", F.shiftright("row", 33))
     parts = placed.groupBy(F.col(tree).alias("_tree"), F.col("part").alias("_part")).agg(
         F.min("row").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy("_tree").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    same = F.col(tree).eqNullSafe(F.col("_tree")) & (F.col("part") == F.col("_part"))
-    return (placed.join(parts, same).withColumn("at", F.col("row") - F.col("first") + F.col("before"))
-            .select(*rows.columns, "at"))
+    of_tree = Window.partitionBy("_tree")
+    earlier = F.sum("n").over(of_tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    return placed, parts.select("_tree", "_part", "first", F.coalesce(earlier, F.lit(0)).alias("before"),
+                                F.sum("n").over(of_tree).alias("size"))
+
+
+def numbered(placed: DataFrame, parts: DataFrame, tree: str, part_tree: str = "_tree") -> DataFrame:
+    """Adds to the rows of :func:`dealt` their place ``at`` (from 0) in their tree, and its ``size``."""
+    same = F.col(tree).eqNullSafe(F.col(part_tree)) & (F.col("part") == F.col("_part"))
+    return placed.join(parts, same).withColumn("at", F.col("row") - F.col("first") + F.col("before"))
 
 
 def _in_blocks(nodes: DataFrame, levels: int) -> DataFrame:
     """Nodes with their block, and whether it is the only one of its tree."""
-    sizes = nodes.groupBy("tree").agg((F.count("*") <= 2 ** levels).alias("whole"))
-    return nodes.join(sizes, "tree").withColumn("block", F.shiftright("at", levels))
+    return nodes.withColumn("whole", F.col("size") <= 2 ** levels).withColumn("block", F.shiftright("at", levels))
 
 
-def climb(leaves: DataFrame, levels: int = BLOCK_LEVELS) -> tuple[list[DataFrame], DataFrame]:
-    """Trees over ``leaves`` (tree, at, digest, ...): the nodes of each block level, and (tree, digest) of the roots."""
+def climb(leaves: DataFrame, largest: int, levels: int = BLOCK_LEVELS) -> tuple[list[DataFrame], DataFrame]:
+    """Trees over ``leaves`` (tree, at, size, digest, ...), of at most ``largest`` each: the nodes of each
+    block level, and (tree, digest) of the roots."""
     def root(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("at")
         top, _ = append_leaves(frame["digest"], bool(frame["whole"].iloc[0]), levels)
-        return pd.DataFrame({"tree": frame["tree"].iloc[:1], "at": frame["block"].iloc[:1], "digest": [top]})
+        return pd.DataFrame({"tree": frame["tree"].iloc[:1], "at": frame["block"].iloc[:1],
+                             "size": -(-frame["size"].iloc[:1] // 2 ** levels), "digest": [top]})
 
-    largest = leaves.groupBy("tree").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
     floors = [_in_blocks(leaves, levels)]
     while True:
-        slim = floors[-1].select("tree", "at", "digest", "whole", "block")
-        roots = stored(slim.groupBy("tree", "block").applyInPandas(root, "tree long, at long, digest string"))
+        slim = floors[-1].select("tree", "at", "size", "digest", "whole", "block")
+        roots = stored(slim.groupBy("tree", "block").applyInPandas(root, "tree long, at long, size long, digest string"))
         if largest <= 2 ** levels:
             return floors, roots.select("tree", "digest")
         largest = -(-largest // 2 ** levels)
@@ -139,7 +144,7 @@ def descend(floors: list[DataFrame], above: DataFrame, levels: int = BLOCK_LEVEL
     """
     above = above.withColumn("at", F.lit(0).cast("long"))
     for floor in reversed(floors):
-        kept = floor.drop("whole", "block")
+        kept = floor.drop("size", "whole", "block")
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
         blocks = above.select("tree", F.col("at").alias("block"), "subroot", "root", "witness")
         above = floor.groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInPandas(
@@ -171,13 +176,17 @@ def dataset_manifest(docs: DataFrame, columns: list[str], group_column: str = "l
     names = [f"kept_{k}" for k in range(len(carried))]
     rows = docs.select(F.col(group_column).alias("group_name"), F.col(id_column).cast("long").alias("id"),
                        row_digest(*columns).alias("digest"), *[c.alias(n) for n, c in zip(names, carried.values(), strict=True)])
-    rows = numbered(rows, "group_name", ["id", "digest"])
-    groups = stored(numbered(rows.select("group_name").distinct().withColumn("all", F.lit(0)), "all", ["group_name"])
-                    .select(F.col("group_name").alias("_name"), F.col("at").alias("tree")))
-    leaves = (rows.join(groups, F.col("group_name").eqNullSafe(F.col("_name")))
-              .select("tree", "at", "digest", "id", *names))
-    floors, subroots = climb(leaves, levels)
-    top_floors, top = climb(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), "digest"), levels)
+    placed, parts = dealt(rows, "group_name", ["id", "digest"])
+    names_placed, name_parts = dealt(parts.select("_tree").distinct().withColumn("all", F.lit("")), "all", ["_tree"])
+    groups = stored(numbered(names_placed, name_parts.withColumnRenamed("_tree", "_all"), "all", "_all")
+                    .select(F.col("_tree").alias("_name"), F.col("at").alias("tree"), F.col("size").alias("groups")))
+    parts = stored(parts.join(groups, F.col("_tree").eqNullSafe(F.col("_name"))))
+    largest = parts.agg(F.max("size"), F.max("groups")).first()
+    leaves = numbered(placed, parts, "group_name").select("tree", "at", "size", "digest", "id", *names)
+    floors, subroots = climb(leaves, largest[0] or 0, levels)
+    named = subroots.join(groups, "tree").select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"),
+                                                 F.col("groups").alias("size"), "digest")
+    top_floors, top = climb(named, largest[1] or 0, levels)
     above = top.select("tree", F.lit("").alias("subroot"), F.col("digest").alias("root"), F.array().cast("array<string>").alias("witness"))
     groups_up = descend(top_floors, above, levels).select(
         F.col("at").alias("tree"), F.col("digest").alias("subroot"), "root", "witness")

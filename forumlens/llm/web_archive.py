@@ -37,6 +37,8 @@ ARCHIVE_BYTES = 1_000_000_000
 BLOCK_LINES = 3_000
 #: Blocks grow with the index, so that the directory never holds more entries than this.
 DIRECTORY_ENTRIES = 100_000
+#: Compressed bytes of records that one task reads.
+TASK_BYTES = 64_000_000
 #: Payload bytes that a task hands over at once.
 BATCH_BYTES = 8_000_000
 
@@ -215,8 +217,11 @@ def read_records(folder: str, captures: DataFrame) -> DataFrame:
         if rows:
             yield _records(rows)
 
-    places = captures.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
+    places = stored(captures.select("file", "offset", "length"))
+    size = places.agg(F.sum("length")).first()[0] or 0
+    # A place is a few bytes but leads to many: the tasks follow from what they will read.
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
 
 
 def _records(rows: list[dict]) -> pd.DataFrame:
