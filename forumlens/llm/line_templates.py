@@ -16,10 +16,13 @@ compared by how they begin and end here, as edits may add or remove words betwee
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.storage import free_name, stored
+from forumlens.operators.common import broadcast_if_small
 
 LEADING_WORDS = 3
 LEAST_DOCS = 3
@@ -37,36 +40,40 @@ VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 FIELD = "<*>"
 
 
-def _masked_lines(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, VARIABLE, FIELD), "\n")
-
+def masked(line: Column) -> Column:
+    """``line`` with a field for each word that holds a digit."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE, FIELD)).otherwise(line)
 
-def _leaf(line: Column, words: Column) -> Column:
-    return F.when(F.trim(line) != "", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
 
+def split_lines(texts: DataFrame) -> DataFrame:
+    """(key, at, raw, line, leaf): the lines of ``texts`` (text) that aren't blank, as they stand and masked."""
+    line = F.col("line")
+    n_words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return (texts.select(F.xxhash64("text").alias("key"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+            .where(F.trim("raw") != "").withColumn("line", masked(F.col("raw")))
+            .withColumn("leaf", F.xxhash64(n_words, F.substring_index(line, " ", LEADING_WORDS))))
 
-def _template(leaf: Column, line: Column) -> Column:
-    return F.xxhash64(leaf, line)
 
+def parsed_lines(texts: DataFrame) -> DataFrame:
+    """(key, at, leaf, template, weak, size, ends): each line's place in the tree, without its text.
 
-def parsed_lines(text: Column) -> Column:
-    """For each line of ``text``: its leaf (NULL for a blank line), its template, whether that is ``weak``
-    (known by few fixed words), its length, and hashes of its ends."""
-    lines = F.split(text, "\n")
+    ``weak`` templates are known by few fixed words, ``size`` is the length of the line, and ``ends`` are hashes
+    of its first and last words.
+    """
+    line, has_field = F.col("line"), F.contains("line", F.lit(FIELD))
+    words = F.split(line, " ")
+    fixed = F.when(has_field, F.size(F.filter(words, lambda w: (w != FIELD) & (w != ""))))
+    telling = (fixed >= LEAST_FIXED) & (2 * fixed >= F.size(words))
+    return split_lines(texts).select(
+        "key", "at", "leaf", F.xxhash64("leaf", F.when(has_field & ~telling, F.col("raw")).otherwise(line)).alias("template"),
+        F.when(has_field, telling & (fixed < TELLING_WORDS)).otherwise(False).alias("weak"), F.length(line).cast("long").alias("size"),
+        F.array(F.xxhash64(F.lit(0), F.substring_index(line, " ", END_WORDS)),
+                F.xxhash64(F.lit(1), F.substring_index(line, " ", -END_WORDS))).alias("ends"))
 
-    def parse(line: Column, at: Column) -> Column:
-        words = F.split(line, " ")
-        leaf = _leaf(line, words)
-        has_field = line.contains(FIELD)
-        fixed = F.size(F.filter(words, lambda w: (w != FIELD) & (w != "")))
-        telling = (fixed >= LEAST_FIXED) & (2 * fixed >= F.size(words))
-        return F.struct(leaf.alias("leaf"),
-                        _template(leaf, F.when(has_field & ~telling, F.get(lines, at)).otherwise(line)).alias("template"),
-                        (has_field & telling & (fixed < TELLING_WORDS)).alias("weak"), F.length(line).cast("long").alias("size"),
-                        F.array(F.xxhash64(F.lit(0), F.slice(words, 1, END_WORDS)),
-                                F.xxhash64(F.lit(1), F.slice(words, F.greatest(F.size(words) - END_WORDS + 1, F.lit(1)), END_WORDS))).alias("ends"))
 
-    return F.transform(_masked_lines(text), parse)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` has it in a loop over an array."""
+    return F.transform(F.array(value), use)[0]
 
 
 def merged_templates(texts: DataFrame, parsed: DataFrame, least_docs: int) -> DataFrame:
@@ -75,26 +82,24 @@ def merged_templates(texts: DataFrame, parsed: DataFrame, least_docs: int) -> Da
     A word of a line is fixed if as many lines of its leaf have it in that place as have most of the
     line's words.  One count of words by leaf and place thus finds the fields of all templates of a leaf.
     """
-    several = (parsed.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("low"), F.max("template").alias("high"))
-               .where((F.col("n") >= least_docs) & (F.col("low") < F.col("high"))).select("leaf"))
-
-    def hashed(line: Column) -> Column:
-        words = F.split(line, " ")
-        leaf = _leaf(line, words)
-        return F.struct(leaf.alias("leaf"), _template(leaf, line).alias("template"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-
-    lines = stored(texts.select(F.explode(F.transform(_masked_lines(F.col("text")), hashed)).alias("line")).select("line.*")
-                   .join(several, "leaf", "left_semi").dropDuplicates(["template"]))
+    several = stored(parsed.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("low"), F.max("template").alias("high"))
+                     .where((F.col("n") >= least_docs) & (F.col("low") < F.col("high"))).select("leaf"))
+    lines = stored(split_lines(texts).join(broadcast_if_small(several), "leaf", "left_semi")
+                   .select("leaf", F.xxhash64("leaf", "line").alias("template"),
+                           F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words")).dropDuplicates(["template"]))
     placed = lines.select("leaf", "template", F.posexplode("words").alias("at", "word"))
     common = placed.groupBy("leaf", "at", "word").agg(F.count("*").alias("n"))
     counted = (placed.join(common, ["leaf", "at", "word"]).groupBy("leaf", "template")
                .agg(F.array_sort(F.collect_list(F.struct("at", "word", "n"))).alias("words")))
-    most = F.get(F.array_sort(F.transform("words", lambda w: -w["n"])), F.ceil(FIXED_SHARE * F.size("words")).cast("int") - 1)
-    fixed = F.size(F.filter("words", lambda w: (w["n"] >= -F.col("most")) & (w["word"] != F.xxhash64(F.lit(FIELD)))))
-    known = F.transform("words", lambda w: F.when(w["n"] >= -F.col("most"), w["word"]))
-    return (counted.withColumn("most", most)
-            .where((F.col("most") <= -least_docs) & F.exists("words", lambda w: w["n"] < -F.col("most")) & (fixed >= TELLING_WORDS))
-            .select("template", F.xxhash64("leaf", F.transform(known, lambda w: F.coalesce(w, F.lit(0)))).alias("merged")))
+    counts = F.reverse(F.array_sort(F.transform("words", lambda w: w["n"])))
+    most = F.get(counts, F.ceil(FIXED_SHARE * F.size("words")).cast("int") - 1)
+    # The hash of each fixed word in its place, 0 for a field.
+    known = once(most, lambda m: F.when(m >= least_docs, F.transform(
+        "words", lambda w: F.when((w["n"] >= m) & (w["word"] != F.xxhash64(F.lit(FIELD))), w["word"]).otherwise(0))))
+    found = counted.select("leaf", "template", known.alias("known"), F.size("words").alias("n")).where("known IS NOT NULL")
+    fixed = F.size(F.array_remove("known", F.lit(0).cast("long")))
+    return (found.withColumn("fixed", fixed).where((F.col("fixed") < F.col("n")) & (F.col("fixed") >= TELLING_WORDS))
+            .select("template", F.xxhash64("leaf", "known").alias("merged")))
 
 
 def text_families(ends: DataFrame) -> DataFrame:
@@ -113,9 +118,9 @@ def text_families(ends: DataFrame) -> DataFrame:
         (seen["size"] + x["size"]).alias("size"),
         F.coalesce(seen["n"], F.when(seen["size"] + x["size"] > OWN_SHARE * F.col("total"), x["n"])).alias("n")))["n"]
     # Other lines of the copies stand in about as many texts; some copies lack one or the other.
-    alike = F.filter("shared", lambda x: (x["n"] >= F.col("spread")) & (x["n"] * (1 - OWN_SHARE) <= F.col("spread")))
-    marks = stored(shared.withColumn("spread", spread).where("spread > 1")
-                   .select("key", F.array_min(F.transform(alike, lambda x: x["end"])).alias("mark"), F.col("shared.end").alias("ends")))
+    mark = once(F.struct(spread.alias("n"), F.col("shared")), lambda text: F.when(text["n"] > 1, F.array_min(F.transform(
+        F.filter(text["shared"], lambda x: (x["n"] >= text["n"]) & (x["n"] * (1 - OWN_SHARE) <= text["n"])), lambda x: x["end"]))))
+    marks = stored(shared.select("key", mark.alias("mark"), F.col("shared.end").alias("ends")).where("mark IS NOT NULL"))
     # Copies that lack the line by which the others are known have another one, which the others hold too.
     same = (marks.select("mark", F.explode("ends").alias("end")).groupBy("end", "mark").agg(F.count("*").alias("n"))
             .join(marks.select(F.col("mark").alias("end")).distinct(), "end", "left_semi")
@@ -132,8 +137,7 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = LEAST_DOCS, text_col
     """
     key = F.xxhash64(F.col(text_column))
     texts = docs.select(F.col(text_column).alias("text"))
-    parsed = stored(texts.select(F.xxhash64("text").alias("key"), F.posexplode(parsed_lines(F.col("text"))).alias("at", "line"))
-                    .select("key", "at", "line.*").where("leaf IS NOT NULL"))
+    parsed = stored(parsed_lines(texts))
     places = parsed.select("key", "at", "template", "weak")
     merged = merged_templates(texts, parsed, 2 * least_docs)
     places = stored(places.unionByName(places.join(merged, "template").select(
