@@ -151,15 +151,15 @@ def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "score_change_feed")
     run_to_end(feeds.score_change_feed(log_stream(spark, data_dir), f"{work}/feed", f"{work}/checkpoint",
                                        available_now=True))
-    return spark.read.schema(feeds.SCORE_CHANGE_SCHEMA).parquet(f"{work}/feed")
+    return feeds.score_changes(spark, f"{work}/feed")
 
 
 def message_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic and UTC hour of production time, from a streaming count."""
     work = run_dir(spark, "message_rate_per_hour")
-    stream = message_log.readlog_stream(spark, data_dir, glob=LOG_GLOB)
-    run_to_end(feeds.message_rate_per_hour(stream, f"{work}/updates", f"{work}/checkpoint", available_now=True))
-    return feeds.current_rates(spark, f"{work}/updates")
+    stream = message_log.read_log_stream(spark, data_dir, glob=LOG_GLOB)
+    run_to_end(feeds.message_rate_per_hour(stream, f"{work}/counts", f"{work}/checkpoint", available_now=True))
+    return feeds.current_rates(spark, f"{work}/counts")
 
 
 def trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,22 @@
-"""Streaming feeds over the message log: new posts, score changes, hourly rates, heavy hitters.
+"""Streaming feeds over the message log: new posts, score changes, hourly rates.
 
-Per-post feeds keep one small state per id in Spark's state store (checkpointed with the
-query), so an id is announced once and each score change is emitted once across batches
-and restarts.  The announcement feed is a plain streaming aggregate; the change feed needs
-the previous version of every message and runs a grouped pandas function with state.  Messages of one id are expected in log order across batches, as a topic
-partition delivers them; within a batch they are ordered by (offset, partition).
+Per-post feeds keep their state in Spark's state store (checkpointed with the query), as streaming
+aggregates inside the JVM.  The feed of new posts expects the messages of one id in log order across
+batches, as a topic partition delivers them.  Score changes and hourly rates correct themselves when
+messages arrive late, and count a message that is read again once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from forumlens.functions.time import utc_hour_start
 from forumlens.operators import messages as msg
-from forumlens.session import pickle_package_by_value
 from forumlens.streaming.runner import start
-
-pickle_package_by_value()
+from forumlens.streaming.seen import first_reads
 
 NEW_POST_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -42,26 +35,12 @@ SCORE_CHANGE_SCHEMA = T.StructType([
     T.StructField("score", T.StringType()),
 ])
 
-_SCORE_STATE = T.StructType([
-    T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("score", T.StringType()),
-])
-
 
 def accepted_stream(messages: DataFrame) -> DataFrame:
     """Accepted post messages of a log stream (decoding and validation are stateless)."""
     return msg.accepted_posts(msg.validate_posts(msg.decode_posts(msg.topic_messages(messages))))
 
 
-def _versions(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """All rows of one id in this batch, each position once, in (offset, partition) order."""
-    frames = list(pdfs)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.drop_duplicates(["partition", "offset"]).sort_values(["offset", "partition"], kind="stable")
-    return rows
-
-
 def new_posts_feed(messages: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = "5 seconds",
                    available_now: bool = False) -> StreamingQuery:
     """Announce each post once, from its first accepted message, to ``sink_path``.
@@ -89,64 +68,53 @@ def new_posts_feed(messages: DataFrame, sink_path: str, checkpoint: str, trigger
                  available_now)
 
 
-def _score_changes(key, pdfs, state: GroupState):
-    rows = _versions(pdfs)
-    if state.exists:
-        last_offset, last_partition, last_score = state.get
-        newer = (rows["offset"] > last_offset) | ((rows["offset"] == last_offset) & (rows["partition"] > last_partition))
-        rows = rows[newer]
-    else:
-        last_score = None
-    if rows.empty:
-        return
-    scores = rows["score"].to_numpy(dtype=object)
-    previous = np.empty(len(scores), dtype=object)
-    previous[0] = last_score
-    previous[1:] = scores[:-1]
-    changed = np.array([p is not None and p != c for p, c in zip(previous, scores)], dtype=bool)
-    state.update((int(rows["offset"].iloc[-1]), int(rows["partition"].iloc[-1]), scores[-1]))
-    if changed.any():
-        out = rows[changed]
-        yield pd.DataFrame({"id": out["id"].to_numpy(), "partition": out["partition"].to_numpy(),
-                            "offset": out["offset"].to_numpy(), "previous_score": previous[changed],
-                            "score": scores[changed]})
-
-
 def score_change_feed(messages: DataFrame, sink_path: str, checkpoint: str, trigger: str | None = "5 seconds",
                       available_now: bool = False) -> StreamingQuery:
-    """Emit every accepted message whose score text differs from its post's previous version."""
-    changes = (accepted_stream(messages)
-               .select("id", "partition", "offset", "score")
-               .groupBy("id")
-               .applyInPandasWithState(_score_changes, SCORE_CHANGE_SCHEMA, _SCORE_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    return start(changes.writeStream.format("parquet").outputMode("append").option("path", sink_path),
-                 checkpoint, trigger, available_now)
+    """Report every accepted message whose score text differs from its post's previous version.
 
+    The state holds position and score of each version of a post, since a late one may fall between any
+    two.  Every batch writes all score changes of the posts that it touched to ``<sink_path>/batch=N``;
+    :func:`score_changes` reads the newest list of each post.
+    """
+    version = F.struct("offset", "partition", "score")
+    posts = accepted_stream(messages).groupBy("id").agg(F.array_sort(F.collect_set(version)).alias("versions"))
+    pairs = F.arrays_zip(F.slice("versions", 2, F.size("versions")).alias("now"),
+                         F.slice("versions", 1, F.size("versions") - 1).alias("before"))
+    changes = F.transform(F.filter(pairs, lambda p: p["now"]["score"] != p["before"]["score"]), lambda p: F.struct(
+        p["now"]["partition"].alias("partition"), p["now"]["offset"].alias("offset"),
+        p["before"]["score"].alias("previous_score"), p["now"]["score"].alias("score")))
 
-def message_rate_per_hour(messages: DataFrame, updates_path: str, checkpoint: str,
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.size("versions") > 1).select("id", changes.alias("changes"))
+         .write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}"))
+
+    return start(posts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger, available_now)
+
+
+def score_changes(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The score changes that :func:`score_change_feed` has found so far."""
+    fields = T.StructType(SCORE_CHANGE_SCHEMA.fields[1:])
+    schema = T.StructType([SCORE_CHANGE_SCHEMA["id"], T.StructField("changes", T.ArrayType(fields)), T.StructField("batch", T.LongType())])
+    newest = spark.read.schema(schema).parquet(sink_path).groupBy("id").agg(F.max_by("changes", "batch").alias("changes"))
+    return newest.select("id", F.inline("changes"))
+
+
+def message_rate_per_hour(messages: DataFrame, counts_path: str, checkpoint: str,
                           trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Count distinct messages per topic and UTC hour of log time, late messages included.
 
-    No watermark: a late message still updates its hour.  Every batch appends the windows
-    it changed, with its batch id, to ``updates_path``; the current count of a window is
-    its newest update (see :func:`current_rates`).
+    Every batch writes its own counts to ``<counts_path>/batch=N``; :func:`current_rates` adds them up.
+    ``<counts_path>-seen`` keeps what was read, so that a repeated read counts once.
     """
-    counts = (messages.dropDuplicates(["topic", "partition", "offset"])
-              .groupBy("topic", F.window("log_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("messages"))
-              .select("topic", F.col("w.start").alias("window_start"), "messages"))
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}"))
+        fresh = first_reads(batch.select("topic", "partition", "offset", "log_time"), f"{counts_path}-seen", batch_id)
+        (fresh.groupBy("topic", utc_hour_start(F.col("log_time")).alias("window_start")).agg(F.count("*").alias("messages"))
+         .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger,
-                 available_now)
+    return start(messages.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 
 
-def current_rates(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Latest count of every (topic, hour) from the update log of :func:`message_rate_per_hour`."""
-    updates = spark.read.parquet(updates_path)
-    return (updates.groupBy("topic", "window_start")
-            .agg(F.max_by("messages", "batch_id").alias("messages")))
+def current_rates(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Messages of every (topic, hour) that :func:`message_rate_per_hour` has counted so far."""
+    counts = spark.read.schema("topic string, window_start timestamp, messages long").parquet(f"{counts_path}/batch=*")
+    return counts.groupBy("topic", "window_start").agg(F.sum("messages").alias("messages"))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumlens.operators import messages as msg
 from forumlens.session import pickle_package_by_value
 from forumlens.streaming.runner import start
+from forumlens.streaming.seen import first_reads
 
 pickle_package_by_value()
 
@@ -77,10 +78,14 @@ def _previous(spark: SparkSession, summary_path: str, batch_id: int) -> DataFram
 def approx_top_authors_stream(messages: DataFrame, summary_path: str, checkpoint: str,
                               buckets: int = 16, capacity: int = 2000,
                               trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Maintain the heavy-hitter summary of accepted post messages per username."""
+    """Maintain the heavy-hitter summary of accepted post messages per username.
+
+    A message that is read again, in whatever batch, counts once; ``<summary_path>-seen`` keeps what was read.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        names = msg.accepted_posts(msg.validated_log(batch, columns=["username", "accepted"])).select("username")
+        accepted = msg.accepted_posts(msg.validate_posts(msg.decode_posts(msg.topic_messages(batch))))
+        names = first_reads(accepted.select("topic", "partition", "offset", "username"), f"{summary_path}-seen", batch_id)
         summary = merge_batch(spark, names, _previous(spark, summary_path, batch_id), buckets, capacity)
         summary.write.mode("overwrite").parquet(f"{summary_path}/batch={batch_id}")
 

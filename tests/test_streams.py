@@ -102,10 +102,28 @@ def test_feeds_over_several_batches(spark, mid_dir):
         run_to_end(feeds.score_change_feed(stream, f"{work}/chg", f"{work}/cp2", available_now=True))
     assert_matches_sql(spark.read.schema(feeds.NEW_POST_SCHEMA).parquet(f"{work}/new").select(*feeds.NEW_POST_SCHEMA.names),
                        streams_sql.NEW_POSTS_FEED_SQL, mid_dir, "new posts")
-    assert_matches_sql(spark.read.schema(feeds.SCORE_CHANGE_SCHEMA).parquet(f"{work}/chg"),
+    assert_matches_sql(feeds.score_changes(spark, f"{work}/chg"),
                        streams_sql.SCORE_CHANGE_FEED_SQL, mid_dir, "score changes")
 
 
+def test_feeds_are_right_whatever_arrives_late_or_twice(spark, mid_dir):
+    folder = _split_log(mid_dir, 4)
+    for at, k in enumerate((2, 0, 3, 1)):  # messages of one post arrive out of order
+        os.utime(f"{folder}/part-{k:03d}.parquet", (1_700_000_100 + at, 1_700_000_100 + at))
+    shutil.copy(f"{folder}/part-002.parquet", f"{folder}/part-009.parquet")  # and some once more
+    work = tempfile.mkdtemp(prefix="late-")
+    stream = message_log.read_post_stream(spark, folder, max_files_per_trigger=1)
+    whole_log = message_log.read_log_stream(spark, folder, max_files_per_trigger=1)
+    run_to_end(feeds.score_change_feed(stream, f"{work}/chg", f"{work}/cp1", available_now=True))
+    run_to_end(feeds.message_rate_per_hour(whole_log, f"{work}/rate", f"{work}/cp2", available_now=True))
+    run_to_end(heavy_hitters.approx_top_authors_stream(stream, f"{work}/s", f"{work}/cp3", available_now=True))
+    assert_matches_sql(feeds.score_changes(spark, f"{work}/chg"), streams_sql.SCORE_CHANGE_FEED_SQL, mid_dir, "changes")
+    assert_matches_sql(feeds.current_rates(spark, f"{work}/rate"), streams_sql.MESSAGE_RATE_PER_HOUR_SQL, mid_dir, "rates")
+    counts = {r.username: r.messages for r in heavy_hitters.heavy_hitters(spark, f"{work}/s").collect()}
+    exact = dict(duck(mid_dir).execute(post_sql.with_posts("SELECT username, count(*) FROM acc GROUP BY 1")).fetchall())
+    assert counts and all(exact[name] == n for name, n in counts.items())
+
+
 def test_heavy_hitters_meet_their_bounds(spark, mid_dir):
     folder = _split_log(mid_dir, 3)
     work = tempfile.mkdtemp(prefix="hh-")
