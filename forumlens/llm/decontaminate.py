@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.llm.storage import free_name
 from forumlens.llm.words import word_array
 
 #: Windows that one pass over the documents looks for; the table of a pass is broadcast.
@@ -100,7 +101,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_column
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text holds a window of ``items``; all columns stay."""
+    """``docs`` without the rows whose text holds a window of ``items``; all columns stay.
+
+    NULL and empty texts stay, and repeated rows stay or go together.
+    """
+    key = free_name(docs, "text_key")
     bad = find_passages(docs.select(F.lit(0).alias("doc_id"), text_column), items, window, text_column=text_column)
-    bad = bad.where("n_hit > 0").select(F.col("text_key").alias("_bad_text")).distinct()
-    return docs.join(bad, F.md5(F.coalesce(docs[text_column], F.lit(""))) == F.col("_bad_text"), "left_anti")
+    bad = bad.where("n_hit > 0").select(F.col("text_key").alias(key)).distinct()
+    return docs.join(bad, F.md5(F.coalesce(docs[text_column], F.lit(""))) == F.col(key), "left_anti")

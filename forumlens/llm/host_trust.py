@@ -18,7 +18,9 @@ from forumlens.llm.storage import stored
 from forumlens.llm.words import lower_ascii
 
 #: Share of a host's rank that its links pass on, and the share of all rank left to pass at the end.
-DAMPING, REMAINDER = 0.5, 1e-3
+DAMPING = 0.5
+#: Ranks are summed up to this remainder at least; then until no verdict depends on what is left.
+REMAINDER, ROUNDING = 1e-3, 1e-12
 LINK = r"""(?i:href)\s*=\s*["']?[A-Za-z][A-Za-z0-9+.-]*://([^/?#"'<>\s]+)"""
 
 
@@ -89,18 +91,29 @@ def host_trust(pages: DataFrame) -> DataFrame:
     seeds = pages.where("verdict IS NOT NULL AND host != ''").groupBy(F.col("verdict").alias("kind"), "host").count()
     sizes = seeds.groupBy("kind").agg(F.sum("count").alias("all"))
     start = stored(seeds.join(F.broadcast(sizes), "kind").select("kind", "host", (F.col("count") / F.col("all")).alias("rank")))
-    ranks, moving, left, turn = [start], start, 1.0, 0
+    ranks, moving, left = [start], start, 1.0
     # Each turn passes on what the last one brought, so the sum of all turns is the rank.
-    while left > REMAINDER:
-        moving = (moving.join(edges, ["kind", "host"]).groupBy("kind", F.col("dst").alias("host"))
-                  .agg((DAMPING * F.sum(F.col("rank") * F.col("share"))).alias("rank")))
-        left, turn = left * DAMPING, turn + 1
-        moving = stored(moving)
+    while True:
+        moving = stored(moving.join(edges, ["kind", "host"]).groupBy("kind", F.col("dst").alias("host"))
+                        .agg((DAMPING * F.sum(F.col("rank") * F.col("share"))).alias("rank")))
+        left *= DAMPING
         if moving.isEmpty():
             break
+        seen = reduce(DataFrame.union, ranks)
         ranks.append(moving)
+        if left <= REMAINDER and moving.join(seen.select("kind", "host").distinct(), ["kind", "host"], "left_anti").isEmpty():
+            # No turn reaches another host any more.  Can what is left change a verdict?
+            open_ones = summed_ranks(ranks).where((F.col("trust") > 0) & (F.col("distrust") > 0)
+                                                  & (F.abs(F.col("trust") - F.col("distrust")) <= left))
+            if left <= ROUNDING or open_ones.isEmpty():
+                break
+    return summed_ranks(ranks)
+
+
+def summed_ranks(turns: list[DataFrame]) -> DataFrame:
+    """(host, trust, distrust) from the (kind, host, rank) of all turns."""
     rank = {k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)) for k in ("allow", "block")}
-    return (reduce(DataFrame.union, ranks).groupBy("host")
+    return (reduce(DataFrame.union, turns).groupBy("host")
             .agg(rank["allow"].alias("trust"), rank["block"].alias("distrust")))
 
 

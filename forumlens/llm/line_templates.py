@@ -16,11 +16,10 @@ compared by how they begin and end here, as edits may add or remove words betwee
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.llm.spans import once
 from forumlens.llm.storage import free_name, stored
 from forumlens.operators.common import broadcast_if_small
 
@@ -71,11 +70,6 @@ def parsed_lines(texts: DataFrame) -> DataFrame:
                 F.xxhash64(F.lit(1), F.substring_index(line, " ", -END_WORDS))).alias("ends"))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` has it in a loop over an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def merged_templates(texts: DataFrame, parsed: DataFrame, least_docs: int) -> DataFrame:
     """(template, merged): the common template of lines that differ in a few places.
 

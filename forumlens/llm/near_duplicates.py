@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.llm.storage import stored
+from forumlens.llm.storage import free_name, stored
 from forumlens.llm.words import WORD_TABLE
 from forumlens.session import pickle_package_by_value
 
@@ -131,6 +131,9 @@ def shingle_keys(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], np.diff(np.append(new, len(keys)))
 
 
+BUCKET_BITS = 20
+
+
 @dataclass
 class ShingleWeights:
     """Rarity of shingles: from 1 for one in every document to 2 for one in few."""
@@ -150,34 +153,44 @@ class ShingleWeights:
 def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> ShingleWeights:
     """Weights of all shingles that at least ``share`` of the documents hold, by exact counts.
 
-    Such a shingle reaches the share in at least one chunk of documents, so the first pass
-    gathers those that do and the second counts them everywhere.  Their number is at most the
-    mean number of shingles of a document divided by ``share``.
+    The first pass counts shingles by 2^20 buckets of their hash, the second each shingle of the buckets
+    that reach the share.  At most as many buckets and shingles do as the mean number of shingles of a
+    document divided by ``share``, so what the driver receives doesn't grow with the documents.
     """
-    def local(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run, keys in gathered(frames):
-            found, n = np.unique(keys, return_counts=True)
-            yield pd.DataFrame({"shingle": found[n >= max(1, share * run)].view(np.int64)})
+    def by_bucket(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for _, keys in gathered(frames):
+            total += np.bincount(bucket_of(keys), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": found, "n": total[found]})
 
     texts = docs.select("text")
     n_docs = docs.count()
-    candidates = np.sort(map_frames(texts, local, "shingle long").distinct().toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+    def reaching(counts: DataFrame, key: str) -> pd.DataFrame:
+        sums = counts.groupBy(key).agg(F.sum("n").alias("n"))
+        return sums.where(F.col("n") >= share * n_docs).orderBy(key).toPandas()
+
+    full = np.zeros(1 << BUCKET_BITS, bool)
+    full[reaching(map_frames(texts, by_bucket, "bucket long, n long"), "bucket")["bucket"].to_numpy(np.int64)] = True
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(candidates), np.int64)
         for _, keys in gathered(frames):
-            at = np.minimum(np.searchsorted(candidates, keys), len(candidates) - 1)
-            total += np.bincount(at[candidates[at] == keys], minlength=len(candidates))
-        yield pd.DataFrame({"shingle": candidates[total > 0].view(np.int64), "n": total[total > 0]})
+            found, n = np.unique(keys[full[bucket_of(keys)]], return_counts=True)
+            yield pd.DataFrame({"shingle": found.view(np.int64), "n": n})
 
-    if not len(candidates):
+    if not full.any():
         return ShingleWeights()
-    rows = (map_frames(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= share * n_docs).orderBy("shingle").toPandas())
+    rows = reaching(map_frames(texts, count, "shingle long, n long"), "shingle")
     keys, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float)
     return ShingleWeights(keys, 1.0 + np.log(n_docs / n) / np.log(1 / share))
 
 
+def bucket_of(keys: np.ndarray) -> np.ndarray:
+    """The bucket by which :func:`frequent_shingles` counts each shingle first."""
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
 def gathered(frames: Iterator[pd.DataFrame], least_docs: int = 4_000) -> Iterator[tuple[int, np.ndarray]]:
     """The shingles of at least ``least_docs`` documents at once, one for each document that has it."""
     n, parts = 0, []
@@ -470,12 +483,17 @@ def keep_one_of_each_group(docs: DataFrame, threshold: float = SIMILARITY, text_
     """One row of ``docs`` for each group of near duplicates, with all its columns.
 
     It is a row of the group's text with the smallest hash.  Of rows with that text the one that
-    sorts first by all columns stays.
+    sorts first by all columns stays.  NULL and empty texts are one group, an empty table stays empty.
     """
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     roots = group_texts(texts, frequent_shingles(texts), threshold)
     # Roots are the smallest keys of their groups, so every other key of a group goes.
     rest = stored(roots.where("text_key != root").select("text_key"))
-    kept = docs.withColumn("text_key", F.xxhash64(F.coalesce(text_column, F.lit("")))).join(rest, "text_key", "left_anti")
+    key = free_name(docs, "text_key")
+    kept = docs.withColumn(key, F.xxhash64(F.coalesce(text_column, F.lit("")))).join(rest.withColumnRenamed("text_key", key), key, "left_anti")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return kept.groupBy("text_key").agg(F.min(row).alias("row")).select("row.*")
+    if "map<" not in docs.schema.simpleString():
+        return kept.groupBy(key).agg(F.min(row).alias("row")).select("row.*")
+    # Maps have no order of their own; their JSON text has.
+    order = F.struct(*[F.to_json(F.struct(f"`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in docs.schema])
+    return kept.groupBy(key).agg(F.min_by(row, order).alias("row")).select("row.*")

@@ -1,17 +1,17 @@
 """Scan texts for credentials through a trigram index.
 
 From every rule's regular expression follows which trigrams a text must hold to match it: a
-Boolean query, here a choice of sets.  The index is divided by document: each text's row holds
-the postings of the queried trigrams, and a rule's query intersects them.  Only texts that pass
-are searched with the expression itself.  A rule without a necessary trigram searches all texts.
+Boolean query, here a choice of sets.  One pass over the texts gives the postings of the queried
+trigrams.  Joined with the queries and counted by text, they show which texts hold all of a set, and
+only these are searched with the expression itself.  A rule without a necessary trigram searches all texts.
 """
 
 from __future__ import annotations
 
+import re
 import re._constants as ops
 import re._parser as parser
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +70,29 @@ def necessary_trigrams(pattern: str) -> list[frozenset[str]]:
     return query(parser.parse(pattern))
 
 
+def trigram_postings(texts: DataFrame, trigrams: set[str]) -> DataFrame:
+    """(key, gram): which of ``trigrams`` stand in each text of ``texts`` (key, text), in any case.
+
+    A lookahead finds them at every character, overlapping ones too; it branches by first letter.
+    """
+    by_letter: dict[str, list[str]] = {}
+    for gram in sorted(trigrams):
+        by_letter.setdefault(gram[0], []).append(re.escape(gram[1:]))
+    pattern = "(?=(" + "|".join(f"{re.escape(a)}(?:{'|'.join(rest)})" for a, rest in by_letter.items()) + "))"
+    found = F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(pattern), F.lit(1)))
+    return texts.select("key", F.explode(found).alias("gram"))
+
+
+def candidates(texts: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
+    """(key, kinds): the rules that each text may match by its trigrams; texts that match none are left out."""
+    sets = [(kind, k, gram, len(grams)) for kind, query in queries.items() for k, grams in enumerate(query) for gram in grams]
+    wanted = texts.sparkSession.createDataFrame(sets, "kind string, choice int, gram string, size int")
+    # The table of queries is as small as the list of rules.
+    return (trigram_postings(texts, {gram for _, _, gram, _ in sets}).join(F.broadcast(wanted), "gram")
+            .groupBy("key", "kind", "choice", "size").agg(F.size(F.collect_set("gram")).alias("n")).where("n = size")
+            .groupBy("key").agg(F.collect_set("kind").alias("kinds")))
+
+
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: (``id_column``, base, more).
 
@@ -77,22 +100,20 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     overlap them.  NULL and empty texts have none; repeated rows and NULL ids keep their rows.
     """
     queries = {rule.kind: necessary_trigrams(rule.pattern) for rule in (*BASE_RULES, *MORE_RULES)}
-    queried = sorted({g for query in queries.values() for grams in query for g in grams})
-    text, lower = F.col("text"), lower_ascii(F.col("text"))
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    postings = F.array_compact(F.array(*[F.when(F.contains(F.col("lower"), F.lit(g)), F.lit(g)) for g in queried]))
-    rows = rows.withColumn("lower", lower).select("id", "text", postings.alias("grams"))
-
-    def candidate(kind: str) -> Column:
-        choices = [reduce(Column.__and__, [F.array_contains("grams", g) for g in sorted(grams)], F.lit(True)) for grams in queries[kind]]
-        return reduce(Column.__or__, choices)
+    indexed = {kind: query for kind, query in queries.items() if all(query)}
+    text = F.col("text")
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("key", F.md5("text"))
+    found = candidates(rows.select("key", "text"), indexed) if indexed else rows.select("key", F.array().cast("array<string>").alias("kinds")).limit(0)
+    rows = rows.join(found, "key", "left")
 
     def spans(rule: SecretRule) -> Column:
         def long_enough(value: Column) -> Column:
             part = F.regexp_extract(value, rule.pattern, rule.group) if rule.group else value
             return F.char_length(part) >= rule.least
 
-        test = candidate(rule.kind) & F.rlike(text, F.lit(rule.pattern if rule.group else f"{rule.pattern}(?<=.{{{rule.least}}})"))
+        test = F.rlike(text, F.lit(rule.pattern if rule.group else f"{rule.pattern}(?<=.{{{rule.least}}})"))
+        if rule.kind in indexed:
+            test = F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False)) & test
         return find_spans(text, rule.kind, rule.pattern, test, long_enough)
 
     def by_start(parts: list[Column], rules: tuple[SecretRule, ...]) -> Column:
