@@ -32,9 +32,9 @@ TRAINING_CHAINS = 40_000
 CHAIN_WORDS = 200
 PREFIX_LETTERS = (4, 6)
 #: Texts that are tagged together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 #: Matrix cells of one forward-backward pass.
-CELLS = 1_000_000
+CELLS = 250_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SCORE_SCHEMA = "id long, score double, spans array<struct<start:int,end:int,probability:double>>"
 
@@ -63,7 +63,7 @@ class WordScores(dict):
         self.weights = weights
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         score = self[word] = float(sum(self.weights.get(f, 0.0) for f in word_features(word)))
         return score
