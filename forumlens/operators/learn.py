@@ -57,8 +57,8 @@ def rising_post_prediction(accepted: DataFrame, early: int = 2) -> DataFrame:
     Versions are ordered by log position.  Features of the early versions: first and last
     early score, their change, time between them, hour of day and title length.  A post
     "kept rising" when its final score is above its last early score.  A logistic model is
-    fitted on posts not held out and applied to every post with more than ``early``
-    versions.  The early versions are found by repeated minimum aggregates rather than a
+    fitted on posts not held out and applied to every post with ``early`` versions or more;
+    ``rose`` is NULL for posts that have no later one yet, which are those to flag.  The early versions are found by repeated minimum aggregates rather than a
     window per post, so a post with very many versions never lands whole in one task.
     Returns (id, versions, early_score, final_score, rose, probability, predicted_rising).
     """
@@ -82,17 +82,17 @@ def rising_post_prediction(accepted: DataFrame, early: int = 2) -> DataFrame:
                      F.col("v1.s").alias("first_score"), F.col("v1.title_len").alias("title_len"),
                      ((F.unix_micros("early_time") - t1) / 3.6e9).alias("gap_hours"),
                      F.pmod(F.floor(t1 / 3.6e9), F.lit(24)).cast("double").alias("hour"))
-             .where((F.col("versions") > early) & F.col("first_score").isNotNull()
+             .where((F.col("versions") >= early) & F.col("first_score").isNotNull()
                     & F.col("early_score").isNotNull() & F.col("final_score").isNotNull())
              .withColumn("delta", (F.col("early_score") - F.col("first_score")).cast("double"))
-             .withColumn("rose", F.col("final_score") > F.col("early_score"))
+             .withColumn("rose", F.when(F.col("versions") > early, F.col("final_score") > F.col("early_score")))
              .withColumn("label", F.col("rose").cast("double")))
     # The optimizer makes many passes over the training rows; materialize them once.
     ready = ready.checkpoint()
     features = VectorAssembler(
         inputCols=["first_score", "early_score", "delta", "gap_hours", "hour", "title_len"],
         outputCol="features", handleInvalid="keep")
-    train = ready.where(~is_held_out(F.col("id")))
+    train = ready.where(~is_held_out(F.col("id")) & F.col("rose").isNotNull())
     if train.isEmpty():  # nothing to learn from
         return ready.select("id", "versions", "early_score", "final_score", "rose",
                             F.lit(None).cast("double").alias("probability"),

@@ -87,6 +87,9 @@ def test_classifier_beats_the_bar_on_held_out_posts(spark, mid_dir):
 
 def test_rising_prediction_beats_the_base_rate(spark, mid_dir):
     rows = learn.rising_post_prediction(spark, mid_dir).collect()
+    new = [r for r in rows if r.rose is None]
+    assert new and all(r.versions == 2 and r.predicted_rising is not None for r in new)
+    rows = [r for r in rows if r.rose is not None]
     held = [r for r in rows if r.id[-1] in "0123456"]
     assert held
     accuracy = sum(r.predicted_rising == r.rose for r in held) / len(held)
