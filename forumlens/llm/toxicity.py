@@ -33,6 +33,8 @@ CHAIN_WORDS = 200
 PREFIX_LETTERS = (4, 6)
 #: Texts that are tagged together.
 TEXTS_AT_ONCE = 200
+#: Lines of labelled texts that a task holds before it sends them on (those of one text more, at most).
+LINES_AT_ONCE = 2_000
 #: Matrix cells of one forward-backward pass.
 CELLS = 250_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -232,11 +234,16 @@ def training_chains(texts: DataFrame, odds: dict[bytes, float], known: dict[byte
 
     Longer lines are cut after every CHAIN_WORDS words.  The driver receives feature numbers only.
     """
+    columns = ["line", "n", "at", "feature", "toxic"]
+
     def lines(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers: dict[bytes, tuple[list[int], bool]] = {}
         for frame in frames:
             rows = []
             for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
+                if len(rows) >= LINES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 for line in (text or "").split("\n"):
                     words = word_list(line)
                     for start in range(0, len(words), CHAIN_WORDS):
@@ -249,7 +256,7 @@ def training_chains(texts: DataFrame, odds: dict[bytes, float], known: dict[byte
                         if at:
                             bad = [t for t, w in enumerate(part) if toxic and numbers[w][1]]
                             rows.append((b" ".join(part), len(part), [t for t, _ in at], [f for _, f in at], bad))
-            yield pd.DataFrame(rows, columns=["line", "n", "at", "feature", "toxic"])
+            yield pd.DataFrame(rows, columns=columns)
 
     found = texts.select("text", "toxic").mapInPandas(lines, "line binary, n int, at array<int>, feature array<int>, toxic array<int>")
     chosen = found.select(F.xxhash64("line", "toxic").alias("chance"), "n", "at", "feature", "toxic").orderBy("chance").limit(TRAINING_CHAINS)
