@@ -96,6 +96,27 @@ def encode_column(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> C
     return encode(text)
 
 
+def checked_tokens(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Column:
+    """Struct (ids, decodes): what :func:`encode_column` gives, and whether it decodes to ``text``.
+
+    Both directions share one Python worker and one set of ranks, so that a task holds the vocabulary once.
+    """
+    pickle_package_by_value()
+
+    @F.pandas_udf("ids binary, decodes boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = BytePairCodec(ranks, leaf_chars)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                text = text if isinstance(text, str) else ""
+                ids = codec.encode(text)
+                rows.append((ids.tobytes(), codec.decode(ids) == text.encode()))
+            yield pd.DataFrame(rows, columns=["ids", "decodes"]).astype({"decodes": bool})
+
+    return encode(text)
+
+
 def decode_column(ids: Column, ranks: bytes) -> Column:
     """The bytes that a column made by :func:`encode_column` stands for; NULL gives none."""
     pickle_package_by_value()

@@ -1,9 +1,10 @@
 """Find licence notices by a positional index of the rarest licence words.
 
 Each notice template is indexed by its words that are rarest in the corpus, with their positions.
-A text is looked up by all of these that it holds; occurrences that agree on where the template would
-start are counted, and a start with enough of them is compared with the whole template.  A
-notice counts only if its key phrase stands there word by word.
+A text is looked up by all of these that it holds.  Where enough of them agree, within a few words, on
+where the template would start, the words there are aligned with the whole template, so that a
+notice is found with words inserted, changed or left out.  It counts only if its key phrase stands
+there word by word.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,9 +53,25 @@ TEMPLATES = (
              "creative commons attribution sharealike"),
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
              "creative commons attribution 4 0"),
+    Template("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to "
+             "this work", "waived all copyright and related or neighboring rights"),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+             "general public license as published by the free software foundation", "gnu lesser general public license"),
+    Template("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+             "general public license as published by the free software foundation", "gnu affero general public license"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+             "granted provided that the above copyright notice and this permission notice appear in all copies",
+             "distribute this software for any purpose with or without fee is hereby granted"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template("boost", "distributed under the boost software license version 1 0", "boost software license"),
+    Template("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+             "eclipse public license"),
+    Template("ofl", "this font software is licensed under the sil open font license version 1 1", "sil open font license"),
 )
-#: Share of a template's words that must stand in place.
+#: Share of a template's words that must stand there in order.
 COVERAGE = 0.7
+#: Words that may be inserted into a notice, or be missing from it.
+SLACK = 6
 MATCH_SCHEMA = ("id long, n_words long, matches array<struct<label:string,is_phrase:boolean,start:long,"
                 "n_words:int,score:double>>")
 
@@ -107,26 +125,51 @@ class LicenceIndex:
                 counted = at
                 found.append((label, True, first, phrase.count(b" ") - 1, 1.0))
                 at = joined.find(phrase, at + 1)
-        votes: Counter = Counter()
+        votes: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
         for i, w in enumerate(words):
-            if w in self.postings:
-                votes.update((k, i - at) for k, at in self.postings[w])
-        for (k, start), n in votes.items():
-            label, notice, key = self.templates[k]
-            if 2 * n >= self.anchors[k]:
-                low = max(0, start)
-                here = words[low:start + len(notice)]
-                score = sum(a == b for a, b in zip(here, notice[low - start:], strict=False)) / len(notice)
-                if score >= COVERAGE and key in b" " + b" ".join(here) + b" ":
-                    found.append((label, False, low, len(here), score))
+            for k, at in self.postings.get(w, ()):
+                votes[k].append((i - at, w))
+        for k, starts in votes.items():
+            found += self.notices(k, sorted(starts), words)
         return sorted(found, key=lambda m: (m[2], m[0], not m[1], m[3]))
 
+    def notices(self, k: int, starts: list[tuple[int, bytes]], words: list[bytes]) -> Iterator[tuple[str, bool, int, int, float]]:
+        """Where template ``k`` stands, given the sorted starts that its anchor words speak for."""
+        label, notice, key = self.templates[k]
+        near: Counter = Counter()
+        first, last = 0, 0
+        while first < len(starts):
+            start = starts[first][0]
+            while last < len(starts) and starts[last][0] <= start + SLACK:
+                near[starts[last][1]] += 1
+                last += 1
+            match = self.aligned(notice, key, max(0, start), words[max(0, start):start + len(notice) + SLACK]) if 2 * len(near) >= self.anchors[k] else None
+            if match:
+                yield label, False, *match
+                near.clear()
+                first = last
+            else:
+                near[starts[first][1]] -= 1
+                near += Counter()
+                first += 1
+
+    @staticmethod
+    def aligned(notice: list[bytes], key: bytes, low: int, here: list[bytes]) -> tuple[int, int, float] | None:
+        """(first word, words, share of ``notice`` found in order) if ``here``, which begins at ``low``, holds the notice."""
+        if key not in b" " + b" ".join(here) + b" ":
+            return None
+        blocks = [b for b in SequenceMatcher(None, here, notice, autojunk=False).get_matching_blocks() if b.size]
+        score = sum(b.size for b in blocks) / len(notice)
+        if score < COVERAGE:
+            return None
+        return low + blocks[0].a, blocks[-1].a + blocks[-1].size - blocks[0].a, score
+
 
 def find_licences(docs: DataFrame, weights: dict[bytes, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: (``id_column``, n_words, matches).
 
     ``matches`` lists every phrase and notice with its label, first word, length and score,
-    the share of the notice's words found in place.  NULL and empty texts have no words and no
+    the share of the notice's words found in order.  NULL and empty texts have no words and no
     matches; repeated rows and NULL ids keep their rows.
     """
     pickle_package_by_value()

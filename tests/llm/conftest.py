@@ -1,3 +1,3 @@
-from tests.conftest import spark
+from tests.conftest import small_dir, spark
 
-__all__ = ["spark"]
+__all__ = ["small_dir", "spark"]
