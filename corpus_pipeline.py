@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.byte_pairs import decode_column, encode_column
+from forumlens.llm.byte_pairs import checked_tokens
 from forumlens.llm.decontaminate import drop_contaminated
 from forumlens.llm.line_templates import drop_recurring_lines
 from forumlens.llm.near_duplicates import keep_one_of_each_group
 from forumlens.llm.queries import rank_file
-from forumlens.llm.storage import stored
+from forumlens.llm.storage import free_name, stored
 from forumlens.llm.toxicity import drop_toxic
 from forumlens.sources.tables import table_path
 
@@ -42,10 +42,11 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids, their number, and whether they decode to the text."""
-    ranks = rank_file()
-    tokens = docs.withColumn("token_ids", encode_column(F.col("text"), ranks))
-    same = decode_column(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn("decodes", same)
+    tokens = free_name(docs, "tokens")
+    encoded = docs.withColumn(tokens, checked_tokens(F.col("text"), rank_file()))
+    return encoded.withColumns({
+        "token_ids": F.col(tokens)["ids"], "decodes": F.col(tokens)["decodes"],
+        "n_tokens": (F.octet_length(F.col(tokens)["ids"]) / 4).cast("long")}).drop(tokens)
 
 
 STAGES = [
