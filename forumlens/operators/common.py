@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it is at most this many rows.
+# A side is broadcast only when it is measured to have at most this many rows and bytes.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it holds at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it holds at most ``limit`` rows and ``byte_limit`` bytes.
 
-    The count runs on the (small) side itself.  Beyond the limit the plain DataFrame is
-    returned and Spark chooses a shuffle join.
+    Both are measured on the (small) side itself, bytes as the length of its rows as JSON.  Beyond
+    either limit the plain DataFrame is returned and Spark chooses a shuffle join.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    size = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if size["rows"] <= limit and size["bytes"] <= byte_limit else df
 
 
 def latest_by(df: DataFrame, key: str | list[str], order: list[str], keep: list[str]) -> DataFrame:

@@ -111,10 +111,14 @@ def duplicate_read_audit(log: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("lo").eqNullSafe(F.col("hi")), 1).otherwise(0)).cast("bigint").alias("conflicting"))
 
 
-def json_field_coverage(positions: DataFrame) -> DataFrame:
-    """Per top-level JSON member name: positions carrying it, and those whose last value is not a string."""
+def json_field_coverage(log: DataFrame) -> DataFrame:
+    """Per top-level JSON member name: positions carrying it, and those whose last value is not a string.
+
+    A message read repeatedly counts once: its members fall together by position, so only names are
+    shuffled, never messages.
+    """
     members = F.map_entries(F.from_json(F.col("value"), "map<string,variant>"))
-    objects = positions.where(is_json_object_text(F.col("value"))).select(
+    objects = log.where(is_json_object_text(F.col("value"))).select(
         "partition", "offset", F.posexplode(members).alias("i", "m"))
     per_pos = objects.groupBy("partition", "offset", F.col("m.key").alias("member")).agg(
         F.max_by(F.schema_of_variant(F.col("m.value")) != "STRING", F.col("i")).alias("non_string"))

@@ -11,6 +11,9 @@ from forumlens.operators.common import ranked_within
 
 PLACEHOLDER_BODIES = ["[removed]", "[deleted]"]
 
+#: Communities of one set that a task pairs with the rest of it.
+MEMBERS_AT_ONCE = 200
+
 
 def author_activity_by_community(posts: DataFrame, k: int = 3) -> DataFrame:
     """Per community, the ``k`` authors with the most stored posts (ties by name)."""
@@ -93,6 +96,7 @@ def author_community_overlap(posts: DataFrame) -> DataFrame:
 
     Authors with the same set of communities (bots and deleted accounts are often in all
     of them) are counted together first, so each distinct set is expanded into pairs once.
+    A set of very many communities is expanded by many tasks, each for some of its members.
     """
     memberships = posts.where(F.col("username").isNotNull() & F.col("community").isNotNull()) \
         .select("username", "community").distinct()
@@ -100,7 +104,10 @@ def author_community_overlap(posts: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("community")).alias("communities"))
             .where(F.size("communities") > 1)
             .groupBy("communities").agg(F.count(F.lit(1)).alias("authors")))
-    a = sets.select("communities", "authors", F.posexplode("communities").alias("i", "community_a"))
-    pairs = a.select("authors", "community_a", "i",
-                     F.explode(F.slice("communities", F.col("i") + 2, F.size("communities"))).alias("community_b"))
+    starts = F.sequence(F.lit(0), F.size("communities") - 1, F.lit(MEMBERS_AT_ONCE))
+    parts = sets.select("communities", "authors", F.explode(starts).alias("start")).repartition("communities", "start")
+    a = parts.select("communities", "authors", "start",
+                     F.posexplode(F.slice("communities", F.col("start") + 1, F.lit(MEMBERS_AT_ONCE))).alias("i", "community_a"))
+    pairs = a.select("authors", "community_a",
+                     F.explode(F.slice("communities", F.col("start") + F.col("i") + 2, F.size("communities"))).alias("community_b"))
     return pairs.groupBy("community_a", "community_b").agg(F.sum("authors").alias("shared_authors"))

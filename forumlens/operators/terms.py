@@ -50,7 +50,33 @@ def title_shingles(posts: DataFrame, size: int = 3) -> DataFrame:
     return t.select("id", F.array_distinct(F.when(n >= size, grams).otherwise(short)).alias("shingles"))
 
 
-def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
+#: Posts with equal titles that are paired with others as one block.
+BLOCK_POSTS = 1_000
+
+
+def member_pairs(group_pairs: DataFrame, members: DataFrame, block: int = BLOCK_POSTS) -> DataFrame:
+    """(x, y, jaccard): all pairs of posts of the groups that ``group_pairs`` (ga, gb, jaccard) names.
+
+    ``members`` has (gid, id).  A group paired with itself gives each pair of its posts once.  Large
+    groups are cut into blocks of about ``block`` posts, and every two blocks are paired on their own,
+    so one title posted very often is spread over many tasks.
+    """
+    sizes = members.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    large = broadcast_if_small(sizes.where(F.col("blocks") > 1))
+    placed = members.join(large, "gid", "left").select(
+        "gid", "id", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).alias("block"))
+    blocks = placed.groupBy("gid", "block").agg(F.collect_list("id").alias("ids"))
+    a, b = (blocks.toDF(f"g{k}", f"block_{k}", f"ids_{k}") for k in "ab")
+    paired = (group_pairs.join(a, "ga").join(b, "gb")
+              .where((F.col("ga") != F.col("gb")) | (F.col("block_a") <= F.col("block_b")))
+              .repartition("ga", "block_a", "gb", "block_b"))
+    same = (F.col("ga") == F.col("gb")) & (F.col("block_a") == F.col("block_b"))
+    return (paired.select(same.alias("same"), "jaccard", "ids_b", F.explode("ids_a").alias("x"))
+            .select("same", "jaccard", "x", F.explode("ids_b").alias("y"))
+            .where(~F.col("same") | (F.col("x") < F.col("y"))).select("x", "y", "jaccard"))
+
+
+def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, block: int = BLOCK_POSTS) -> DataFrame:
     """Pairs of posts (id_a < id_b) whose title shingle sets have Jaccard >= ``threshold``.
 
     Exact, by prefix filtering: shingles are ordered from rarest to most common, and two
@@ -83,10 +109,7 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
                  .withColumn("jaccard", (inter / (F.size("sa") + F.size("sb") - inter)).cast("double"))
                  .where(F.col("jaccard") >= threshold)
                  .select("ga", "gb", "jaccard"))
-    ids_a = keyed.select(F.col("gid").alias("ga"), F.col("id").alias("x"))
-    ids_b = keyed.select(F.col("gid").alias("gb"), F.col("id").alias("y"))
-    across = set_pairs.join(ids_a, "ga").join(ids_b, "gb").select("x", "y", "jaccard")
-    within = (ids_a.join(ids_b, (F.col("ga") == F.col("gb")) & (F.col("x") < F.col("y")))
-              .select("x", "y", F.lit(1.0).alias("jaccard")))
-    both = across.unionByName(within)
-    return both.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard")
+    repeated = keyed.groupBy("gid").count().where(F.col("count") > 1)
+    within = repeated.select(F.col("gid").alias("ga"), F.col("gid").alias("gb"), F.lit(1.0).alias("jaccard"))
+    pairs = member_pairs(set_pairs.unionByName(within), keyed.select("gid", "id"), block)
+    return pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard")

@@ -57,7 +57,7 @@ def duplicate_read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON member names of post messages, how often they occur and as non-strings."""
-    return hist.json_field_coverage(_positions(spark, data_dir))
+    return hist.json_field_coverage(msg.topic_messages(read_table(spark, data_dir, "post_messages")))
 
 
 def approx_distinct_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
