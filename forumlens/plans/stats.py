@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forumlens.operators import approx, stats, terms
+from forumlens.operators import approx, dashboard, recommend, search, stats, terms
 from forumlens.operators.cells import typed_posts
 from forumlens.plans.posts import post_table
+from forumlens.session import run_dir
+from forumlens.sources.post_table import publish
+
+DASHBOARD = "forum_post_dashboard"
 
 
 def _typed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -90,3 +95,27 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community, approximate median, 90th and 99th percentile scores."""
     return approx.approx_score_quantiles(_typed(spark, data_dir, "community", "score"))
+
+
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all stored posts, then search them for the three most frequent title words of each community."""
+    index = f"{run_dir(spark, 'search_posts')}/index"
+    posts = _posts(spark, data_dir, "community", "title", "text").checkpoint()
+    search.write_search_index(posts, index)
+    searches = (terms.title_term_counts(posts, 3)
+                .groupBy(F.col("community").alias("search"))
+                .agg(F.concat_ws(" ", F.collect_list("term")).alias("text")))
+    return search.search_posts(spark, index, searches)
+
+
+def post_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the subtotals behind the charts and publish them as the table ``forum_post_dashboard``."""
+    path = f"{run_dir(spark, 'post_dashboard')}/table"
+    typed = _typed(spark, data_dir, "community", "timeStamp", "url", "username", "score")
+    dashboard.post_dashboard(typed).write.parquet(path)
+    return publish(spark, DASHBOARD, path)
+
+
+def recommend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three communities for each author in which they haven't posted yet."""
+    return recommend.recommend_communities(_posts(spark, data_dir, "community", "username"))

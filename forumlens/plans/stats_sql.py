@@ -100,3 +100,47 @@ SELECT community, rank, term, tfidf FROM (
   SELECT *, row_number() OVER (PARTITION BY community ORDER BY tfidf DESC, term ASC) AS rank FROM s)
 WHERE rank <= 10
 """)
+
+SEARCH_POSTS_SQL = with_posts(f"""
+, t AS (SELECT community, unnest({_WORDS.format(c='title')}) AS term FROM posts),
+s AS (SELECT community AS search, term FROM t WHERE term <> '' GROUP BY community, term
+      QUALIFY row_number() OVER (PARTITION BY community ORDER BY count(*) DESC, term ASC) <= 3),
+p AS (SELECT id, list_filter({_WORDS.format(c='title')} || {_WORDS.format(c='text')}, lambda x: x <> '') AS words FROM posts),
+a AS (SELECT count(*) AS posts, avg(len(words)) AS mean_words FROM p),
+f AS (SELECT id, words, term, count(*) AS f FROM (SELECT id, len(words) AS words, unnest(words) AS term FROM p)
+      GROUP BY id, words, term),
+n AS (SELECT term, count(*) AS n FROM f GROUP BY term),
+r AS (SELECT search, id, round(sum(ln(1 + (posts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * words / mean_words)), 6)
+             AS score
+      FROM s JOIN n USING (term) JOIN f USING (term) CROSS JOIN a GROUP BY search, id)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY score DESC, id ASC) AS rank, id, score FROM r
+QUALIFY rank <= 10
+""")
+
+POST_DASHBOARD_SQL = with_posts("""
+, d AS (
+  SELECT upper(community) AS community, username, score,
+    CASE WHEN "timestamp" BETWEEN -62135596800000 AND 253402300799999
+         THEN DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER) END AS day,
+    CASE regexp_extract(url, '^https://forum\\.example/c/[^/]+/comments/([^/]+)/', 1)
+         WHEN '' THEN 'link' WHEN rowkey THEN 'self' ELSE 'crosspost' END AS kind
+  FROM typed)
+SELECT concat_ws(',', CASE WHEN grouping(community) = 0 THEN 'community' END, CASE WHEN grouping(day) = 0 THEN 'day' END,
+                 CASE WHEN grouping(kind) = 0 THEN 'kind' END) AS grouped_by,
+       community, day, kind, count(*) AS posts,
+       count(DISTINCT username) FILTER (WHERE username <> '[deleted]') AS authors, median(score) AS median_score
+FROM d GROUP BY CUBE (community, day, kind) HAVING count(*) > 0
+""")
+
+RECOMMEND_COMMUNITIES_SQL = with_posts("""
+, m AS (SELECT DISTINCT username, upper(community) AS community FROM posts WHERE username <> '[deleted]'),
+n AS (SELECT community, count(*) AS authors FROM m GROUP BY community),
+s AS (SELECT a.community AS mine, b.community AS other, count(*) / sqrt(any_value(na.authors) * any_value(nb.authors)) AS similarity
+      FROM m a JOIN m b ON a.username = b.username AND a.community <> b.community
+      JOIN n na ON na.community = a.community JOIN n nb ON nb.community = b.community GROUP BY 1, 2),
+r AS (SELECT username, other AS community, round(sum(similarity), 9) AS score
+      FROM m JOIN s ON mine = m.community GROUP BY username, other)
+SELECT username, row_number() OVER (PARTITION BY username ORDER BY score DESC, community ASC) AS rank, community, score
+FROM r ANTI JOIN m USING (username, community) WHERE score > 0
+QUALIFY rank <= 3
+""")

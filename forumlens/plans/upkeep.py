@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators import archive, quarantine
+from forumlens.operators import messages as msg
 from forumlens.operators.erasure import erase_from_table
 from forumlens.plans.streams import log_stream, new_table_name
-from forumlens.schemas import POST_FIELDS
+from forumlens.schemas import POST_FIELDS, POST_TOPIC
 from forumlens.session import remove_from_run, run_dir
-from forumlens.sources import live_table, post_table
+from forumlens.sources import live_table, post_archive, post_table, topic_copy
 from forumlens.sources.tables import read_table
 from forumlens.streaming import ingest
 from forumlens.streaming.runner import run_to_end
@@ -66,3 +67,20 @@ def ingest_lag_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(ingest.ingest_post_stream(log_stream(spark, data_dir), f"{work}/posts", f"{work}/quarantine",
                                          f"{work}/checkpoint", available_now=True, lag_path=f"{work}/lags"))
     return ingest.batch_lags(spark, f"{work}/lags")
+
+
+def repartition_topic(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+    """Copy the post topic into a topic of ``partitions`` partitions; every message with both positions."""
+    log = f"{run_dir(spark, 'repartition_topic')}/log"
+    topic_copy.copy_topic(read_table(spark, data_dir, "post_messages"), log, partitions, f"{POST_TOPIC}.{partitions}")
+    return topic_copy.read_copy(spark, log).select(
+        F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"), "key", "value", "log_time",
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"))
+
+
+def archive_old_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log's posts in a live table and an archive of those not seen for a week; both together."""
+    work, name = run_dir(spark, "archive_old_posts"), new_table_name()
+    log = msg.topic_messages(read_table(spark, data_dir, "post_messages"))
+    post_archive.archive_old_posts(msg.accepted_posts(msg.validate_posts(msg.decode_posts(log))), name, work)
+    return spark.table(name)

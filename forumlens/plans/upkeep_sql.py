@@ -29,3 +29,9 @@ WITH read AS ({DECODE_RAW_SUBMISSIONS_SQL.replace("SELECT fetched_at, requested_
 SELECT id, title, text, url, community, username, "timeStamp", score FROM read WHERE accepted AND id <> ''
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, payload DESC) = 1
 """
+
+ARCHIVE_OLD_POSTS_SQL = with_posts("""
+, seen AS (SELECT id, max(log_time) AS last_seen FROM acc GROUP BY id)
+SELECT posts.*, last_seen, last_seen <= (SELECT max(last_seen) FROM seen) - INTERVAL 7 DAY AS archived
+FROM posts JOIN seen USING (id)
+""")
