@@ -18,12 +18,10 @@ from forumlens.operators import submissions as sub
 from forumlens.schemas import POST_TABLE_SCHEMA, POST_TOPIC
 from forumlens.session import run_dir
 from forumlens.sources import live_table, message_log, post_table
-from forumlens.sources.tables import read_table
+from forumlens.sources.tables import read_table, stream_path, table_path
 from forumlens.streaming import collector, feeds, heavy_hitters, ingest, trending
 from forumlens.streaming.runner import run_to_end, start
 
-LOG_GLOB = "post_messages.parquet"
-LISTINGS_GLOB = "listings.parquet"
 PUBLISHED_POSTS = "forum_posts"
 
 
@@ -34,7 +32,7 @@ def new_table_name() -> str:
 
 def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored message log of ``data_dir`` as a stream of post messages."""
-    return message_log.read_post_stream(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB)
+    return message_log.read_post_stream(spark, stream_path(data_dir, "post_messages"), [POST_TOPIC])
 
 
 def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed listing snapshot files as a stream and deliver every row."""
     work = run_dir(spark, "read_listing_snapshots")
-    stream = collector.read_listing_snapshots(spark, data_dir, glob=LISTINGS_GLOB)
+    stream = collector.read_listing_snapshots(spark, data_dir, glob="listings.parquet")
     run_to_end(start(stream.writeStream.format("parquet").option("path", f"{work}/out"),
                      f"{work}/checkpoint", available_now=True))
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
@@ -103,7 +101,7 @@ def upsert_posts(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFr
 def rebuild_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the post table from the whole retained log into a new location and publish it."""
     work = run_dir(spark, "rebuild_post_table")
-    log = message_log.read_log(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB)
+    log = message_log.read_log(spark, table_path(data_dir, "post_messages"), [POST_TOPIC])
     current = msg.latest_versions(msg.accepted_posts(msg.validate_posts(msg.decode_posts(log))))
     return post_table.rebuild(spark, current, f"{work}/posts", PUBLISHED_POSTS)
 
@@ -114,7 +112,7 @@ def compact_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     name = new_table_name()
     live_table.create_live_table(spark, name, f"{work}/posts")
     run_to_end(ingest.ingest_live_table(
-        message_log.read_post_stream(spark, data_dir, [POST_TOPIC], glob=LOG_GLOB, max_files_per_trigger=1),
+        message_log.read_post_stream(spark, stream_path(data_dir, "post_messages"), [POST_TOPIC], max_files_per_trigger=1),
         name, f"{work}/quarantine", f"{work}/checkpoint", available_now=True))
     live_table.compact(spark, name, f"{work}/compacted")
     return live_table.read_history(spark, name).select(*POST_TABLE_SCHEMA.names)
@@ -131,7 +129,7 @@ def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector over the landed listing snapshots; the messages it sent."""
     work = run_dir(spark, "collect_top_posts")
-    snapshots = collector.read_listing_snapshots(spark, data_dir, glob=LISTINGS_GLOB)
+    snapshots = collector.read_listing_snapshots(spark, data_dir, glob="listings.parquet")
     tracked = read_table(spark, data_dir, "tracked_communities")
     run_to_end(collector.collect_top_posts(snapshots, tracked, f"{work}/log", f"{work}/sent",
                                            f"{work}/checkpoint", available_now=True))
@@ -157,7 +155,7 @@ def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic and UTC hour of production time, from a streaming count."""
     work = run_dir(spark, "message_rate_per_hour")
-    stream = message_log.read_log_stream(spark, data_dir, glob=LOG_GLOB)
+    stream = message_log.read_log_stream(spark, data_dir, glob="post_messages.parquet")
     run_to_end(feeds.message_rate_per_hour(stream, f"{work}/counts", f"{work}/checkpoint", available_now=True))
     return feeds.current_rates(spark, f"{work}/counts")
 
