@@ -47,7 +47,7 @@ def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed listing snapshot files as a stream and deliver every row."""
     work = run_dir(spark, "read_listing_snapshots")
-    stream = collector.read_listing_snapshots(spark, data_dir, glob="listings.parquet")
+    stream = collector.read_listing_snapshots(spark, stream_path(data_dir, "listings"))
     run_to_end(start(stream.writeStream.format("parquet").option("path", f"{work}/out"),
                      f"{work}/checkpoint", available_now=True))
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
@@ -129,7 +129,7 @@ def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector over the landed listing snapshots; the messages it sent."""
     work = run_dir(spark, "collect_top_posts")
-    snapshots = collector.read_listing_snapshots(spark, data_dir, glob="listings.parquet")
+    snapshots = collector.read_listing_snapshots(spark, stream_path(data_dir, "listings"))
     tracked = read_table(spark, data_dir, "tracked_communities")
     run_to_end(collector.collect_top_posts(snapshots, tracked, f"{work}/log", f"{work}/sent",
                                            f"{work}/checkpoint", available_now=True))

@@ -16,6 +16,7 @@ NOON = dt.datetime(2026, 3, 1, 12)
 # (job, columns, expected rows)
 CASES = [
     (streams.approx_top_authors_stream, ["username", "messages"], [("ann", 2), ("bob", 1)]),
+    (streams.collect_top_posts, ["poll_id", "id"], [(1, "a"), (1, "b"), (1, "c")]),
 ]
 
 
