@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from forumlens.plans import streams
+from forumlens.plans import streams, upkeep
 from forumlens.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA, POST_TOPIC, TRACKED_SCHEMA
 from tests.conftest import assert_same_rows
 
@@ -17,6 +17,7 @@ NOON = dt.datetime(2026, 3, 1, 12)
 CASES = [
     (streams.approx_top_authors_stream, ["username", "messages"], [("ann", 2), ("bob", 1)]),
     (streams.collect_top_posts, ["poll_id", "id"], [(1, "a"), (1, "b"), (1, "c")]),
+    (upkeep.ingest_lag_per_batch, ["messages", "spread_seconds"], [(4, 0.0)]),
 ]
 
 
