@@ -18,6 +18,9 @@ CASES = [
     (streams.approx_top_authors_stream, ["username", "messages"], [("ann", 2), ("bob", 1)]),
     (streams.collect_top_posts, ["poll_id", "id"], [(1, "a"), (1, "b"), (1, "c")]),
     (upkeep.ingest_lag_per_batch, ["messages", "spread_seconds"], [(4, 0.0)]),
+    (streams.live_post_reports, ["report", "rank", "label", "post_count"], [
+        ("post_count", 1, None, 2), ("top_authors", 1, "ann", 1), ("top_authors", 2, "bob", 1),
+        ("top_communities", 1, "tea", 2), ("most_common_scores", 1, "1", 1), ("most_common_scores", 2, "3", 1)]),
 ]
 
 
