@@ -155,7 +155,7 @@ def score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic and UTC hour of production time, from a streaming count."""
     work = run_dir(spark, "message_rate_per_hour")
-    stream = message_log.read_log_stream(spark, data_dir, glob="post_messages.parquet")
+    stream = message_log.read_log_stream(spark, stream_path(data_dir, "post_messages"))
     run_to_end(feeds.message_rate_per_hour(stream, f"{work}/counts", f"{work}/checkpoint", available_now=True))
     return feeds.current_rates(spark, f"{work}/counts")
 
