@@ -22,6 +22,7 @@ CASES = [
         ("post_count", 1, None, 2), ("top_authors", 1, "ann", 1), ("top_authors", 2, "bob", 1),
         ("top_communities", 1, "tea", 2), ("most_common_scores", 1, "1", 1), ("most_common_scores", 2, "3", 1)]),
     (streams.message_rate_per_hour, ["topic", "window_start", "messages"], [(POST_TOPIC, NOON, 4)]),
+    (streams.new_posts_feed, ["id", "first_offset"], [("a", 0), ("b", 1)]),
 ]
 
 
