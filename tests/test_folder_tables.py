@@ -23,6 +23,7 @@ CASES = [
         ("top_communities", 1, "tea", 2), ("most_common_scores", 1, "1", 1), ("most_common_scores", 2, "3", 1)]),
     (streams.message_rate_per_hour, ["topic", "window_start", "messages"], [(POST_TOPIC, NOON, 4)]),
     (streams.new_posts_feed, ["id", "first_offset"], [("a", 0), ("b", 1)]),
+    (upkeep.quarantine_replay, ["id", "offset", "replayed"], [("a", 2, False), ("b", 1, False), ("c", 3, True)]),
 ]
 
 
