@@ -25,6 +25,7 @@ CASES = [
     (streams.new_posts_feed, ["id", "first_offset"], [("a", 0), ("b", 1)]),
     (upkeep.quarantine_replay, ["id", "offset", "replayed"], [("a", 2, False), ("b", 1, False), ("c", 3, True)]),
     (streams.score_change_feed, ["id", "offset", "previous_score", "score"], [("a", 2, "1", "3")]),
+    (streams.trending_posts, ["community", "rank", "id", "gain", "score"], [("TEA", 1, "a", 2, 3)]),
 ]
 
 
