@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters that are encoded in one piece.
 LEAF_CHARS = 16_384
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: A worker hands on its results when they reach this many bytes.
+PART_BYTES = 1 << 20
 
 
 class BytePairCodec:
@@ -79,6 +82,19 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def in_parts(rows: Iterable[bytes], part_bytes: int = PART_BYTES) -> Iterator[pa.Array]:
+    """``rows`` in their order as several arrays, so that few of them are held at once."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row)
+        if size >= part_bytes:
+            yield pa.array(part, pa.binary())
+            part, size = [], 0
+    if part:
+        yield pa.array(part, pa.binary())
+
+
 def encode_column(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Column:
     """The token ids of ``text`` as binary: unsigned 32-bit integers, lowest byte first.
 
@@ -87,11 +103,11 @@ def encode_column(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> C
     """
     pickle_package_by_value()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairCodec(ranks, leaf_chars)
         for texts in batches:
-            yield pd.Series([codec.encode(t).tobytes() if isinstance(t, str) else b"" for t in texts], dtype=object)
+            yield from in_parts(codec.encode(t.as_py() or "").tobytes() for t in texts)
 
     return encode(text)
 
@@ -121,10 +137,10 @@ def decode_column(ids: Column, ranks: bytes) -> Column:
     """The bytes that a column made by :func:`encode_column` stands for; NULL gives none."""
     pickle_package_by_value()
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairCodec(ranks)
         for rows in batches:
-            yield pd.Series([codec.decode(np.frombuffer(x or b"", dtype="<u4")) for x in rows], dtype=object)
+            yield from in_parts(codec.decode(np.frombuffer(ids.as_py() or b"", dtype="<u4")) for ids in rows)
 
     return decode(ids)
