@@ -123,6 +123,7 @@ def test_archive_is_the_same_for_any_split_and_after_a_stopped_run(spark, small_
         live, old = (read(spark, "split_archive_test").select("id") for read in (post_archive.live_posts, post_archive.archived_posts))
         assert live.count() and old.count() and not live.intersect(old).count()
     finally:
+        log.unpersist()
         spark.sql("DROP VIEW IF EXISTS split_archive_test")
 
 
