@@ -112,6 +112,24 @@ def encode_column(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> C
     return encode(text)
 
 
+def checked_parts(texts: Iterable[str | None], codec: BytePairCodec, part_bytes: int = PART_BYTES) -> Iterator[pd.DataFrame]:
+    """The ids of ``texts`` and whether they decode to them, as several frames, so that few rows are held at once."""
+    def frame(rows: list[tuple[bytes, bool]]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["ids", "decodes"]).astype({"decodes": bool})
+
+    part, size = [], 0
+    for text in texts:
+        text = text if isinstance(text, str) else ""
+        ids = codec.encode(text)
+        part.append((ids.tobytes(), codec.decode(ids) == text.encode()))
+        size += ids.nbytes
+        if size >= part_bytes:
+            yield frame(part)
+            part, size = [], 0
+    if part:
+        yield frame(part)
+
+
 def checked_tokens(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Column:
     """Struct (ids, decodes): what :func:`encode_column` gives, and whether it decodes to ``text``.
 
@@ -123,12 +141,7 @@ def checked_tokens(text: Column, ranks: bytes, leaf_chars: int = LEAF_CHARS) ->
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = BytePairCodec(ranks, leaf_chars)
         for texts in batches:
-            rows = []
-            for text in texts:
-                text = text if isinstance(text, str) else ""
-                ids = codec.encode(text)
-                rows.append((ids.tobytes(), codec.decode(ids) == text.encode()))
-            yield pd.DataFrame(rows, columns=["ids", "decodes"]).astype({"decodes": bool})
+            yield from checked_parts(texts, codec)
 
     return encode(text)
 

@@ -17,13 +17,14 @@ of reach, or compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.storage import free_name, stored
@@ -39,6 +40,8 @@ FREQUENT_SHARE = 0.01
 CHUNK_BYTES = 500_000
 #: Rows that a Python function gets at once.
 FRAME_ROWS = 1_000
+#: Counts that a Python function hands on at once.
+COUNT_ROWS = 1 << 16
 #: Low 48 bits of a shingle's hash identify it; the high 16 hold the text's number in a chunk.
 KEY_BITS = np.uint64(48)
 KEY_MASK = np.uint64((1 << 48) - 1)
@@ -73,6 +76,25 @@ def powers(base: int, n: int) -> np.ndarray:
     return KNOWN_POWERS[base, n]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While this is open, Spark hands at most FRAME_ROWS rows to a Python function at once.
+
+    By default it gathers 10,000 rows, which executor and Python worker hold both.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name, None)
+    rows = int(before or 0)  # 0 and less stand for no limit
+    spark.conf.set(name, min(FRAME_ROWS, rows) if rows > 0 else FRAME_ROWS)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def map_frames(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """``rows.mapInPandas``, but with frames of at most FRAME_ROWS rows.
 
@@ -162,7 +184,9 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> Shingle
         for _, keys in gathered(frames):
             total += np.bincount(bucket_of(keys), minlength=len(total))
         found = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": found, "n": total[found]})
+        for k in range(0, len(found), COUNT_ROWS):
+            part = found[k:k + COUNT_ROWS]
+            yield pd.DataFrame({"bucket": part, "n": total[part]})
 
     texts = docs.select("text")
     n_docs = docs.count()
@@ -209,7 +233,7 @@ class WeightedSampler:
     """Improved consistent weighted sampling.
 
     The random numbers of a shingle come from tables of SLOTS entries by its hash.  For the
-    usual weight, 2, the order of the slots is worked out once.
+    usual weight, 2, the order of the slots is worked out once, together with the level drawn.
     """
 
     def __init__(self, draws: int = BANDS * BAND_DRAWS):
@@ -218,7 +242,7 @@ class WeightedSampler:
         self.log_c = np.log(random.gamma(2, 1, (draws, SLOTS)))
         self.beta = random.random((draws, SLOTS))
         self.odd = random.integers(1, 1 << 62, (draws, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.usual = [self.order(k, np.arange(SLOTS), np.full(SLOTS, 2.0)) for k in range(draws)]
+        self.usual = [np.bitwise_or(*self.order(k, np.arange(SLOTS), np.full(SLOTS, 2.0))) for k in range(draws)]
 
     def order(self, k: int, slot: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What draw ``k`` minimises, in the high 32 bits of an integer, and the level drawn."""
@@ -235,8 +259,7 @@ class WeightedSampler:
         for k, (slot_odd, name_odd) in enumerate(self.odd):
             slot = ((shingles * slot_odd) >> KEY_BITS).astype(np.int64)
             name = (shingles * name_odd) >> np.uint64(32)
-            high, level = self.usual[k]
-            value = high[slot] | (name ^ level[slot])
+            value = self.usual[k][slot] ^ name
             if len(other):
                 high, level = self.order(k, slot[other], weights[other])
                 value[other] = high | (name[other] ^ level)
@@ -470,7 +493,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, id_col
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    roots = group_texts(keyed.select("text_key", "text"), frequent_shingles(texts.select("text")), threshold)
+    with small_batches(docs.sparkSession):
+        roots = group_texts(keyed.select("text_key", "text"), frequent_shingles(texts.select("text")), threshold)
     rows = keyed.select("id", "text_key")
     keys = (rows.groupBy("text_key").agg(F.min("id").alias("id")).join(roots, "text_key", "left")
             .withColumn("root", F.coalesce("root", "text_key")))
@@ -486,7 +510,8 @@ def keep_one_of_each_group(docs: DataFrame, threshold: float = SIMILARITY, text_
     sorts first by all columns stays.  NULL and empty texts are one group, an empty table stays empty.
     """
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    roots = group_texts(texts, frequent_shingles(texts), threshold)
+    with small_batches(docs.sparkSession):
+        roots = group_texts(texts, frequent_shingles(texts), threshold)
     # Roots are the smallest keys of their groups, so every other key of a group goes.
     rest = stored(roots.where("text_key != root").select("text_key"))
     key = free_name(docs, "text_key")
