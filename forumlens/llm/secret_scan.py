op10_document_secrets: shuffle only texts that may hold a secret

Symptom: Finding credentials shuffled 592 MB for 510 MB of documents, more than it read.
Evidence: Every text was shuffled and sorted by its hash, to be joined with the list of rules it may match (573 of the 592 MB), though under 2 % of the texts were on that list.
Fix: The rule without necessary trigrams searches texts where they are read. For the other rules, a set of trigrams is joined with the postings of one of them, and only texts that hold the whole set go on. Then spans are joined, not texts. The only broadcast table is the list of rules.
Effect: at 0.6 GB of input CPU 1399 -> 1187 s, shuffle 0.73 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 11443 -> 8878 s, shuffle 7.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 107 -> 115 s, peak JVM execution memory of a task 36 -> 76 MB; with hot keys, at 0.6 GB of input CPU 647 -> 576 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -2,8 +2,9 @@
 
 From every rule's regular expression follows which trigrams a text must hold to match it: a
 Boolean query, here a choice of sets.  One pass over the texts gives the postings of the queried
-trigrams.  Joined with the queries and counted by text, they show which texts hold all of a set, and
-only these are searched with the expression itself.  A rule without a necessary trigram searches all texts.
+trigrams.  Each set is joined with the postings of one of its trigrams, and the texts that hold the
+others too are searched with the expression itself.  A rule without a necessary trigram searches all
+texts where they are read, so only texts that hold a whole set are shuffled; of others, just the spans.
 """
 
 from __future__ import annotations
@@ -71,26 +72,31 @@ def necessary_trigrams(pattern: str) -> list[frozenset[str]]:
 
 
 def trigram_postings(texts: DataFrame, trigrams: set[str]) -> DataFrame:
-    """(key, gram): which of ``trigrams`` stand in each text of ``texts`` (key, text), in any case.
+    """(key, text, grams, gram): a row for each of ``trigrams`` in each text of ``texts`` (key, text), in any case.
 
-    A lookahead finds them at every character, overlapping ones too; it branches by first letter.
+    ``grams`` has all that stand in the text.  A lookahead finds them at every character, overlapping
+    ones too; it branches by first letter.
     """
     by_letter: dict[str, list[str]] = {}
     for gram in sorted(trigrams):
         by_letter.setdefault(gram[0], []).append(re.escape(gram[1:]))
     pattern = "(?=(" + "|".join(f"{re.escape(a)}(?:{'|'.join(rest)})" for a, rest in by_letter.items()) + "))"
-    found = F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(pattern), F.lit(1)))
-    return texts.select("key", F.explode(found).alias("gram"))
+    found = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(pattern), F.lit(1))
+    # From explode() of a plain column Spark derives a filter that would search every text twice.
+    return texts.select("key", "text", found.alias("grams")).select("*", F.explode(F.array_distinct("grams")).alias("gram"))
 
 
 def candidates(texts: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
-    """(key, kinds): the rules that each text may match by its trigrams; texts that match none are left out."""
-    sets = [(kind, k, gram, len(grams)) for kind, query in queries.items() for k, grams in enumerate(query) for gram in grams]
-    wanted = texts.sparkSession.createDataFrame(sets, "kind string, choice int, gram string, size int")
+    """(key, text, a flag for each rule): which rules each text may match by its trigrams; texts that match none are left out.
+
+    With flags rather than a set of rules Spark groups by sorting, which has one text in memory at a time.
+    """
+    sets = [(kind, min(grams), sorted(grams)) for kind, query in queries.items() for grams in query]
+    wanted = texts.sparkSession.createDataFrame(sets, "kind string, gram string, needed array<string>")
     # The table of queries is as small as the list of rules.
-    return (trigram_postings(texts, {gram for _, _, gram, _ in sets}).join(F.broadcast(wanted), "gram")
-            .groupBy("key", "kind", "choice", "size").agg(F.size(F.collect_set("gram")).alias("n")).where("n = size")
-            .groupBy("key").agg(F.collect_set("kind").alias("kinds")))
+    return (trigram_postings(texts, {gram for _, _, grams in sets for gram in grams}).join(F.broadcast(wanted), "gram")
+            .where(F.size(F.array_except("needed", "grams")) == 0)
+            .groupBy("key").agg(F.first("text").alias("text"), *[F.max(F.col("kind") == kind).alias(kind) for kind in queries]))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -99,12 +105,11 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``base`` holds the spans of BASE_RULES by start, ``more`` those of MORE_RULES that don't
     overlap them.  NULL and empty texts have none; repeated rows and NULL ids keep their rows.
     """
-    queries = {rule.kind: necessary_trigrams(rule.pattern) for rule in (*BASE_RULES, *MORE_RULES)}
+    rules = (*BASE_RULES, *MORE_RULES)
+    queries = {rule.kind: necessary_trigrams(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if all(query)}
     text = F.col("text")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("key", F.md5("text"))
-    found = candidates(rows.select("key", "text"), indexed) if indexed else rows.select("key", F.array().cast("array<string>").alias("kinds")).limit(0)
-    rows = rows.join(found, "key", "left")
 
     def spans(rule: SecretRule) -> Column:
         def long_enough(value: Column) -> Column:
@@ -113,16 +118,18 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
         test = F.rlike(text, F.lit(rule.pattern if rule.group else f"{rule.pattern}(?<=.{{{rule.least}}})"))
         if rule.kind in indexed:
-            test = F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False)) & test
-        return find_spans(text, rule.kind, rule.pattern, test, long_enough)
+            test = F.col(rule.kind) & test
+        return find_spans(text, rule.kind, rule.pattern, test, long_enough).alias(rule.kind)
 
-    def by_start(parts: list[Column], rules: tuple[SecretRule, ...]) -> Column:
+    def by_start(rules: tuple[SecretRule, ...]) -> Column:
         rank = {rule.kind: k for k, rule in enumerate(rules)}
         place = F.create_map(*[x for kind, k in rank.items() for x in (F.lit(kind), F.lit(k))])
+        parts = [F.coalesce(rule.kind, no_spans()) for rule in rules]
         keyed = F.transform(F.concat(*parts), lambda s: F.struct(s["start"], place[s["kind"]].alias("rank"), s.alias("span")))
         return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
-    rows = rows.select("id", by_start([spans(r) for r in BASE_RULES], BASE_RULES).alias("base"),
-                       by_start([spans(r) for r in MORE_RULES], MORE_RULES).alias("more"))
+    found = candidates(rows.select("key", "text"), indexed).select("key", *[spans(r) for r in rules if r.kind in indexed])
+    rows = rows.select("id", "key", *[spans(r) for r in rules if r.kind not in indexed]).join(found, "key", "left")
+    rows = rows.select("id", by_start(BASE_RULES).alias("base"), by_start(MORE_RULES).alias("more"))
     more = F.when(F.size("more") > 0, without_overlap(F.col("more"), F.col("base"))).otherwise(no_spans())
     return rows.select(F.col("id").alias(id_column), "base", more.alias("more"))
