ingest_post_stream: keep raw text of rejected messages only

Symptom: Ingestion took 729 task seconds a GB of log; decoding and keeping the batch in memory was most of it.
Evidence: Each batch is kept in memory while it is written to the quarantine and to the table. It held every message twice, as raw text and decoded, though only the quarantine reads the raw text.
Fix: Key and raw text are kept for rejected messages only.
Effect: at 1 GB of input CPU 568 -> 525 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.24 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1986 -> 1438 s, shuffle 3.21 -> 3.21 GB, spill 1.02 -> 0.00 GB, read 23.97 -> 7.44 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 558 -> 537 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.24 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -60,7 +60,9 @@ def ingest_batch(batch: DataFrame, table: str, quarantine_path: str, batch_id: i
     Repeated reads of a message aren't removed beforehand, which would shuffle every message:
     the latest version of an id is the same with them, and the few rejected ones are compared alone.
     """
-    validated = msg.validate_posts(msg.decode_posts(msg.topic_messages(batch))).persist()
+    validated = msg.validate_posts(msg.decode_posts(msg.topic_messages(batch)))
+    # Only the quarantine needs the raw message, so accepted ones aren't kept in memory twice.
+    validated = validated.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in ("key", "value")}).persist()
     try:
         (msg.distinct_positions(msg.quarantined(validated))
          .select("topic", "partition", "offset", "key", "value", "log_time", "reject_reason",

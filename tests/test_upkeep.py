@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from forumlens.operators.erasure import erase_from_table
 from forumlens.operators.revisions import post_revisions, posts_as_of
 from forumlens.operators.stories import story_spread
 from forumlens.plans import history, history_sql, listings, listings_sql, post_sql, streams, streams_sql, upkeep, upkeep_sql
-from forumlens.schemas import MESSAGE_SCHEMA, PAYLOAD_SCHEMA, POST_TOPIC
+from forumlens.schemas import MESSAGE_SCHEMA, PAYLOAD_SCHEMA, POST_FIELDS, POST_TOPIC
 from forumlens.sources import live_table, message_log, post_table
 from forumlens.streaming import ingest, trending
 from forumlens.streaming.runner import run_to_end
@@ -253,3 +254,21 @@ def test_ingestion_does_not_shuffle_raw_messages(spark, mid_dir, tmp_path):
         plans.append(versions._jdf.queryExecution().optimizedPlan().toString())
     ingest.ingest_batch(log, "unused", f"{tmp_path}/q", 0, append=keep_plan)
     assert "Aggregate [id" in plans[0] and plans[0].count("Aggregate") == 1
+
+
+def test_ingestion_keeps_raw_text_of_rejected_messages_only(spark, tmp_path):
+    """Accepted messages would be in memory twice, as text and decoded."""
+    rest = {f: "x" for f in POST_FIELDS[1:]}
+
+    # Made up for the test: what isn't a post field makes the messages long.  The last one is rejected and read twice.
+    values = [json.dumps({"id": str(i), **rest, "more": random.Random(i).randbytes(5_000).hex()}) for i in range(100)]
+    rows = [(None, v, POST_TOPIC, 0, i, None) for i, v in enumerate(values)] + [("k", "no json", POST_TOPIC, 0, 100, None)] * 2
+    sizes = []
+
+    def measure(versions, table, name):
+        assert versions.count() == 100
+        sizes.append(sum(kept.memSize() + kept.diskSize() for kept in spark._jsc.sc().getRDDStorageInfo()))
+    before = sum(kept.memSize() + kept.diskSize() for kept in spark._jsc.sc().getRDDStorageInfo())
+    ingest.ingest_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), "unused", f"{tmp_path}/q", 0, append=measure)
+    assert sizes[0] - before < 100_000 < sum(map(len, values))
+    assert [(r.key, r.value, r.offset) for r in spark.read.parquet(f"{tmp_path}/q").collect()] == [("k", "no json", 100)]
