repair_missed_messages: read and decode the log once

Symptom: Finding the posts to repair read the log three times and the table twice, for one list.
Evidence: The list of outdated posts was computed twice, decoding the whole log each time, and then the log was shuffled as raw text (79 MB) to fetch the right versions.
Fix: Log and table are each reduced to one version of a post, and these are joined once. The join has both texts, so nothing is fetched again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 733 s, shuffle 1.56 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 1.34 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3998 -> 2249 s, shuffle 9.36 -> 4.48 GB, spill 0.27 -> 0.00 GB, read 25.77 -> 8.01 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 352 -> 419 MB; with hot keys, at 1 GB of input CPU 923 -> 703 s, shuffle 1.56 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 1.34 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -23,39 +23,37 @@ def _accepted(log: DataFrame) -> DataFrame:
             .withColumnsRenamed({"partition": "seq_partition", "offset": "seq"}))
 
 
+def _current(versions: DataFrame) -> DataFrame:
+    """The version of each post with the greatest position, and its fingerprint."""
+    return latest_by(versions, "id", ["seq", "seq_partition"], ["seq", "seq_partition", *_FIELDS]).withColumn("print", _fingerprint())
+
+
 def outdated_positions(log: DataFrame, versions: DataFrame) -> DataFrame:
-    """(id, seq_partition, seq): the log's current message of each post that a table lacks or holds outdated.
+    """The log's current version of each post that a table lacks or holds outdated, and the ``held`` one.
 
-    Only fingerprints and positions are shuffled and compared, not texts.  A stored version newer than
-    the log, or equal to its current message in all fields, is right.
+    Log and table are each read once and reduced to one version of a post before they are shuffled.  A
+    stored version newer than the log, or equal to its current message in all fields, is right.  A
+    message without a position repairs nothing.
     """
-    position = ["seq", "seq_partition"]
-    current = latest_by(_accepted(log).select("id", *position, _fingerprint()), "id", position, [*position, "print"])
-    stored = latest_by(versions.select("id", *position, _fingerprint()), "id", position, [*position, "print"])
-    stored = stored.select("id", F.struct(*position).alias("at"), F.col("print").alias("held"))
-    newer = F.struct(*position) > F.col("at")
-    return (current.join(stored, "id", "left")
-            .where(F.col("at").isNull() | (newer & (F.col("print") != F.col("held"))))
-            .select("id", "seq_partition", "seq"))
+    stored = _current(versions).select("id", F.struct("seq", "seq_partition", "print", *_FIELDS).alias("held"))
+    newer = F.struct("seq", "seq_partition") > F.struct("held.seq", "held.seq_partition")
+    return (_current(_accepted(log)).join(stored, "id", "left")
+            .where(F.col("held").isNull() | (newer & (F.col("print") != F.col("held.print"))))
+            .where(F.col("seq").isNotNull() & F.col("seq_partition").isNotNull()))
 
 
 def find_outdated(log: DataFrame, versions: DataFrame) -> DataFrame:
     """Posts to repair: the right version, ``problem`` ('missing' or 'stale') and ``changed_fields``.
 
-    ``stored_offset`` is the position of the version that the table holds, NULL without one.  Of the
-    log only the messages at the positions to repair are decoded again.
+    ``stored_offset`` is the position of the version that the table holds, NULL without one.
     """
-    wrong = outdated_positions(log, versions)
-    places = wrong.select(F.col("seq_partition").alias("partition"), F.col("seq").alias("offset"))
-    right = _accepted(log.join(places, ["partition", "offset"], "left_semi")).dropDuplicates(["seq_partition", "seq"])
-    held = latest_by(versions.join(wrong.select("id"), "id", "left_semi"), "id", ["seq", "seq_partition"], [*_FIELDS, "seq"])
-    held = held.select("id", F.col("seq").alias("stored_offset"), F.struct(*_FIELDS).alias("held"))
     changed = sum((F.when(F.col(f).eqNullSafe(F.col(f"held.{f}")), 0).otherwise(1) for f in _FIELDS), F.lit(0))
-    missing = F.col("stored_offset").isNull()
-    return right.join(held, "id", "left").select(
+    missing = F.col("held.seq").isNull()
+    return outdated_positions(log, versions).select(
         *POST_TABLE_SCHEMA.names,
         F.when(missing, "missing").otherwise("stale").alias("problem"),
-        F.when(missing, len(_FIELDS)).otherwise(changed).cast("int").alias("changed_fields"), "stored_offset")
+        F.when(missing, len(_FIELDS)).otherwise(changed).cast("int").alias("changed_fields"),
+        F.col("held.seq").alias("stored_offset"))
 
 
 def repair_posts(spark: SparkSession, log: DataFrame, table_path: str, report_path: str) -> DataFrame:

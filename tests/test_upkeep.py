@@ -146,6 +146,20 @@ def test_repair_writes_what_is_missing_or_outdated(spark, tmp_path):
     assert scores == {"same": ("t", "1"), "old": ("T", "2"), "gone": ("t", "1"), "new": ("t", "7")}
 
 
+def test_repair_reads_log_and_table_once(spark, tmp_path):
+    table = f"{tmp_path}/posts"
+    post_table.ensure_post_table(spark, table)
+    _log(spark, [(0, "a", {}), (1, "a", {"score": "2"}), (1, "a", {"score": "2"}), (2, None, {}), (3, "", {})]).write.parquet(f"{tmp_path}/log")
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{tmp_path}/log")
+    # Made up for the test: a message without a position, which can't be compared with others.
+    lost = _log(spark, [(4, "b", {})]).withColumn("offset", F.lit(None).cast("long"))
+    found = repair.find_outdated(log, post_table.read_versions(spark, table))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+    assert [(r.id, r.score, r.seq, r.problem) for r in found.collect()] == [("a", "2", 1, "missing")]
+    assert repair.find_outdated(lost, post_table.read_versions(spark, table)).count() == 0
+    assert repair.find_outdated(log.limit(0), post_table.read_versions(spark, table)).count() == 0
+
+
 def test_stories_match_union_find_with_a_common_title(spark):
     day = dt.datetime(2026, 3, 1)
     rows = [(f"p{i:04d}", " Breaking  News" if i % 2 else f"own {i}", "http://x/", "A" if i % 3 else "b") for i in range(400)]
